@@ -53,8 +53,7 @@ def parse_envelopes(
     payload is valid UTF-8 holding one JSON object with a known ``op`` and an
     integer ``seq``.  A tombstone (null payload) has ``envelope_ok`` null.
     """
-    value = F.col(value_col)
-    text = F.trim(value.cast("string"), F.lit(" \t\r\n"))
+    text = F.trim(F.col("payload").cast("string"), F.lit(" \t\r\n"))
     img = _image_schema(image)
     schema = (
         f"op STRING, before {img}, after {img}, "

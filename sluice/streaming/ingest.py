@@ -27,17 +27,22 @@ def load_label(stream: str, batch_id: int) -> str:
     return f"{stream}-{batch_id:012d}"
 
 
-def existing_keys(target: str, key: str, batch_rows: DataFrame, exclude_load: str) -> DataFrame:
-    """Keys of ``batch_rows`` already stored in ``target`` by other loads."""
+def existing_keys(target: str, keys: list[str], batch_rows: DataFrame, exclude_load: str) -> DataFrame:
+    """Keys of ``batch_rows`` already stored in ``target`` by other loads.
+
+    The lookup is limited to the batch's range of the first key column, a
+    filter Parquet can answer from file and row-group statistics.
+    """
     spark = batch_rows.sparkSession
-    bounds = batch_rows.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
+    first = keys[0]
+    bounds = batch_rows.agg(F.min(first).alias("lo"), F.max(first).alias("hi")).first()
     stored = tables.read_table(spark, target, with_load=True)
     if bounds is None or bounds["lo"] is None:
-        return stored.select(key).where(F.lit(False))
+        return stored.select(*keys).where(F.lit(False))
     return stored.where(
         (F.col(tables.LOAD_COLUMN) != F.lit(exclude_load))
-        & F.col(key).between(bounds["lo"], bounds["hi"])
-    ).select(key)
+        & F.col(first).between(bounds["lo"], bounds["hi"])
+    ).select(*keys)
 
 
 def ingest_batch_writer(
@@ -47,7 +52,7 @@ def ingest_batch_writer(
     stream: str,
     quarantine: str | None = None,
     bind_by: str = "position",
-    unique_key: str | None = None,
+    unique_key: str | list[str] | None = None,
     fail_fast: bool = False,
 ) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function that decodes a batch and writes its loads.
@@ -60,6 +65,8 @@ def ingest_batch_writer(
     that batch is written.
     """
 
+    keys = [unique_key] if isinstance(unique_key, str) else list(unique_key or [])
+
     def write(batch: DataFrame, batch_id: int) -> None:
         label = load_label(stream, batch_id)
         decoded = decode(batch)
@@ -70,10 +77,10 @@ def ingest_batch_writer(
         decoded = decoded.persist()
         try:
             rows = shape(accepted(decoded))
-            if unique_key is not None:
-                rows = rows.dropDuplicates([unique_key])
-                rows = rows.join(existing_keys(target, unique_key, rows, label), unique_key, "left_anti")
-            tables.write_load(rows, target, label, by=bind_by, sort_by=[unique_key] if unique_key else None)
+            if keys:
+                rows = rows.dropDuplicates(keys)
+                rows = rows.join(existing_keys(target, keys, rows, label), keys, "left_anti")
+            tables.write_load(rows, target, label, by=bind_by, sort_by=keys or None)
             if quarantine is not None:
                 bad = rejects(decoded).dropDuplicates(["msg_id"])
                 tables.write_load(bad, quarantine, label)
