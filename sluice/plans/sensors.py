@@ -8,6 +8,8 @@ its position in the checkpoint; the next run continues from there.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -314,7 +316,9 @@ def sensor_csv_fail_fast(spark: SparkSession, folder: str) -> DataFrame:
             fail_fast=True,
         )
     except Exception as exc:  # the stop is the expected outcome on dirty input
-        error = str(exc).split("\n")[0][:500]
+        text = str(exc)
+        cause = re.search(r"malformed message -?[0-9]+: [a-z_]+", text)
+        error = cause.group(0) if cause else text.split("\n")[0][:500]
     written = tables.read_table(spark, paths["readings"]).agg(F.count(F.lit(1)).alias("rows_written"))
     return written.select(
         F.lit(error is not None).alias("stopped"),
