@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 
 LOCAL_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?$"
 
-# Text form of a zone-less time with all six fraction digits.
-LOCAL_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-
 
 def parse_local_time(text: Column) -> Column:
     """TIMESTAMP_NTZ from text in the accepted form, else null."""
@@ -28,5 +25,13 @@ def parse_local_time(text: Column) -> Column:
 
 
 def format_local_time(ts: Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss.SSSSSS`` text of a TIMESTAMP_NTZ (null stays null)."""
-    return F.date_format(ts, LOCAL_TIME_FORMAT)
+    """``yyyy-MM-dd HH:mm:ss.SSSSSS`` text of a TIMESTAMP_NTZ (null stays null).
+
+    Built from the plain string cast, which involves no time zone:
+    ``date_format`` would pass through the session zone and move local times
+    that fall in a daylight-saving gap.
+    """
+    text = ts.cast("timestamp_ntz").cast("string")
+    whole = F.regexp_extract(text, r"^([^.]*)", 1)
+    fraction = F.rpad(F.regexp_extract(text, r"\.([0-9]+)$", 1), 6, "0")
+    return F.when(ts.isNotNull(), F.concat(whole, F.lit("."), fraction))

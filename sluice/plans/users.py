@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.render import print_line, retract_line
+from sluice.functions.times import format_local_time
 from sluice.operators import changelog as cl
 from sluice.operators.decode import REASON
 from sluice.plans.common import REJECTS_SCHEMA, USER_SCHEMA, new_tables, table_path
@@ -76,7 +77,7 @@ def midlog_position(spark: SparkSession, topic: str) -> int:
     """
     messages = read_topic(spark, topic)
     lo, hi = F.min("publish_time"), F.max("publish_time")
-    middle = messages.agg(F.date_format(lo + (hi - lo) / 2, "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
+    middle = messages.agg(format_local_time(lo + (hi - lo) / 2)).first()[0]
     early = messages.where(F.col("publish_time") <= F.lit(middle).cast("timestamp_ntz"))
     first_half = cl.table_changes(cl.parse_envelopes(early), DATABASE, TABLE)
     value = first_half.agg(F.max("seq")).first()[0]
