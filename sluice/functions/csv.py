@@ -35,11 +35,17 @@ _FIELD_WITH_COMMA = f",({_FIELD})"
 
 
 def csv_tokens(record: Column) -> Column:
-    """Raw field tokens of a record (quotes still in place), or null if malformed."""
-    return F.when(
+    """Raw field tokens of a record (quotes still in place), or null if malformed.
+
+    A record without quotes or line breaks, the common case, is split on its
+    commas directly; only the others go through the quote-aware pattern.
+    """
+    plain = ~(record.contains('"') | record.contains("\r") | record.contains("\n"))
+    quoted = F.when(
         record.rlike(RECORD_PATTERN),
         F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_WITH_COMMA), 1),
     )
+    return F.when(plain, F.split(record, ",", -1)).otherwise(quoted)
 
 
 def _is_quoted(token: Column) -> Column:

@@ -29,13 +29,22 @@ def trim_pad(text: Column) -> Column:
 def parse_int(text: Column, dtype: str = "int", trim: bool = True) -> Column:
     """Integer of ``dtype`` from text, null when the text is not an integer in range."""
     t = trim_pad(text) if trim else text
-    return F.when(t.rlike(INT_PATTERN), _try_cast(t, dtype))
+    # Removing the digits must leave nothing, or one leading sign.
+    rest = F.translate(t, "0123456789", "")
+    digits = F.length(t) > F.length(rest)
+    sign_only = (rest == "") | (((rest == "-") | (rest == "+")) & (F.substring(t, 1, 1) == rest))
+    return F.when(digits & sign_only, _try_cast(t, dtype))
 
 
 def parse_double(text: Column, allow_nan: bool = False, trim: bool = True) -> Column:
     """Double from decimal text (and ``NaN`` when allowed), else null."""
     t = trim_pad(text) if trim else text
-    ok = t.rlike(DECIMAL_PATTERN)
+    # Plain decimals (digits, at most a point and a leading sign) skip the pattern.
+    rest = F.translate(t, "0123456789", "")
+    plain = (F.length(t) > F.length(rest)) & (
+        rest.isin("", ".") | (rest.isin("-", "+", "-.", "+.") & (F.substring(t, 1, 1) == F.substring(rest, 1, 1)))
+    )
+    ok = plain | t.rlike(DECIMAL_PATTERN)
     if allow_nan:
         ok = ok | (t == F.lit("NaN"))
     return F.when(ok, _try_cast(t, "double"))

@@ -16,12 +16,21 @@ from pyspark.sql import functions as F
 LOCAL_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?$"
 
 
+# The accepted forms with every digit written as 0: date, space or T, time,
+# and no fraction or a fraction of 1 to 6 digits.
+_SHAPES = [
+    f"0000-00-00{sep}00:00:00" + (f".{'0' * n}" if n else "") for sep in (" ", "T") for n in range(0, 7)
+]
+
+
 def parse_local_time(text: Column) -> Column:
-    """TIMESTAMP_NTZ from text in the accepted form, else null."""
-    return F.when(
-        text.rlike(LOCAL_TIME_PATTERN),
-        F.translate(text, "T", " ").try_cast("timestamp_ntz"),
-    )
+    """TIMESTAMP_NTZ from text in the accepted form, else null.
+
+    The form is checked by mapping every digit to 0 and comparing with the
+    accepted shapes, which is cheaper than a regular expression per value.
+    """
+    shape = F.translate(text, "123456789", "000000000")
+    return F.when(shape.isin(*_SHAPES), F.translate(text, "T", " ").try_cast("timestamp_ntz"))
 
 
 def format_local_time(ts: Column) -> Column:

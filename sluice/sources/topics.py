@@ -44,9 +44,25 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
-def read_topic(spark: SparkSession, path: str) -> DataFrame:
+def spread(df: DataFrame, key: str = "msg_id") -> DataFrame:
+    """Spread a bounded input over the cluster's cores when it arrives in fewer splits.
+
+    A topic held in a few unsplittable files (one Parquet row group each) is
+    read by as many tasks as files, leaving cores idle during the CPU-bound
+    decode.  Such input is hash-partitioned on ``key`` first; the hash keeps
+    the split deterministic when a task is retried.  Input already in at
+    least as many splits as cores, as any large table is, passes unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)
+
+
+def read_topic(spark: SparkSession, path: str, spread_input: bool = True) -> DataFrame:
     """Bounded read of every message of a topic (file or directory of Parquet files)."""
-    return spark.read.schema(TOPIC_SCHEMA).parquet(path)
+    df = spark.read.schema(TOPIC_SCHEMA).parquet(path)
+    return spread(df) if spread_input else df
 
 
 def stream_topic(

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from sluice.operators.decode import accepted, fail_fast as stop_on_reject, rejects
 from sluice.sinks import tables
+from sluice.sources.topics import spread
 
 
 def load_label(stream: str, batch_id: int) -> str:
@@ -69,7 +70,7 @@ def ingest_batch_writer(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         label = load_label(stream, batch_id)
-        decoded = decode(batch)
+        decoded = decode(spread(batch))
         if fail_fast:
             rows = shape(stop_on_reject(decoded))
             tables.write_load(rows, target, label, by=bind_by)
