@@ -18,6 +18,51 @@ from sluice.streaming.runner import job_dir, run_available
 
 NULL_MARKER = "\\N"
 
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the queries below return, for checking them.
+
+# topic_scan: every message of the CSV sensor topic, copies included.
+TOPIC_MESSAGES_SQL = "SELECT msg_id, topic, publish_time, msg_key, value FROM sensor_csv_topic"
+
+# message_dedup: one row per message id; redelivered copies repeat every column.
+DISTINCT_MESSAGES_SQL = "SELECT DISTINCT msg_id, topic, publish_time, msg_key, value FROM sensor_csv_topic"
+
+# sensor_first_rows: the first 100 readings by time, tag, quality, value; nulls first, NaN after numbers.
+FIRST_READINGS_SQL = """
+SELECT time_stamp, value, quality_stamp, tag_id FROM sensor_readings
+ORDER BY time_stamp NULLS FIRST, tag_id NULLS FIRST, quality_stamp NULLS FIRST,
+         isnan(value) NULLS FIRST, value NULLS FIRST
+LIMIT 100
+"""
+
+# conform_schema: the user table with its declared types.
+DECLARED_USERS_SQL = "SELECT CAST(id AS INTEGER) AS id, name, age FROM user_info"
+
+# warehouse_to_print: one print line per user.
+USER_PRINT_LINES_SQL = """
+SELECT CAST(id AS INTEGER) AS id,
+       '+I[' || CAST(id AS VARCHAR) || ', ' || coalesce(name, 'null') || ', '
+             || coalesce(CAST(age AS VARCHAR), 'null') || ']' AS line
+FROM user_info
+"""
+
+# csv_export: one CSV record per user; text quoted only when it needs it.
+USER_CSV_RECORDS_SQL = r"""
+SELECT id,
+       CAST(id AS VARCHAR) || ',' ||
+       CASE WHEN name IS NULL THEN '\N'
+            WHEN name = '' OR name = '\N' OR regexp_matches(name, '[,"\r\n]|^[\s\p{Z}\x{85}]|[\s\p{Z}\x{85}]$')
+                 THEN '"' || replace(name, '"', '""') || '"'
+            ELSE name END || ',' ||
+       coalesce(CAST(age AS VARCHAR), '\N') AS line
+FROM user_info
+"""
+
+# json_export: one compact JSON object per user, nulls written out.
+USER_JSON_RECORDS_SQL = """
+SELECT id, CAST(json_object('id', id, 'name', name, 'age', age) AS VARCHAR) AS json FROM user_info
+"""
+
 
 def readings(spark: SparkSession, folder: str) -> DataFrame:
     """The warehouse readings table with its declared columns and types."""
