@@ -169,17 +169,27 @@ def change_rows(
     start_seq: int | None = None,
     image: tuple[tuple[str, str], ...] = USER_IMAGE,
     dedup: bool = True,
+    ordered: bool = False,
 ) -> DataFrame:
     """Change rows of one table, optionally only those after ``start_seq``.
 
-    The position filter runs before the de-duplication shuffle.
+    The position filter runs before any shuffle.  With ``ordered`` the rows
+    come out sorted by ``(_seq, _step)`` using a single range shuffle on
+    ``seq``: range partitions already cluster each ``seq``, so the
+    de-duplication needs no second exchange, and sorting within partitions
+    finishes the global order.
     """
     changes = table_changes(envelopes, database, table)
     if start_seq is not None:
         changes = changes.where(F.col("seq") > F.lit(start_seq))
+    if ordered:
+        changes = changes.repartitionByRange("seq")
     if dedup:
         changes = dedup_changes(changes)
-    return expand_changes(changes, image)
+    rows = expand_changes(changes, image)
+    if ordered:
+        rows = rows.sortWithinPartitions("_seq", "_step")
+    return rows
 
 
 def with_retract_flag(rows: DataFrame) -> DataFrame:

@@ -98,7 +98,7 @@ def stream_readings(
     decoder=decode_sensor_csv,
     stream: str = "csv",
     fail_fast: bool = False,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = 1000,
 ) -> None:
     """Stream a sensor topic from its earliest message into an existing readings table.
 
@@ -120,7 +120,7 @@ def stream_readings_once(
     checkpoint: str,
     decoder=decode_sensor_csv,
     stream: str = "csv",
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = 1000,
 ) -> None:
     """Stream a sensor topic into a readings table keyed by ``msg_id``, exactly once.
 

@@ -52,9 +52,11 @@ def table_rows(envelopes: DataFrame, database: str = DATABASE, table: str = TABL
     return cl.change_rows(envelopes, database, table, start_seq=start_seq, dedup=dedup)
 
 
-def change_rows_of(spark: SparkSession, topic: str, start_seq: int | None = None, dedup: bool = True) -> DataFrame:
+def change_rows_of(spark: SparkSession, topic: str, start_seq: int | None = None, dedup: bool = True,
+                   ordered: bool = False) -> DataFrame:
     """Change rows of the user table in a topic, optionally after a start position."""
-    return table_rows(cl.parse_envelopes(read_topic(spark, topic)), start_seq=start_seq, dedup=dedup)
+    return cl.change_rows(cl.parse_envelopes(read_topic(spark, topic)), DATABASE, TABLE, start_seq=start_seq,
+                          dedup=dedup, ordered=ordered)
 
 
 def render_retraction(rows: DataFrame) -> DataFrame:
@@ -160,7 +162,7 @@ def _topic(folder: str) -> str:
 
 def cdc_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Change rows of ``crm.user`` in log order; a redelivered change counts once."""
-    return change_rows_of(spark, _topic(folder)).select(*CHANGE_COLUMNS).orderBy("_seq", "_step")
+    return change_rows_of(spark, _topic(folder), ordered=True).select(*CHANGE_COLUMNS)
 
 
 def cdc_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,8 +175,8 @@ def cdc_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def retract_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Change rows flagged as additions (``+I``, ``+U``) or retractions (``-U``, ``-D``)."""
-    rows = change_rows_of(spark, _topic(folder)).select(*CHANGE_COLUMNS)
-    return cl.with_retract_flag(rows).orderBy("_seq", "_step")
+    rows = change_rows_of(spark, _topic(folder), ordered=True).select(*CHANGE_COLUMNS)
+    return cl.with_retract_flag(rows)
 
 
 def current_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -185,7 +187,7 @@ def current_state(spark: SparkSession, folder: str) -> DataFrame:
 def cdc_from_offset(spark: SparkSession, folder: str) -> DataFrame:
     """Change rows after a start position inside the log (see ``midlog_position``)."""
     start = midlog_position(spark, _topic(folder))
-    return change_rows_of(spark, _topic(folder), start_seq=start).select(*CHANGE_COLUMNS).orderBy("_seq", "_step")
+    return change_rows_of(spark, _topic(folder), start_seq=start, ordered=True).select(*CHANGE_COLUMNS)
 
 
 def current_state_from_offset(spark: SparkSession, folder: str) -> DataFrame:

@@ -68,13 +68,14 @@ def read_topic(spark: SparkSession, path: str, spread_input: bool = True) -> Dat
 def stream_topic(
     spark: SparkSession,
     path: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = 1000,
     max_bytes_per_trigger: str | None = None,
 ) -> DataFrame:
     """Unbounded read of a topic from its earliest message.
 
     ``max_files_per_trigger`` / ``max_bytes_per_trigger`` bound the size of a
-    micro-batch, which bounds the memory a batch needs on the executors.
+    micro-batch, so a job started on a large backlog works through it in
+    batches of bounded size instead of one batch holding everything.
     """
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if max_files_per_trigger:
