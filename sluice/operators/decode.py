@@ -135,7 +135,14 @@ def decode_csv(
     staged = staged.select(
         "*", *[t.alias(f"_csv_text_{i}") for i, t in enumerate(texts)]
     )
+    # Typed values and their failure flags are projected once here; the
+    # generator below only refers to them.
     typed = [parse_field_text(F.col(f"_csv_text_{i}"), f.kind) for i, f in enumerate(fields)]
+    staged = staged.select(
+        "*",
+        *[t.alias(f"_csv_val_{i}") for i, t in enumerate(typed)],
+        *[(F.col(f"_csv_text_{i}").isNotNull() & t.isNull()).alias(f"_csv_bad_{i}") for i, t in enumerate(typed)],
+    )
 
     reason = (
         F.when(is_blank_payload(value), F.lit("empty"))
@@ -145,12 +152,12 @@ def decode_csv(
     for i, f in enumerate(fields):
         why = _field_reason(f.kind)
         if why is not None:
-            reason = reason.when(F.col(f"_csv_text_{i}").isNotNull() & typed[i].isNull(), F.lit(why))
+            reason = reason.when(F.col(f"_csv_bad_{i}"), F.lit(why))
 
     return one_row_per_input(
         staged,
         [c for c in messages.columns if c not in {f.name for f in fields}],
-        [*[t.alias(f.name) for t, f in zip(typed, fields)], reason.alias(REASON)],
+        [*[F.col(f"_csv_val_{i}").alias(f.name) for i, f in enumerate(fields)], reason.alias(REASON)],
     )
 
 
@@ -179,24 +186,29 @@ def decode_json(
         F.from_json(text, schema, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}),
     )
     parsed = F.col("_json")
-    is_object = text.startswith("{") & text.endswith("}") & parsed["_corrupt"].isNull()
     raw = [parsed[f.name] for f in fields]
     typed = [
         parse_field_text(trim_pad(r) if f.kind != "text" else r, f.kind) for r, f in zip(raw, fields)
     ]
+    staged = staged.select(
+        "*",
+        (text.startswith("{") & text.endswith("}") & parsed["_corrupt"].isNull()).alias("_json_object"),
+        *[t.alias(f"_json_val_{i}") for i, t in enumerate(typed)],
+        *[(r.isNotNull() & t.isNull()).alias(f"_json_bad_{i}") for i, (r, t) in enumerate(zip(raw, typed))],
+    )
     reason = (
         F.when(is_blank_payload(value), F.lit("empty"))
         .when(~is_valid_text(value), F.lit("encoding"))
-        .when(~is_object, F.lit("malformed"))
+        .when(~F.col("_json_object"), F.lit("malformed"))
     )
-    for r, t, f in zip(raw, typed, fields):
+    for i, f in enumerate(fields):
         why = _field_reason(f.kind)
         if why is not None:
-            reason = reason.when(r.isNotNull() & t.isNull(), F.lit(why))
+            reason = reason.when(F.col(f"_json_bad_{i}"), F.lit(why))
     return one_row_per_input(
         staged,
         [c for c in messages.columns if c not in {f.name for f in fields}],
-        [*[t.alias(f.name) for t, f in zip(typed, fields)], reason.alias(REASON)],
+        [*[F.col(f"_json_val_{i}").alias(f.name) for i, f in enumerate(fields)], reason.alias(REASON)],
     )
 
 

@@ -36,8 +36,8 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="sluice-tests-"))
+    if not session.conf.get("spark.checkpoint.dir", None) and session.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="sluice-tests-"))
     yield session
     session.stop()
 
@@ -45,5 +45,6 @@ def spark():
 @pytest.fixture()
 def scratch(spark) -> str:
     """A new folder under the session's checkpoint folder for one test."""
-    base = spark.conf.get("spark.checkpoint.dir")
-    return tempfile.mkdtemp(prefix="t-", dir=base)
+    from sluice.streaming.runner import shared_dir
+
+    return tempfile.mkdtemp(prefix="t-", dir=shared_dir(spark))
