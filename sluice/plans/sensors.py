@@ -24,6 +24,7 @@ from sluice.operators.decode import (
     rejects,
 )
 from sluice.operators.dedup import dedup_messages
+from sluice.operators.project import project_columns, select_all
 from sluice.plans.printing import stream_lines
 from sluice.plans.common import (
     KEYED_READINGS_SCHEMA,
@@ -79,7 +80,8 @@ def decode_sensor_json_readings(messages: DataFrame) -> DataFrame:
 
 
 def readings_of(rows: DataFrame) -> DataFrame:
-    return rows.select(*READING_COLUMNS)
+    """The readings columns of decoded sensor rows; ``table_name`` is dropped."""
+    return project_columns(rows, READING_COLUMNS)
 
 
 def keyed_readings_of(rows: DataFrame) -> DataFrame:
@@ -159,6 +161,17 @@ def backfill_readings(
 # ---------------------------------------------------------------- queries over a folder of tables
 
 
+def project_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted CSV sensor rows projected to the readings columns (``table_name`` dropped)."""
+    return readings_of(accepted(decode_sensor_csv(read_topic(spark, table_path(folder, "sensor_csv_topic")))))
+
+
+def select_all_json_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """``SELECT *`` over the decoded JSON sensor table registered under a name; the time stays text."""
+    rows = accepted(decode_sensor_json(read_topic(spark, table_path(folder, "sensor_json_topic"))))
+    return select_all(rows.select("TagId", "QualityStamp", "TimeStamp", "Value"), "sensor_json")
+
+
 def sensor_csv_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Every accepted CSV sensor message as typed fields, with its message id."""
     d = decode_sensor_csv(read_topic(spark, table_path(folder, "sensor_csv_topic")))
@@ -330,7 +343,7 @@ def sensor_csv_fail_fast(spark: SparkSession, folder: str) -> DataFrame:
 def sensor_json_to_print(spark: SparkSession, folder: str) -> DataFrame:
     """JSON sensor messages streamed to a print sink as ``+I[TagId, QualityStamp, TimeStamp, Value]``."""
     def lines(decoded: DataFrame) -> DataFrame:
-        rows = accepted(decoded)
+        rows = select_all(accepted(decoded), "sensor_json")
         line = print_line(
             [(F.col("TagId"), "int"), (F.col("QualityStamp"), "int"), (F.col("TimeStamp"), "string"), (F.col("Value"), "double")]
         )

@@ -10,6 +10,7 @@ from sluice.functions.render import print_line, render_double
 from sluice.functions.times import format_local_time
 from sluice.operators.conform import conform
 from sluice.operators.dedup import dedup_messages
+from sluice.operators.project import limit_rows
 from sluice.plans.common import READINGS_SCHEMA, USER_SCHEMA, new_tables, table_path
 from sluice.plans.printing import write_lines
 from sluice.sinks import tables
@@ -92,7 +93,7 @@ def first_rows(rows: DataFrame, n: int = 100) -> DataFrame:
     first and NaN after every number.  Planned as a per-partition top-n and a
     merge of those, so no full sort or shuffle of the table."""
     order = [F.col(c).asc_nulls_first() for c in ("time_stamp", "tag_id", "quality_stamp", "value")]
-    return rows.orderBy(*order).limit(n)
+    return limit_rows(rows, n, order_by=order)
 
 
 def csv_record(cols: list[tuple[str, str]]) -> F.Column:
@@ -140,7 +141,7 @@ def sensor_first_rows(spark: SparkSession, folder: str) -> DataFrame:
 def warehouse_copy(spark: SparkSession, folder: str) -> DataFrame:
     """At most 100 readings copied into another existing readings table, bound by position."""
     _, paths = new_tables(spark, "warehouse-copy", target=READINGS_SCHEMA)
-    tables.append(readings(spark, folder).limit(100), paths["target"], by="position")
+    tables.append(limit_rows(readings(spark, folder), 100), paths["target"], by="position")
     return tables.read_table(spark, paths["target"])
 
 
