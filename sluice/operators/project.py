@@ -27,7 +27,7 @@ def select_all(df: DataFrame, table: str) -> DataFrame:
     The view lives in the DataFrame's session; within a streaming batch that
     is the batch's own session.
     """
-    df.createOrReplaceTempView(table)
+    df.createOrReplaceTempView(quote_identifier(table))
     return df.sparkSession.sql(f"SELECT * FROM {quote_identifier(table)}")
 
 
