@@ -36,7 +36,7 @@ from sluice.plans.common import (
 from sluice.sinks import tables
 from sluice.sources.topics import read_topic, stream_topic
 from sluice.streaming.ingest import ingest_batch_writer
-from sluice.streaming.runner import run_available
+from sluice.streaming.runner import run_all_available, run_available
 
 READING_COLUMNS = ["time_stamp", "value", "quality_stamp", "tag_id"]
 
@@ -249,7 +249,7 @@ def sensor_json_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sensor_topics_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    """Both sensor topics streamed into one readings table, each with its own checkpoint.
+    """Both sensor topics streamed at once into one readings table, each with its own checkpoint.
 
     The source of each row is told by its load label (``csv-…`` or ``json-…``).
     """
@@ -260,19 +260,18 @@ def sensor_topics_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
         csv_quarantine=REJECTS_SCHEMA,
         json_quarantine=REJECTS_SCHEMA,
     )
+    writers = []
     for topic, decoder, stream in (
         ("sensor_csv_topic", decode_sensor_csv, "csv"),
         ("sensor_json_topic", decode_sensor_json_readings, "json"),
     ):
-        stream_readings(
-            spark,
-            table_path(folder, topic),
-            paths["readings"],
-            paths[f"{stream}_quarantine"],
-            f"{root}/checkpoint-{stream}",
-            decoder=decoder,
-            stream=stream,
+        writer = ingest_batch_writer(
+            decoder, readings_of, paths["readings"], stream, quarantine=paths[f"{stream}_quarantine"],
+            bind_by="position",
         )
+        messages = stream_topic(spark, table_path(folder, topic))
+        writers.append((messages.writeStream.foreachBatch(writer), f"{root}/checkpoint-{stream}"))
+    run_all_available(writers)
     rows = tables.read_table(spark, paths["readings"], with_load=True)
     return rows.select(*READING_COLUMNS, F.split(F.col(tables.LOAD_COLUMN), "-").getItem(0).alias("source"))
 

@@ -55,3 +55,18 @@ def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None =
     if exc is not None:
         raise exc
     return query
+
+
+def run_all_available(writers: list[tuple[DataStreamWriter, str]]) -> list[StreamingQuery]:
+    """Start several ``availableNow`` streams at once, each with its own checkpoint, and
+    wait for all of them; the first error is raised after every query has stopped."""
+    queries = [w.option("checkpointLocation", ck).trigger(availableNow=True).start() for w, ck in writers]
+    errors = []
+    for q in queries:
+        try:
+            q.awaitTermination()
+        except Exception as exc:
+            errors.append(exc)
+    if errors:
+        raise errors[0]
+    return queries
