@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sluice.operators.conform import conform
+
 LOAD_COLUMN = "load"
 _SCHEMA_FILE = "_table.json"
 _VERSION_PREFIX = "_version_"
@@ -131,9 +133,9 @@ def bind(df: DataFrame, schema: StructType, by: str = "name") -> DataFrame:
 
     ``by='name'`` matches columns by name (extra columns are an error);
     ``by='position'`` renames the i-th column to the i-th declared column and
-    requires equal column counts.  Values are cast to the declared types with
-    ANSI casts, so a value that does not fit fails the write instead of being
-    wrapped or nulled.
+    requires equal column counts.  Values are converted to the declared types
+    by ``conform``, so a value that does not fit fails the write instead of
+    being wrapped or nulled, whatever the session's ANSI setting.
     """
     names = schema.fieldNames()
     if by == "position":
@@ -149,7 +151,7 @@ def bind(df: DataFrame, schema: StructType, by: str = "name") -> DataFrame:
             raise TableError(f"columns do not match the target: missing {missing}, extra {extra}")
     else:
         raise ValueError("by must be 'name' or 'position'")
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return conform(df, schema)
 
 
 def new_load_label(prefix: str = "load") -> str:

@@ -151,3 +151,11 @@ def test_csv_file_reader_reads_the_export_rules(spark, scratch):
     df.select(rec.alias("value")).coalesce(1).write.text(f"{scratch}/students")
     back = read_csv(spark, f"{scratch}/students", "name STRING, age INT, sex STRING")
     assert Counter(tuple(r) for r in back.collect()) == Counter(rows)
+
+
+def test_table_write_fails_on_values_that_do_not_fit(spark, scratch):
+    path = f"{scratch}/narrow"
+    tables.create_table(spark, path, "id INT, name STRING")
+    df = spark.createDataFrame([(1, "a"), (2**40, "b")], "id BIGINT, name STRING")
+    with pytest.raises(Exception, match="does not fit"):
+        tables.append(df, path)
