@@ -234,6 +234,30 @@ def current_state(rows: DataFrame, key: str = "id", columns: tuple[str, ...] = (
     return last_change_per_key(rows, key, columns).where(F.col("is_add")).select(key, *columns)
 
 
+def apply_last_changes(
+    snapshot: DataFrame,
+    last: DataFrame,
+    key: str = "id",
+    columns: tuple[str, ...] = ("name", "age"),
+) -> DataFrame:
+    """Apply the last change per key (``last_change_per_key`` output) to a table.
+
+    Keys without a change keep their row; keys whose last change is an
+    addition take its values; the others are removed.  One full outer join
+    on the key, so each side is read once.
+    """
+    changes = last.select(
+        F.col(key).cast(snapshot.schema[key].dataType).alias(key),
+        F.col("is_add").alias("_last_is_add"),
+        *[F.col(c).alias(f"_last_{c}") for c in columns],
+    )
+    joined = snapshot.select(key, *columns).join(changes, key, "full_outer")
+    untouched = F.col("_last_is_add").isNull()
+    return joined.where(untouched | F.col("_last_is_add")).select(
+        key, *[F.when(untouched, F.col(c)).otherwise(F.col(f"_last_{c}")).alias(c) for c in columns]
+    )
+
+
 def merge_changes(
     snapshot: DataFrame,
     rows: DataFrame,
@@ -244,11 +268,9 @@ def merge_changes(
 
     Keys the log never touches keep their snapshot row; touched keys follow
     their last change row (present if an addition, absent otherwise).  Keys
-    compare as integers of the snapshot's key type.
+    compare as integers of the snapshot's key type.  The change log is read
+    and reduced once; the key is cast before the reduction so the join can
+    use the reduction's partitioning without another shuffle.
     """
-    key_type = snapshot.schema[key].dataType
-    last = last_change_per_key(rows, key, columns).withColumn(key, F.col(key).cast(key_type))
-    untouched = snapshot.join(last.select(key), key, "left_anti")
-    live = last.where(F.col("is_add")).select(key, *columns)
-    return untouched.select(key, *columns).unionByName(live)
-
+    typed_rows = rows.withColumn(key, F.col(key).cast(snapshot.schema[key].dataType))
+    return apply_last_changes(snapshot, last_change_per_key(typed_rows, key, columns), key, columns)

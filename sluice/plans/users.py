@@ -135,20 +135,18 @@ def stream_current_state(spark: SparkSession, topic: str, target: str, checkpoin
     ``(_seq, _step)``, deleted ids included, so a late older change can neither
     overwrite nor revive an id.  In update mode each batch emits the ids whose
     last change moved; additions are upserted into the target and deletions
-    are passed on and remove the id.  Each batch commits a new version of the
-    target; a replayed batch rewrites the same version.
+    are passed on and remove the id.  Batch ``n`` commits version ``n + 1`` of
+    the target from the newest version below it, so a replayed batch rebuilds
+    the same version.  The target starts empty or fed only by this stream.
     """
     envelopes = cl.parse_envelopes(stream_topic(spark, topic))
     rows = table_rows(envelopes, dedup=False)
     latest = cl.last_change_per_key(rows)
 
     def merge(updates: DataFrame, batch_id: int) -> None:
-        current = tables.read_table(spark, target)
-        touched = updates.select("id")
-        merged = current.join(touched, "id", "left_anti").unionByName(
-            updates.where(F.col("is_add")).select("id", "name", "age")
-        )
-        tables.write_version(merged, target, batch_id + 1)
+        # The version below this batch's own, so a replayed batch rebuilds the same version.
+        current = tables.read_table(spark, target, before_version=batch_id + 1)
+        tables.write_version(cl.apply_last_changes(current, updates), target, batch_id + 1)
 
     run_available(latest.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
 

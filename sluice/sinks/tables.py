@@ -109,19 +109,25 @@ def _version_label(version: int) -> str:
     return f"v{version:012d}"
 
 
-def read_table(spark: SparkSession, path: str, with_load: bool = False) -> DataFrame:
+def read_table(
+    spark: SparkSession, path: str, with_load: bool = False, before_version: int | None = None
+) -> DataFrame:
     """Rows of a table with their declared columns and types.
 
-    For a versioned table only the newest committed version is read; the
-    filter is on the partition column, so other versions are pruned before
-    any file is opened.
+    For a versioned table only the newest committed version is read (with
+    ``before_version``, the newest one below it); the filter is on the
+    partition column, so other versions are pruned before any file is opened.
     """
     schema = table_schema(spark, path)
     full = StructType(list(schema.fields)).add(LOAD_COLUMN, "string")
     df = spark.read.schema(full).option("basePath", path).parquet(path)
-    version = latest_version(spark, path)
-    if version is not None:
-        df = df.where(F.col(LOAD_COLUMN) == F.lit(_version_label(version)))
+    versions = _committed_versions(spark, path)
+    if before_version is not None:
+        versions = [v for v in versions if v < before_version]
+    if versions:
+        df = df.where(F.col(LOAD_COLUMN) == F.lit(_version_label(versions[-1])))
+    elif before_version is not None and latest_version(spark, path) is not None:
+        df = df.where(F.lit(False))
     cols = [F.col(f.name) for f in schema.fields]
     if with_load:
         cols.append(F.col(LOAD_COLUMN))

@@ -1,7 +1,9 @@
 from collections import Counter
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from sluice.operators import changelog as cl
 from sluice.operators.decode import accepted
 from sluice.plans import sensors, users
 from sluice.plans.common import KEYED_READINGS_SCHEMA, READINGS_SCHEMA, REJECTS_SCHEMA, table_path
@@ -13,9 +15,8 @@ from sluice.streaming.ingest import ingest_batch_writer
 def _split_topic(spark, folder, name, target_dir, parts, order_by="msg_id", descending=False):
     """Write a topic table as ``parts`` message files, one slice of ``order_by`` each."""
     df = spark.read.schema(TOPIC_SCHEMA).parquet(table_path(folder, name))
-    ranked = df.withColumn("_part", F.ntile(parts).over(
-        __import__("pyspark.sql.window", fromlist=["Window"]).Window.orderBy(
-            F.col(order_by).desc() if descending else F.col(order_by))))
+    order = F.col(order_by).desc() if descending else F.col(order_by)
+    ranked = df.withColumn("_part", F.ntile(parts).over(Window.orderBy(order)))
     paths = []
     for p in range(1, parts + 1):
         path = f"{target_dir}/part-{p:03d}"
@@ -131,3 +132,15 @@ def test_json_to_warehouse_rejects_bad_times(spark, sf):
         r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$")).count()
     assert decoded.where(F.col("reject_reason") == "bad_time").count() == bad_time
     assert sensors.sensor_json_to_warehouse(spark, sf).count() == times.count() - bad_time
+
+
+def test_replayed_state_batch_rebuilds_the_same_version(spark, scratch):
+    target = f"{scratch}/users"
+    tables.create_table(spark, target, "id INT, name STRING, age INT")
+    schema = "id INT, is_add BOOLEAN, name STRING, age INT, _seq BIGINT, _step INT"
+    first = spark.createDataFrame([(1, True, "a", 1, 1, 1), (2, True, "b", 2, 2, 1)], schema)
+    second = spark.createDataFrame([(1, False, "a", 1, 3, 0), (3, True, "c", 3, 4, 1)], schema)
+    for batch_id, updates in ((0, first), (1, second), (1, second)):
+        current = tables.read_table(spark, target, before_version=batch_id + 1)
+        tables.write_version(cl.apply_last_changes(current, updates), target, batch_id + 1)
+    assert sorted(tuple(r) for r in tables.read_table(spark, target).collect()) == [(2, "b", 2), (3, "c", 3)]
