@@ -19,7 +19,7 @@ from sluice.streaming.runner import job_dir, run_available
 
 NULL_MARKER = "\\N"
 
-# Reference SQL (DuckDB, tables registered as views under their names) stating
+# SQL (DuckDB, tables registered as views under their names) stating
 # what the queries below return, for checking them.
 
 # topic_scan: every message of the CSV sensor topic, copies included.

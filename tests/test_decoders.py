@@ -3,7 +3,7 @@ from collections import Counter
 
 import pytest
 
-import reference as ref
+import rules
 from sluice.operators.decode import STUDENT_CSV_FIELDS, decode_csv
 from sluice.plans import sensors, students
 from sluice.plans.common import table_path
@@ -27,16 +27,16 @@ def _expected_csv(messages, kinds, drop_bom=False):
     good, bad = Counter(), {}
     for m in messages:
         try:
-            good[(m.msg_id, *ref.csv_decode(m.value, kinds, drop_bom))] += 1
-        except ref.Reject as r:
+            good[(m.msg_id, *rules.csv_decode(m.value, kinds, drop_bom))] += 1
+        except rules.Reject as r:
             bad[m.msg_id] = (r.reason, bytes(m.value) if m.value is not None else None)
     return good, bad
 
 
 @pytest.mark.parametrize("which", ["sf", "odd"])
-def test_sensor_csv_decode_matches_reference(spark, request, which):
+def test_sensor_csv_decode_matches_rules(spark, request, which):
     folder = request.getfixturevalue(which)
-    good, bad = _expected_csv(_messages(spark, folder, "sensor_csv_topic"), ref.SENSOR_KINDS)
+    good, bad = _expected_csv(_messages(spark, folder, "sensor_csv_topic"), rules.SENSOR_KINDS)
     got = _rows(sensors.sensor_csv_decode(spark, folder))
     assert got == Counter({tuple(_norm(v) for v in k): n for k, n in good.items()})
     rejects = {r.msg_id: (r.reason, bytes(r.payload) if r.payload is not None else None)
@@ -45,22 +45,22 @@ def test_sensor_csv_decode_matches_reference(spark, request, which):
 
 
 @pytest.mark.parametrize("which", ["sf", "odd"])
-def test_student_decode_matches_reference(spark, request, which):
+def test_student_decode_matches_rules(spark, request, which):
     folder = request.getfixturevalue(which)
-    good, bad = _expected_csv(_messages(spark, folder, "student_topic"), ref.STUDENT_KINDS, drop_bom=True)
+    good, bad = _expected_csv(_messages(spark, folder, "student_topic"), rules.STUDENT_KINDS, drop_bom=True)
     assert _rows(students.student_csv_decode(spark, folder)) == good
     got_bad = {r.msg_id: r.reason for r in students.student_csv_rejects(spark, folder).collect()}
     assert got_bad == {k: v[0] for k, v in bad.items()}
 
 
 @pytest.mark.parametrize("which", ["sf", "odd"])
-def test_sensor_json_decode_matches_reference(spark, request, which):
+def test_sensor_json_decode_matches_rules(spark, request, which):
     folder = request.getfixturevalue(which)
     good, bad = Counter(), {}
     for m in _messages(spark, folder, "sensor_json_topic"):
         try:
-            good[(m.msg_id, *ref.sensor_json_decode(m.value))] += 1
-        except ref.Reject as r:
+            good[(m.msg_id, *rules.sensor_json_decode(m.value))] += 1
+        except rules.Reject as r:
             bad[m.msg_id] = r.reason
     assert _rows(sensors.sensor_json_decode(spark, folder)) == good
     assert {r.msg_id: r.reason for r in sensors.sensor_json_rejects(spark, folder).collect()} == bad

@@ -1,4 +1,4 @@
-"""Queries checked against the reference SQL stated beside their code, run on DuckDB."""
+"""Queries checked against the SQL stated beside their code, run on DuckDB."""
 
 import math
 from collections import Counter
@@ -34,7 +34,7 @@ def _duckdb(folder, sql):
 
 @pytest.mark.parametrize("query,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf", "odd"])
-def test_query_equals_reference_sql(spark, request, which, query, sql, ordered):
+def test_query_equals_its_sql(spark, request, which, query, sql, ordered):
     folder = request.getfixturevalue(which)
     got = [_norm(r) for r in query(spark, folder).collect()]
     want = _duckdb(folder, sql)

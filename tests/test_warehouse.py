@@ -6,7 +6,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-import reference as ref
+import rules
 from sluice.functions.render import render_double
 from sluice.operators.conform import SchemaMismatch, conform
 from sluice.operators.decode import Field, decode_csv
@@ -23,8 +23,8 @@ def _nan(v):
 def test_print_rows_follow_the_rendering_rules(spark, sf):
     rows = spark.read.parquet(table_path(sf, "sensor_readings")).collect()
     want = Counter(
-        "+I[" + ", ".join([ref.render(r.time_stamp, "time"), ref.render(r.value, "double"),
-                           ref.render(r.quality_stamp, "int"), ref.render(r.tag_id, "int")]) + "]"
+        "+I[" + ", ".join([rules.render(r.time_stamp, "time"), rules.render(r.value, "double"),
+                           rules.render(r.quality_stamp, "int"), rules.render(r.tag_id, "int")]) + "]"
         for r in rows
     )
     assert Counter(r.line for r in warehouse.print_rows(spark, sf).collect()) == want
@@ -35,7 +35,7 @@ def test_double_text_on_edge_values(spark):
               1e-10, 12345678.9, 0.1 + 0.2, 1.7976931348623157e308]
     df = spark.createDataFrame([(v,) for v in values], "d DOUBLE")
     got = [r[0] for r in df.select(render_double(F.col("d"))).collect()]
-    assert got == [ref.java_double(v) for v in values]
+    assert got == [rules.java_double(v) for v in values]
 
 
 def test_first_rows_match_sql(spark, sf):
