@@ -128,7 +128,9 @@ def stream_retractions(
     run_available(stream_topic(spark, topic).writeStream.foreachBatch(writer), checkpoint)
 
 
-def stream_current_state(spark: SparkSession, topic: str, target: str, checkpoint: str) -> None:
+def stream_current_state(
+    spark: SparkSession, topic: str, target: str, checkpoint: str, buckets: int = 64
+) -> None:
     """Maintain the current user table from the change stream.
 
     A streaming aggregate keeps, per id, the change row with the greatest
@@ -137,16 +139,25 @@ def stream_current_state(spark: SparkSession, topic: str, target: str, checkpoin
     last change moved; additions are upserted into the target and deletions
     are passed on and remove the id.  Batch ``n`` commits version ``n + 1`` of
     the target from the newest version below it, so a replayed batch rebuilds
-    the same version.  The target starts empty or fed only by this stream.
+    the same version.  The target is bucketed by a hash of the id into
+    ``buckets`` buckets and a batch rewrites only the buckets its ids fall in.
+    The target starts empty or fed only by this stream.
     """
     envelopes = cl.parse_envelopes(stream_topic(spark, topic))
     rows = table_rows(envelopes, dedup=False)
     latest = cl.last_change_per_key(rows)
 
     def merge(updates: DataFrame, batch_id: int) -> None:
-        # The version below this batch's own, so a replayed batch rebuilds the same version.
-        current = tables.read_table(spark, target, before_version=batch_id + 1)
-        tables.write_version(cl.apply_last_changes(current, updates), target, batch_id + 1)
+        updates = updates.persist()
+        try:
+            # At most `buckets` values come back to the driver.
+            touched = [r[0] for r in updates.select(tables.bucket_of(F.col("id"), buckets)).distinct().collect()]
+            # The version below this batch's own, so a replayed batch rebuilds the same version.
+            current = tables.read_table(spark, target, before_version=batch_id + 1, buckets=touched)
+            merged = cl.apply_last_changes(current, updates)
+            tables.write_version(merged, target, batch_id + 1, bucket_key="id", buckets=buckets, touched=touched)
+        finally:
+            updates.unpersist()
 
     run_available(latest.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
 

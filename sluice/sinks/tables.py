@@ -12,9 +12,15 @@ merge) are written as numbered versions instead: each version is a complete
 snapshot in its own ``load=v<version>`` partition, committed by a small marker
 file, and readers prune to the newest committed version.
 
+A versioned table may also be bucketed by a hash of its key.  Each version
+then rewrites only the buckets it changes, under ``load=v<version>/bucket=<b>``,
+and its commit marker maps every bucket to the version that holds it, so a
+reader opens one marker and prunes to exactly the current files; an update
+touching a few keys costs a few buckets, not the whole table.
+
 Metadata lives in files whose names start with ``_``, which Spark's readers
 skip: ``_table.json`` holds the declared schema and ``_version_<n>`` marks a
-committed version.
+committed version (for a bucketed table, with its bucket map).
 """
 
 from __future__ import annotations
@@ -23,13 +29,14 @@ import json
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sluice.operators.conform import conform
 
 LOAD_COLUMN = "load"
+BUCKET_COLUMN = "bucket"
 _SCHEMA_FILE = "_table.json"
 _VERSION_PREFIX = "_version_"
 
@@ -109,22 +116,51 @@ def _version_label(version: int) -> str:
     return f"v{version:012d}"
 
 
+def _bucket_map(spark: SparkSession, path: str, version: int) -> dict[int, int] | None:
+    text = _read_small_file(spark, f"{path.rstrip('/')}/{_VERSION_PREFIX}{version:012d}")
+    if not text:
+        return None
+    return {int(b): int(v) for b, v in json.loads(text)["bucket_versions"].items()}
+
+
+def bucket_of(key: Column, buckets: int) -> Column:
+    """Bucket number of a key: a stable 64-bit hash modulo the bucket count."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
 def read_table(
-    spark: SparkSession, path: str, with_load: bool = False, before_version: int | None = None
+    spark: SparkSession,
+    path: str,
+    with_load: bool = False,
+    before_version: int | None = None,
+    buckets: list[int] | None = None,
 ) -> DataFrame:
     """Rows of a table with their declared columns and types.
 
     For a versioned table only the newest committed version is read (with
-    ``before_version``, the newest one below it); the filter is on the
-    partition column, so other versions are pruned before any file is opened.
+    ``before_version``, the newest one below it); for a bucketed one, each
+    bucket from the version that last wrote it, optionally only ``buckets``.
+    The filters are on partition columns, so nothing else is opened.
     """
     schema = table_schema(spark, path)
-    full = StructType(list(schema.fields)).add(LOAD_COLUMN, "string")
-    df = spark.read.schema(full).option("basePath", path).parquet(path)
     versions = _committed_versions(spark, path)
     if before_version is not None:
         versions = [v for v in versions if v < before_version]
-    if versions:
+    full = StructType(list(schema.fields)).add(LOAD_COLUMN, "string")
+    bucket_map = _bucket_map(spark, path, versions[-1]) if versions else None
+    if bucket_map is not None:
+        full = full.add(BUCKET_COLUMN, "integer")
+    df = spark.read.schema(full).option("basePath", path).parquet(path)
+    if bucket_map is not None:
+        wanted = {b: v for b, v in bucket_map.items() if buckets is None or b in set(buckets)}
+        by_version: dict[int, list[int]] = {}
+        for b, v in wanted.items():
+            by_version.setdefault(v, []).append(b)
+        keep = F.lit(False)
+        for v, bs in sorted(by_version.items()):
+            keep = keep | ((F.col(LOAD_COLUMN) == F.lit(_version_label(v))) & F.col(BUCKET_COLUMN).isin(*sorted(bs)))
+        df = df.where(keep)
+    elif versions:
         df = df.where(F.col(LOAD_COLUMN) == F.lit(_version_label(versions[-1])))
     elif before_version is not None and latest_version(spark, path) is not None:
         df = df.where(F.lit(False))
@@ -199,21 +235,42 @@ def append(df: DataFrame, path: str, by: str = "name", label: str | None = None)
     return label
 
 
-def write_version(df: DataFrame, path: str, version: int, by: str = "name") -> None:
-    """Write a complete new snapshot of a versioned table and commit it.
-
+def write_version(
+    df: DataFrame,
+    path: str,
+    version: int,
+    by: str = "name",
+    bucket_key: str | None = None,
+    buckets: int = 0,
+    touched: list[int] | None = None,
+) -> None:
+    """Write a new version of a versioned table and commit it.
+
+    Without ``bucket_key`` the rows are the complete new snapshot.  With it,
+    the rows are the complete new content of the ``touched`` buckets (all
+    buckets when None); other buckets carry over from the previous version.
     Re-writing a version that was not committed replaces the partial attempt.
     """
     spark = df.sparkSession
     schema = table_schema(spark, path)
     rows = bind(df, schema, by).withColumn(LOAD_COLUMN, F.lit(_version_label(version)))
+    partitions = [LOAD_COLUMN]
+    marker = ""
+    if bucket_key is not None:
+        rows = rows.withColumn(BUCKET_COLUMN, bucket_of(F.col(bucket_key), buckets))
+        partitions.append(BUCKET_COLUMN)
+        previous = [v for v in _committed_versions(spark, path) if v < version]
+        bucket_map = (_bucket_map(spark, path, previous[-1]) if previous else None) or {}
+        for b in (touched if touched is not None else range(buckets)):
+            bucket_map[int(b)] = version
+        marker = json.dumps({"buckets": buckets, "bucket_versions": {str(b): v for b, v in bucket_map.items()}})
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(LOAD_COLUMN)
+        .partitionBy(*partitions)
         .parquet(path)
     )
-    _write_small_file(spark, f"{path.rstrip('/')}/{_VERSION_PREFIX}{version:012d}", "")
+    _write_small_file(spark, f"{path.rstrip('/')}/{_VERSION_PREFIX}{version:012d}", marker)
 
 
 def write_marker(spark: SparkSession, path: str, name: str, text: str) -> None:
