@@ -24,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluice.functions.json import single_json_object
 from sluice.functions.numbers import INT_PATTERN, parse_int
 from sluice.functions.text import is_blank_payload, is_valid_text
 from sluice.operators.decode import one_row_per_input
@@ -66,9 +67,7 @@ def parse_envelopes(
     ok = (
         ~is_blank_payload(F.col("payload"))
         & is_valid_text(F.col("payload"))
-        & text.startswith("{")
-        & text.endswith("}")
-        & env["_corrupt"].isNull()
+        & single_json_object(text, env["_corrupt"])
         & env["op"].isin(*OPS)
         & seq_text.rlike(INT_PATTERN)
         & seq_text.try_cast("bigint").isNotNull()

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.functions.csv import csv_field, csv_tokens
+from sluice.functions.json import single_json_object
 from sluice.functions.numbers import parse_double, parse_int, trim_pad
 from sluice.functions.text import is_blank_payload, is_valid_text, strip_bom, strip_line_end
 from sluice.functions.times import parse_local_time
@@ -192,7 +193,7 @@ def decode_json(
     ]
     staged = staged.select(
         "*",
-        (text.startswith("{") & text.endswith("}") & parsed["_corrupt"].isNull()).alias("_json_object"),
+        single_json_object(text, parsed["_corrupt"]).alias("_json_object"),
         *[t.alias(f"_json_val_{i}") for i, t in enumerate(typed)],
         *[(r.isNotNull() & t.isNull()).alias(f"_json_bad_{i}") for i, (r, t) in enumerate(zip(raw, typed))],
     )

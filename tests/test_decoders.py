@@ -123,6 +123,10 @@ JSON_CASES = [
     ('{\n  "TagId": " 12 ",\n  "QualityStamp": null\n}', (12, None, None, None)),
     ('{"TagId":3000000000}', "bad_number"),
     ('{"Value":12}', (None, None, None, 12.0)),
+    ('{"TagId":1}{"TagId":2}', "malformed"),
+    ('{"TagId":1},{"TagId":2}', "malformed"),
+    ('{"TagId":1} x', "malformed"),
+    ('{"TagId":5,"x":[{"a":1},{"b":2}],"y":"}{"}', (5, None, None, None)),
 ]
 
 
