@@ -257,7 +257,8 @@ def write_version(
     partitions = [LOAD_COLUMN]
     marker = ""
     if bucket_key is not None:
-        rows = rows.withColumn(BUCKET_COLUMN, bucket_of(F.col(bucket_key), buckets))
+        # One task per bucket, so each rewritten bucket is one file rather than one per task.
+        rows = rows.withColumn(BUCKET_COLUMN, bucket_of(F.col(bucket_key), buckets)).repartition(BUCKET_COLUMN)
         partitions.append(BUCKET_COLUMN)
         previous = [v for v in _committed_versions(spark, path) if v < version]
         bucket_map = (_bucket_map(spark, path, previous[-1]) if previous else None) or {}
