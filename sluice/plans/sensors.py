@@ -206,17 +206,20 @@ def parse_event_time(spark: SparkSession, folder: str) -> DataFrame:
     """The text event time of each readable JSON sensor message as a zone-less timestamp.
 
     One row per message id whose payload is one JSON object; ``ok`` is false
-    when the text is present but not a valid time.
+    when the text is present but not a valid time.  Copies of a message are
+    identical, so they are dropped after decoding, when the shuffle carries
+    four small columns instead of whole payloads.
     """
-    d = decode_sensor_json(dedup_messages(read_topic(spark, table_path(folder, "sensor_json_topic"))))
+    d = decode_sensor_json(read_topic(spark, table_path(folder, "sensor_json_topic")))
     readable = d.where(F.col("reject_reason").isNull() | (F.col("reject_reason") == "bad_number"))
     ts = parse_local_time(F.col("TimeStamp"))
-    return readable.select(
+    times = readable.select(
         "msg_id",
         F.col("TimeStamp").alias("time_text"),
         ts.alias("time_stamp"),
         (F.col("TimeStamp").isNull() | ts.isNotNull()).alias("ok"),
     )
+    return dedup_messages(times)
 
 
 def _stream_job(spark: SparkSession, folder: str, job: str, topic_name: str, decoder, stream: str, **kw) -> dict:
