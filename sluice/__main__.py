@@ -53,7 +53,7 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--topic", required=True)
     s.add_argument("--target", required=True)
     s.add_argument("--checkpoint", required=True)
-    s.add_argument("--buckets", type=int, default=64)
+    s.add_argument("--buckets", type=int, default=None, help="fixed on the first run; sized from the topic if omitted")
 
     r = jobs.add_parser("retractions")
     r.add_argument("--topic", required=True)

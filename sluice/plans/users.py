@@ -129,7 +129,7 @@ def stream_retractions(
 
 
 def stream_current_state(
-    spark: SparkSession, topic: str, target: str, checkpoint: str, buckets: int = 64
+    spark: SparkSession, topic: str, target: str, checkpoint: str, buckets: int | None = None
 ) -> None:
     """Maintain the current user table from the change stream.
 
@@ -139,23 +139,27 @@ def stream_current_state(
     last change moved; additions are upserted into the target and deletions
     are passed on and remove the id.  Batch ``n`` commits version ``n + 1`` of
     the target from the newest version below it, so a replayed batch rebuilds
-    the same version.  The target is bucketed by a hash of the id into
-    ``buckets`` buckets and a batch rewrites only the buckets its ids fall in.
-    The target starts empty or fed only by this stream.
+    the same version.  The target is bucketed by a hash of the id and a batch
+    rewrites only the buckets its ids fall in.  The bucket count is fixed by
+    the first version: ``buckets`` if given, else sized from the topic's
+    bytes.  The target starts empty or fed only by this stream.
     """
     envelopes = cl.parse_envelopes(stream_topic(spark, topic))
     rows = table_rows(envelopes, dedup=False)
     latest = cl.last_change_per_key(rows)
 
+    initial_buckets = buckets or tables.suggest_buckets(spark, topic)
+
     def merge(updates: DataFrame, batch_id: int) -> None:
+        n = tables.bucket_count(spark, target, before_version=batch_id + 1) or initial_buckets
         updates = updates.persist()
         try:
-            # At most `buckets` values come back to the driver.
-            touched = [r[0] for r in updates.select(tables.bucket_of(F.col("id"), buckets)).distinct().collect()]
+            # At most n values come back to the driver.
+            touched = [r[0] for r in updates.select(tables.bucket_of(F.col("id"), n)).distinct().collect()]
             # The version below this batch's own, so a replayed batch rebuilds the same version.
             current = tables.read_table(spark, target, before_version=batch_id + 1, buckets=touched)
             merged = cl.apply_last_changes(current, updates)
-            tables.write_version(merged, target, batch_id + 1, bucket_key="id", buckets=buckets, touched=touched)
+            tables.write_version(merged, target, batch_id + 1, bucket_key="id", buckets=n, touched=touched)
         finally:
             updates.unpersist()
 

@@ -123,6 +123,29 @@ def _bucket_map(spark: SparkSession, path: str, version: int) -> dict[int, int]
     return {int(b): int(v) for b, v in json.loads(text)["bucket_versions"].items()}
 
 
+def bucket_count(spark: SparkSession, path: str, before_version: int | None = None) -> int | None:
+    """Bucket count fixed by a bucketed table's versions (below ``before_version``), if any."""
+    versions = _committed_versions(spark, path)
+    if before_version is not None:
+        versions = [v for v in versions if v < before_version]
+    if not versions:
+        return None
+    text = _read_small_file(spark, f"{path.rstrip('/')}/{_VERSION_PREFIX}{versions[-1]:012d}")
+    return int(json.loads(text)["buckets"]) if text else None
+
+
+def suggest_buckets(spark: SparkSession, source: str, bytes_per_bucket: int = 256 << 20,
+                    lowest: int = 8, highest: int = 4096) -> int:
+    """A power-of-two bucket count for a table fed from ``source``: about one bucket per
+    ``bytes_per_bucket`` of source files, within ``[lowest, highest]``.  Uses file sizes only."""
+    fs, hpath = _fs(spark, source)
+    size = fs.getContentSummary(hpath).getLength()
+    n = lowest
+    while n < highest and n * bytes_per_bucket < size:
+        n *= 2
+    return n
+
+
 def bucket_of(key: Column, buckets: int) -> Column:
     """Bucket number of a key: a stable 64-bit hash modulo the bucket count."""
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
