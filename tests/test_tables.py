@@ -39,3 +39,15 @@ def test_bucketed_versions_rewrite_only_touched_buckets(spark, scratch):
     assert "PartitionFilters" in plan or "partition" in plan.lower()
     files_v2 = spark.read.parquet(path).where(F.col("load") == "v000000000002").select("bucket").distinct().count()
     assert files_v2 == len(touched) < n
+
+
+def test_print_table_exports_as_text(spark, sf, scratch):
+    from sluice.plans.printing import export_text, write_lines
+    from sluice.plans.warehouse import reading_lines, readings
+
+    lines = write_lines(reading_lines(readings(spark, sf)), spark, "print-test", "line STRING")
+    path = f"{scratch}/lines"
+    tables.create_table(spark, path, "line STRING")
+    tables.append(lines, path)
+    export_text(spark, path, f"{scratch}/text")
+    assert spark.read.text(f"{scratch}/text").count() == lines.count()
