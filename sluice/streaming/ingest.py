@@ -32,7 +32,10 @@ def existing_keys(target: str, keys: list[str], batch_rows: DataFrame, exclude_l
     """Keys of ``batch_rows`` already stored in ``target`` by other loads.
 
     The lookup is limited to the batch's range of the first key column, a
-    filter Parquet can answer from file and row-group statistics.
+    filter Parquet can answer from file and row-group statistics, and then
+    reduced by a semi-join with the batch's own keys, so only matching keys
+    leave the scan; the batch side is the small one, which adaptive execution
+    can broadcast on its measured size.
     """
     spark = batch_rows.sparkSession
     first = keys[0]
@@ -40,10 +43,11 @@ def existing_keys(target: str, keys: list[str], batch_rows: DataFrame, exclude_l
     stored = tables.read_table(spark, target, with_load=True)
     if bounds is None or bounds["lo"] is None:
         return stored.select(*keys).where(F.lit(False))
-    return stored.where(
+    in_range = stored.where(
         (F.col(tables.LOAD_COLUMN) != F.lit(exclude_load))
         & F.col(first).between(bounds["lo"], bounds["hi"])
     ).select(*keys)
+    return in_range.join(batch_rows.select(*keys).distinct(), keys, "left_semi")
 
 
 def ingest_batch_writer(
