@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.functions.json import single_json_object
-from sluice.functions.numbers import INT_PATTERN, parse_int
+from sluice.functions.numbers import parse_int
 from sluice.functions.text import is_blank_payload, is_valid_text
 from sluice.operators.decode import one_row_per_input
 
@@ -58,19 +58,19 @@ def parse_envelopes(
     img = _image_schema(image)
     schema = (
         f"op STRING, before {img}, after {img}, "
-        "source STRUCT<db: STRING, `table`: STRING>, seq STRING, _corrupt STRING"
+        "source STRUCT<db: STRING, `table`: STRING>, seq BIGINT, _corrupt STRING"
     )
     parsed = F.from_json(text, schema, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
     staged = messages.withColumnRenamed(value_col, "payload").withColumn("_env", parsed)
     env = F.col("_env")
-    seq_text = env["seq"]
+    # seq is read as BIGINT: a quoted, fractional or out-of-range value marks the record corrupt.
+    seq = env["seq"]
     ok = (
         ~is_blank_payload(F.col("payload"))
         & is_valid_text(F.col("payload"))
         & single_json_object(text, env["_corrupt"])
         & env["op"].isin(*OPS)
-        & seq_text.rlike(INT_PATTERN)
-        & seq_text.try_cast("bigint").isNotNull()
+        & seq.isNotNull()
     )
 
     def typed_image(side: str) -> Column:
@@ -86,7 +86,7 @@ def parse_envelopes(
         others,
         [
             env["op"].alias("op"),
-            seq_text.try_cast("bigint").alias("seq"),
+            seq.alias("seq"),
             env["source"]["db"].alias("db"),
             env["source"]["table"].alias("table"),
             typed_image("before").alias("before"),

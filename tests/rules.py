@@ -212,7 +212,7 @@ def envelope(payload):
     if obj.get("op") not in ("r", "c", "u", "d"):
         raise Reject("malformed")
     seq = obj.get("seq")
-    if isinstance(seq, bool) or not (isinstance(seq, int) or (isinstance(seq, str) and _INT.fullmatch(seq))):
+    if isinstance(seq, bool) or not isinstance(seq, int) or not (-(2**63) <= seq < 2**63):
         raise Reject("malformed")
     for side in ("before", "after"):
         if obj.get(side) is not None and not isinstance(obj.get(side), dict):
