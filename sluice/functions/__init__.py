@@ -7,8 +7,8 @@ executors and never calls back into Python.
 
 from sluice.functions.text import payload_text, is_blank_payload, strip_bom, strip_line_end
 from sluice.functions.json import single_json_object
-from sluice.functions.numbers import parse_int, parse_double, INT_PATTERN, DECIMAL_PATTERN
-from sluice.functions.times import parse_local_time, format_local_time, LOCAL_TIME_PATTERN
+from sluice.functions.numbers import parse_int, parse_double, DECIMAL_PATTERN
+from sluice.functions.times import parse_local_time, format_local_time
 from sluice.functions.csv import csv_tokens, csv_field, encode_csv_text
 from sluice.functions.render import render_value, render_double, print_line
 
@@ -20,11 +20,9 @@ __all__ = [
     "single_json_object",
     "parse_int",
     "parse_double",
-    "INT_PATTERN",
     "DECIMAL_PATTERN",
     "parse_local_time",
     "format_local_time",
-    "LOCAL_TIME_PATTERN",
     "csv_tokens",
     "csv_field",
     "encode_csv_text",

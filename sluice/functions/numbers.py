@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An integer literal: optional sign, ASCII digits, no fraction or exponent.
-INT_PATTERN = r"^[+-]?[0-9]+$"
 # A decimal literal: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent.
 DECIMAL_PATTERN = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"

@@ -13,9 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-LOCAL_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?$"
-
-
 # The accepted forms with every digit written as 0: date, space or T, time,
 # and no fraction or a fraction of 1 to 6 digits.
 _SHAPES = [
