@@ -17,6 +17,7 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BinaryType,
     LongType,
@@ -91,3 +92,38 @@ def stream_topic(
         directory, name = posixpath.split(path.rstrip("/"))
         return reader.option("pathGlobFilter", name).parquet(directory)
     return reader.parquet(path)
+
+
+# Bits of a message id taken by the offset inside a broker partition; the
+# partition number fills the bits above.
+OFFSET_BITS = 40
+
+
+def from_broker_columns(records: DataFrame) -> DataFrame:
+    """Map a broker source's columns to the topic schema.
+
+    Broker sources in Spark (for example the Kafka source) expose ``key``,
+    ``value``, ``topic``, ``partition``, ``offset`` and ``timestamp``.  The
+    message id combines partition and offset (unique within a topic and
+    rising with the offset in each partition); the key is read as UTF-8 text;
+    the broker's timestamp becomes a zone-less publish time.
+    """
+    msg_id = F.shiftleft(F.col("partition").cast("long"), OFFSET_BITS) + F.col("offset").cast("long")
+    return records.select(
+        msg_id.alias("msg_id"),
+        F.col("topic").cast("string").alias("topic"),
+        F.col("timestamp").cast("timestamp_ntz").alias("publish_time"),
+        F.col("key").cast("string").alias("msg_key"),
+        F.col("value").cast("binary").alias("value"),
+    )
+
+
+def stream_broker(spark: SparkSession, source_format: str, options: dict[str, str]) -> DataFrame:
+    """Unbounded read of a broker topic from its earliest retained message, as a topic.
+
+    ``source_format`` names a Spark streaming source whose connector is on the
+    classpath (none ships with a plain Spark build); ``options`` pass through,
+    with ``startingOffsets`` defaulting to ``earliest``.
+    """
+    opts = {"startingOffsets": "earliest", **options}
+    return from_broker_columns(spark.readStream.format(source_format).options(**opts).load())
