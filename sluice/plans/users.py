@@ -116,7 +116,7 @@ def stream_retractions(
     prints once.
     """
     if start_seq is not None:
-        start_seq = fixed_start(spark, checkpoint + "-state", start_seq)
+        start_seq = fixed_start(spark, checkpoint.rstrip("/") + "-state", start_seq)
 
     def shape(envelopes: DataFrame) -> DataFrame:
         return render_retraction(table_rows(envelopes, start_seq=start_seq, dedup=False))
