@@ -144,7 +144,7 @@ SENSOR_KINDS = ["text", "time", "double_nan", "int", "int"]
 STUDENT_KINDS = ["text", "int", "text"]
 
 
-def _json_text(v):
+def json_text(v):
     if v is None:
         return None
     if isinstance(v, str):
@@ -201,7 +201,7 @@ def sensor_json_decode(payload):
     val, ok3 = _json_double(obj.get("Value"))
     if not ok3:
         raise Reject("bad_number")
-    return tag, qual, _json_text(obj.get("TimeStamp")), val
+    return tag, qual, json_text(obj.get("TimeStamp")), val
 
 
 def envelope(payload):
@@ -239,7 +239,7 @@ def _image(img):
             return x if INT_MIN <= x <= INT_MAX else None
         return None
 
-    return as_int(img.get("id")), _json_text(img.get("name")), as_int(img.get("age"))
+    return as_int(img.get("id")), json_text(img.get("name")), as_int(img.get("age"))
 
 
 def change_rows(messages, db="crm", table="user"):

@@ -148,3 +148,19 @@ def test_empty_and_invalid_payloads(spark):
     df = spark.createDataFrame(rows, "msg_id BIGINT, value BINARY")
     got = {r.msg_id: r.reject_reason for r in decode_csv(df, STUDENT_CSV_FIELDS).collect()}
     assert got == {1: "empty", 2: "empty", 3: "encoding", 4: "encoding"}
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_event_times_match_rules(spark, request, which):
+    folder = request.getfixturevalue(which)
+    want = {}
+    for m in _messages(spark, folder, "sensor_json_topic"):
+        try:
+            obj = rules.json_object(m.value)
+        except rules.Reject:
+            continue
+        text = rules.json_text(obj.get("TimeStamp"))
+        ts = rules.parse_time(text) if text is not None else None
+        want[m.msg_id] = (text, ts, text is None or ts is not None)
+    got = {r.msg_id: (r.time_text, r.time_stamp, r.ok) for r in sensors.parse_event_time(spark, folder).collect()}
+    assert got == want
