@@ -52,3 +52,19 @@ def test_retraction_lines(spark, sf):
                          f"{_line(r[:3], ['int', 'text', 'int'], kind=r[3])})") for r in rows]
     got = [tuple(r) for r in users.cdc_full_retract_print(spark, sf).collect()]
     assert got == want
+
+
+def test_json_readings_match_rules(spark, sf):
+    want = Counter()
+    for m in _payloads(spark, sf, "sensor_json_topic"):
+        try:
+            tag, qual, ts, val = rules.sensor_json_decode(m.value)
+        except rules.Reject:
+            continue
+        parsed = rules.parse_time(ts) if ts is not None else None
+        if ts is not None and parsed is None:
+            continue
+        want[(parsed, "NaN" if val != val else val, qual, tag)] += 1
+    got = Counter(tuple("NaN" if isinstance(v, float) and v != v else v for v in r)
+                  for r in sensors.sensor_json_to_warehouse(spark, sf).collect())
+    assert got == want
