@@ -73,3 +73,44 @@ def test_random_sensor_records(spark):
         assert r.reject_reason is None, repr(text)
         have = (r.table_name, r.time_stamp, r.value, r.quality_stamp, r.tag_id)
         assert all(_same(a, b) for a, b in zip(have, want)), repr(text)
+
+
+JSON_VALUES = [1, -7, 2147483648, 1.5, 12, "7", " 8 ", "1.5", "n/a", "NaN", None, True, [1, 2], {"a": 1},
+               "2026-03-02 10:11:12", 1772409603986, "", "9.0"]
+
+
+def _json_record(rng: random.Random) -> str:
+    import json
+
+    obj = {}
+    for name in rng.sample(["TagId", "QualityStamp", "TimeStamp", "Value", "tagid", "Extra"], rng.randint(0, 5)):
+        obj[name] = rng.choice(JSON_VALUES)
+    text = json.dumps(obj, ensure_ascii=rng.random() < 0.5, indent=rng.choice([None, None, 2]))
+    roll = rng.random()
+    if roll < 0.05:
+        return text[: max(1, len(text) // 2)]
+    if roll < 0.08:
+        return text + text
+    if roll < 0.1:
+        return "[" + text + "]"
+    return rng.choice(["", " ", "\n"]) + text + rng.choice(["", " ", "\n"])
+
+
+def test_random_json_records(spark):
+    from sluice.plans.sensors import decode_sensor_json
+
+    rng = random.Random(11)
+    records = [_json_record(rng) for _ in range(3000)]
+    df = spark.createDataFrame([(i, bytearray(r.encode("utf-8"))) for i, r in enumerate(records)],
+                               "msg_id BIGINT, value BINARY")
+    got = {r.msg_id: r for r in decode_sensor_json(df).collect()}
+    for i, text in enumerate(records):
+        r = got[i]
+        try:
+            want = rules.sensor_json_decode(text.encode("utf-8"))
+        except rules.Reject as rej:
+            assert r.reject_reason == rej.reason, repr(text)
+            continue
+        assert r.reject_reason is None, repr(text)
+        have = (r.TagId, r.QualityStamp, r.TimeStamp, r.Value)
+        assert all(_same(a, b) for a, b in zip(have, want)), (repr(text), have, want)
