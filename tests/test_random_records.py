@@ -114,3 +114,55 @@ def test_random_json_records(spark):
         assert r.reject_reason is None, repr(text)
         have = (r.TagId, r.QualityStamp, r.TimeStamp, r.Value)
         assert all(_same(a, b) for a, b in zip(have, want)), (repr(text), have, want)
+
+
+def _envelope_record(rng: random.Random, seq: int) -> str:
+    import json
+
+    def image():
+        roll = rng.random()
+        if roll < 0.15:
+            return None
+        if roll < 0.2:
+            return rng.choice(["x", 5, [1]])
+        img = {"id": rng.choice([1, 2, 3, "4", 2147483648, None]), "name": rng.choice(["a", " b", "女", None, 7]),
+               "age": rng.choice([19, None, "20", 1.5])}
+        for k in rng.sample(list(img), rng.randint(0, 1)):
+            del img[k]
+        return img
+
+    env = {"op": rng.choice(["r", "c", "u", "d", "x", None]), "before": image(), "after": image(),
+           "source": {"db": rng.choice(["crm", "crm", "CRM", "crm_archive"]), "table": rng.choice(["user", "user",
+                                                                                                 "user_login"])},
+           "seq": rng.choice([seq, seq, seq, str(seq), seq + 0.5])}
+    text = json.dumps(env, ensure_ascii=False)
+    if rng.random() < 0.05:
+        text = text[: len(text) // 2]
+    return text
+
+
+def test_random_envelopes(spark):
+    from sluice.operators import changelog as cl
+
+    rng = random.Random(3)
+    records = [_envelope_record(rng, i) for i in range(3000)]
+    df = spark.createDataFrame([(i, bytearray(r.encode("utf-8"))) for i, r in enumerate(records)],
+                               "msg_id BIGINT, value BINARY")
+    env = cl.parse_envelopes(df)
+    got_rejects = {r.msg_id: r.reason for r in cl.change_rejects(env, "crm", "user").collect()}
+    want_rejects = {}
+    for i, text in enumerate(records):
+        try:
+            e = rules.envelope(text.encode("utf-8"))
+        except rules.Reject:
+            want_rejects[i] = "malformed"
+            continue
+        if e["db"] == "crm" and e["table"] == "user":
+            if e["op"] in ("u", "d") and e["before"] is None:
+                want_rejects[i] = "no_before"
+            elif e["op"] in ("r", "c", "u") and e["after"] is None:
+                want_rejects[i] = "no_after"
+    assert got_rejects == want_rejects
+    got_rows = [tuple(r) for r in cl.change_rows(env, "crm", "user", ordered=True)
+                .select("id", "name", "age", "_kind", "_seq", "_step").collect()]
+    assert got_rows == rules.change_rows([t.encode("utf-8") for t in records])
