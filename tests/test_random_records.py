@@ -166,3 +166,26 @@ def test_random_envelopes(spark):
     got_rows = [tuple(r) for r in cl.change_rows(env, "crm", "user", ordered=True)
                 .select("id", "name", "age", "_kind", "_seq", "_step").collect()]
     assert got_rows == rules.change_rows([t.encode("utf-8") for t in records])
+
+
+def test_random_times(spark):
+    from pyspark.sql import functions as F
+
+    from sluice.functions.times import parse_local_time
+
+    rng = random.Random(5)
+    texts = []
+    for _ in range(5000):
+        # Year 0000 is valid ISO 8601 and Spark reads it, but Python's datetime cannot hold it.
+        year = rng.choice(["2024", "2026", "1900", "2000", "0001", "9999", "20x6"])
+        month = rng.choice(["01", "02", "12", "13", "00", "1"])
+        day = rng.choice(["01", "28", "29", "30", "31", "32"])
+        hms = rng.choice(["00:00:00", "23:59:59", "24:00:00", "12:60:00", "12:00:60", "7:00:00"])
+        frac = rng.choice(["", ".1", ".123456", ".1234567", ".", ".12a"])
+        sep = rng.choice([" ", "T", "  ", "t"])
+        tail = rng.choice(["", "", "", "Z", "+08:00", " "])
+        texts.append(f"{year}-{month}-{day}{sep}{hms}{frac}{tail}")
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i INT, t STRING")
+    got = {r.i: r.ts for r in df.select("i", parse_local_time(F.col("t")).alias("ts")).collect()}
+    for i, text in enumerate(texts):
+        assert got[i] == rules.parse_time(text), repr(text)
