@@ -189,3 +189,19 @@ def test_random_times(spark):
     got = {r.i: r.ts for r in df.select("i", parse_local_time(F.col("t")).alias("ts")).collect()}
     for i, text in enumerate(texts):
         assert got[i] == rules.parse_time(text), repr(text)
+
+
+def test_random_double_text(spark):
+    from pyspark.sql import functions as F
+
+    from sluice.functions.render import render_double
+
+    rng = random.Random(13)
+    values = []
+    for _ in range(20000):
+        magnitude = 10 ** rng.uniform(-6, 12)
+        values.append(round(rng.choice([-1, 1]) * magnitude, rng.randint(0, 8)))
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i INT, d DOUBLE")
+    got = {r.i: r.text for r in df.select("i", render_double(F.col("d")).alias("text")).collect()}
+    for i, v in enumerate(values):
+        assert got[i] == rules.java_double(v), repr(v)
