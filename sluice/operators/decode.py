@@ -111,40 +111,18 @@ def _field_reason(kind: str) -> str | None:
     return "bad_number"
 
 
-def decode_csv(
-    messages: DataFrame,
-    fields: tuple[Field, ...] | list[Field],
-    value_col: str = "value",
-    drop_bom: bool = False,
-    null_marker: str = "\\N",
-) -> DataFrame:
-    """Decode one CSV record per message into typed columns, by position.
-
-    Adds one column per field and ``reject_reason``.  With ``drop_bom`` a
-    leading byte-order mark is removed before parsing.  One trailing line end
-    (LF, CR or CRLF) is ignored.
-    """
-    messages = _with_payload(messages, value_col)
+def _csv_columns(fields: tuple[Field, ...], drop_bom: bool, null_marker: str) -> dict:
+    """The decode's column expressions; they name columns only, so they are built once per
+    field layout and Spark application and reused for every DataFrame decoded."""
     value = F.col(PAYLOAD)
     record = value.cast("string")
     if drop_bom:
         record = strip_bom(record)
     record = strip_line_end(record)
-    staged = messages.withColumn("_csv_tokens", csv_tokens(record))
     tokens = F.col("_csv_tokens")
     texts = [csv_field(F.try_element_at(tokens, F.lit(i + 1)), f.kind, null_marker) for i, f in enumerate(fields)]
-    staged = staged.select(
-        "*", *[t.alias(f"_csv_text_{i}") for i, t in enumerate(texts)]
-    )
-    # Typed values and their failure flags are projected once here; the
-    # generator below only refers to them.
     typed = [parse_field_text(F.col(f"_csv_text_{i}"), f.kind) for i, f in enumerate(fields)]
-    staged = staged.select(
-        "*",
-        *[t.alias(f"_csv_val_{i}") for i, t in enumerate(typed)],
-        *[(F.col(f"_csv_text_{i}").isNotNull() & t.isNull()).alias(f"_csv_bad_{i}") for i, t in enumerate(typed)],
-    )
-
+    bad = [F.col(f"_csv_text_{i}").isNotNull() & t.isNull() for i, t in enumerate(typed)]
     reason = (
         F.when(is_blank_payload(value), F.lit("empty"))
         .when(~is_valid_text(value), F.lit("encoding"))
@@ -154,49 +132,60 @@ def decode_csv(
         why = _field_reason(f.kind)
         if why is not None:
             reason = reason.when(F.col(f"_csv_bad_{i}"), F.lit(why))
+    return {
+        "tokens": csv_tokens(record).alias("_csv_tokens"),
+        "texts": [t.alias(f"_csv_text_{i}") for i, t in enumerate(texts)],
+        "typed": [t.alias(f"_csv_val_{i}") for i, t in enumerate(typed)]
+        + [b.alias(f"_csv_bad_{i}") for i, b in enumerate(bad)],
+        "out": [F.col(f"_csv_val_{i}").alias(f.name) for i, f in enumerate(fields)] + [reason.alias(REASON)],
+    }
 
-    return one_row_per_input(
-        staged,
-        [c for c in messages.columns if c not in {f.name for f in fields}],
-        [*[F.col(f"_csv_val_{i}").alias(f.name) for i, f in enumerate(fields)], reason.alias(REASON)],
-    )
 
+_COLUMN_CACHE: dict = {}
 
-def _json_object_text(value: Column) -> Column:
-    return F.trim(value.cast("string"), F.lit(" \t\r\n"))
 
+def _cached(spark, key, build):
+    full_key = (spark.sparkContext.applicationId, key)
+    if full_key not in _COLUMN_CACHE:
+        _COLUMN_CACHE[full_key] = build()
+    return _COLUMN_CACHE[full_key]
 
-def decode_json(
+
+def decode_csv(
     messages: DataFrame,
     fields: tuple[Field, ...] | list[Field],
     value_col: str = "value",
+    drop_bom: bool = False,
+    null_marker: str = "\\N",
 ) -> DataFrame:
-    """Decode one JSON object per message into typed columns, by exact field name.
+    """Decode one CSV record per message into typed columns, by position.
 
-    Fields are read as text first (a JSON string as is, any other value as its
-    JSON text), then parsed by kind, so a quoted number is accepted and a
-    fractional integer is rejected rather than truncated.  Missing fields and
-    JSON nulls are null.  Other fields, nested or not, are ignored.
+    Adds one column per field and ``reject_reason``.  With ``drop_bom`` a
+    leading byte-order mark is removed before parsing.  One trailing line end
+    (LF, CR or CRLF) is ignored.  The tokens, the field texts and the typed
+    values with their failure flags are projected in turn, so each is
+    computed once; the generator at the end only refers to them.
     """
+    fields = tuple(fields)
     messages = _with_payload(messages, value_col)
+    cols = _cached(messages.sparkSession, ("csv", fields, drop_bom, null_marker),
+                   lambda: _csv_columns(fields, drop_bom, null_marker))
+    staged = messages.select("*", cols["tokens"]).select("*", *cols["texts"]).select("*", *cols["typed"])
+    return one_row_per_input(staged, [c for c in messages.columns if c not in {f.name for f in fields}], cols["out"])
+
+
+def _json_object_text(value: Column) -> Column:
+    return F.trim(value.cast("string"), F.lit(" \t\r\n"))
+
+
+def _json_columns(fields: tuple[Field, ...]) -> dict:
+    """The JSON decode's column expressions, built once per field layout and application."""
     value = F.col(PAYLOAD)
     text = _json_object_text(value)
     schema = ", ".join(f"`{f.name}` STRING" for f in fields) + ", `_corrupt` STRING"
-    staged = messages.withColumn(
-        "_json",
-        F.from_json(text, schema, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}),
-    )
     parsed = F.col("_json")
     raw = [parsed[f.name] for f in fields]
-    typed = [
-        parse_field_text(trim_pad(r) if f.kind != "text" else r, f.kind) for r, f in zip(raw, fields)
-    ]
-    staged = staged.select(
-        "*",
-        single_json_object(text, parsed["_corrupt"]).alias("_json_object"),
-        *[t.alias(f"_json_val_{i}") for i, t in enumerate(typed)],
-        *[(r.isNotNull() & t.isNull()).alias(f"_json_bad_{i}") for i, (r, t) in enumerate(zip(raw, typed))],
-    )
+    typed = [parse_field_text(trim_pad(r) if f.kind != "text" else r, f.kind) for r, f in zip(raw, fields)]
     reason = (
         F.when(is_blank_payload(value), F.lit("empty"))
         .when(~is_valid_text(value), F.lit("encoding"))
@@ -206,11 +195,33 @@ def decode_json(
         why = _field_reason(f.kind)
         if why is not None:
             reason = reason.when(F.col(f"_json_bad_{i}"), F.lit(why))
-    return one_row_per_input(
-        staged,
-        [c for c in messages.columns if c not in {f.name for f in fields}],
-        [*[F.col(f"_json_val_{i}").alias(f.name) for i, f in enumerate(fields)], reason.alias(REASON)],
-    )
+    return {
+        "parsed": F.from_json(text, schema, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
+        .alias("_json"),
+        "typed": [single_json_object(text, parsed["_corrupt"]).alias("_json_object")]
+        + [t.alias(f"_json_val_{i}") for i, t in enumerate(typed)]
+        + [(r.isNotNull() & t.isNull()).alias(f"_json_bad_{i}") for i, (r, t) in enumerate(zip(raw, typed))],
+        "out": [F.col(f"_json_val_{i}").alias(f.name) for i, f in enumerate(fields)] + [reason.alias(REASON)],
+    }
+
+
+def decode_json(
+    messages: DataFrame,
+    fields: tuple[Field, ...] | list[Field],
+    value_col: str = "value",
+) -> DataFrame:
+    """Decode one JSON object per message into typed columns, by exact field name.
+
+    Fields are read as text first (a JSON string as is, any other value as its
+    JSON text), then parsed by kind, so a quoted number is accepted and a
+    fractional integer is rejected rather than truncated.  Missing fields and
+    JSON nulls are null.  Other fields, nested or not, are ignored.
+    """
+    fields = tuple(fields)
+    messages = _with_payload(messages, value_col)
+    cols = _cached(messages.sparkSession, ("json", fields), lambda: _json_columns(fields))
+    staged = messages.select("*", cols["parsed"]).select("*", *cols["typed"])
+    return one_row_per_input(staged, [c for c in messages.columns if c not in {f.name for f in fields}], cols["out"])
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
