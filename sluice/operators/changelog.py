@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from sluice.functions.json import single_json_object
 from sluice.functions.numbers import parse_int
 from sluice.functions.text import is_blank_payload, is_valid_text
-from sluice.operators.decode import one_row_per_input
+from sluice.operators.decode import cached_columns, one_row_per_input
 
 OPS = ("r", "c", "u", "d")
 ADD_KINDS = ("+I", "+U")
@@ -54,6 +54,15 @@ def parse_envelopes(
     payload is valid UTF-8 holding one JSON object with a known ``op`` and an
     integer ``seq``.  A tombstone (null payload) has ``envelope_ok`` null.
     """
+    image = tuple(image)
+    cols = cached_columns(messages.sparkSession, ("envelope", image), lambda: _envelope_columns(image))
+    staged = messages.withColumnRenamed(value_col, "payload").select("*", cols["parsed"])
+    others = [c for c in staged.columns if c != "_env"]
+    return one_row_per_input(staged, others, cols["out"])
+
+
+def _envelope_columns(image: tuple[tuple[str, str], ...]) -> dict:
+    """The envelope parser's column expressions, built once per image layout and application."""
     text = F.trim(F.col("payload").cast("string"), F.lit(" \t\r\n"))
     img = _image_schema(image)
     schema = (
@@ -61,7 +70,6 @@ def parse_envelopes(
         "source STRUCT<db: STRING, `table`: STRING>, seq BIGINT, _corrupt STRING"
     )
     parsed = F.from_json(text, schema, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
-    staged = messages.withColumnRenamed(value_col, "payload").withColumn("_env", parsed)
     env = F.col("_env")
     # seq is read as BIGINT: a quoted, fractional or out-of-range value marks the record corrupt.
     seq = env["seq"]
@@ -80,11 +88,9 @@ def parse_envelopes(
         ]
         return F.when(s.isNotNull(), F.struct(*fields))
 
-    others = [c for c in staged.columns if c != "_env"]
-    return one_row_per_input(
-        staged,
-        others,
-        [
+    return {
+        "parsed": parsed.alias("_env"),
+        "out": [
             env["op"].alias("op"),
             seq.alias("seq"),
             env["source"]["db"].alias("db"),
@@ -93,7 +99,7 @@ def parse_envelopes(
             typed_image("after").alias("after"),
             F.when(F.col("payload").isNotNull(), F.coalesce(ok, F.lit(False))).alias("envelope_ok"),
         ],
-    )
+    }
 
 
 def _missing_image_reason() -> Column:

@@ -144,7 +144,8 @@ def _csv_columns(fields: tuple[Field, ...], drop_bom: bool, null_marker: str) ->
 _COLUMN_CACHE: dict = {}
 
 
-def _cached(spark, key, build):
+def cached_columns(spark, key, build):
+    """Column expressions for ``key`` in this Spark application, built on first use."""
     full_key = (spark.sparkContext.applicationId, key)
     if full_key not in _COLUMN_CACHE:
         _COLUMN_CACHE[full_key] = build()
@@ -168,7 +169,7 @@ def decode_csv(
     """
     fields = tuple(fields)
     messages = _with_payload(messages, value_col)
-    cols = _cached(messages.sparkSession, ("csv", fields, drop_bom, null_marker),
+    cols = cached_columns(messages.sparkSession, ("csv", fields, drop_bom, null_marker),
                    lambda: _csv_columns(fields, drop_bom, null_marker))
     staged = messages.select("*", cols["tokens"]).select("*", *cols["texts"]).select("*", *cols["typed"])
     return one_row_per_input(staged, [c for c in messages.columns if c not in {f.name for f in fields}], cols["out"])
@@ -219,7 +220,7 @@ def decode_json(
     """
     fields = tuple(fields)
     messages = _with_payload(messages, value_col)
-    cols = _cached(messages.sparkSession, ("json", fields), lambda: _json_columns(fields))
+    cols = cached_columns(messages.sparkSession, ("json", fields), lambda: _json_columns(fields))
     staged = messages.select("*", cols["parsed"]).select("*", *cols["typed"])
     return one_row_per_input(staged, [c for c in messages.columns if c not in {f.name for f in fields}], cols["out"])
 
