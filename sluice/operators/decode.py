@@ -169,8 +169,9 @@ def decode_csv(
     """
     fields = tuple(fields)
     messages = _with_payload(messages, value_col)
-    cols = cached_columns(messages.sparkSession, ("csv", fields, drop_bom, null_marker),
-                   lambda: _csv_columns(fields, drop_bom, null_marker))
+    cols = cached_columns(
+        messages.sparkSession, ("csv", fields, drop_bom, null_marker), lambda: _csv_columns(fields, drop_bom, null_marker)
+    )
     staged = messages.select("*", cols["tokens"]).select("*", *cols["texts"]).select("*", *cols["typed"])
     return one_row_per_input(staged, [c for c in messages.columns if c not in {f.name for f in fields}], cols["out"])
 
