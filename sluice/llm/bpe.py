@@ -16,6 +16,7 @@ import base64
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import duckdb
 import numpy as np
@@ -36,8 +37,8 @@ _SPACE = r"\t-\r \x85\xa0  -     　"
 _STRETCH = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
 SLICE_BYTES = 4_000_000
-#: Stretches of text whose ids a Python worker remembers; beyond it, it starts afresh.
-REMEMBERED = 250_000
+#: Stretches of text whose ids a Python worker remembers; beyond it, it forgets the half met last, mostly rare ones.
+REMEMBERED = 500_000
 #: Longer words are first cut where no token can span, and then contract many pairs in one step.
 LONG_WORD = 64
 
@@ -193,8 +194,8 @@ class Codec:
     def encode(self, texts: list[str | None]) -> pa.ListArray:
         stretches = [_STRETCH.findall(text or "") for text in texts]
         if len(self.stretches) > REMEMBERED:
-            self.stretches.clear()
-            self.words.clear()
+            self.stretches = dict(islice(self.stretches.items(), REMEMBERED // 2))
+            self.words = dict(islice(self.words.items(), REMEMBERED // 2))
         seen = set().union(*stretches)
         self._learn({s for s in seen if s not in self.stretches})
         ids = [b"".join([self.stretches[s] for s in found]) for found in stretches]
