@@ -10,9 +10,10 @@ process, so a heavy run takes few more steps than a light one.  A slot keeps the
 earliest point, and two texts agree in a slot with a chance equal to their
 similarity.
 
-Texts that agree in a whole band of slots share a bucket.  In a bucket, texts are
-compared with its leader; those still apart are then compared along a chain, so a
-bucket of n texts gives fewer than 2 n comparisons.  Equal texts are one node.
+Texts that agree in a whole band of slots share a bucket.  Each text is compared
+with one leader of its buckets; texts still apart are then compared with the
+leaders of all their buckets and along a chain, so a bucket of n texts gives fewer
+than 2 n comparisons.  Equal texts are one node.
 """
 
 from __future__ import annotations
@@ -191,17 +192,20 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     runs = nodes.select("key", "runs").join(members.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"])
     runs = tables.stored(runs, "near-texts")
 
-    stars = members.where("key <> leader.key").select(
-        F.col("leader.key").alias("a"), F.col("key").alias("b"), F.col("leader.size").alias("a_size"), F.col("size").alias("b_size"))
-    links = tables.stored(_checked(stars, runs), "near-links")
-    roots = components(links)
-    placed = members.join(roots, F.col("key") == F.col("node"), "left").withColumn("root", F.coalesce("root", "key"))
+    # At first each text is compared with one leader only; that settles most texts of large classes.
+    leaders = members.where("key <> leader.key").groupBy("key", "size").agg(F.min("leader").alias("leader"))
+    stars = leaders.select(F.col("leader.key").alias("a"), F.col("key").alias("b"), F.col("leader.size").alias("a_size"), F.col("size").alias("b_size"))
+    roots = components(tables.stored(_checked(stars, runs), "near-links"))
+    placed = members.join(roots, F.col("key") == F.col("node"), "left").withColumn("root", F.coalesce("root", "key")).drop("node")
+    led = placed.join(roots.toDF("node", "leader_root"), F.col("leader.key") == F.col("node"), "left")
+    leader = F.struct(F.col("leader.key").alias("key"), F.col("leader.size").alias("size"), F.coalesce("leader_root", "leader.key").alias("root"))
     cell = F.pmod(F.xxhash64("key"), F.ceil(F.col("n") / CHAIN))
-    chain = Window.partitionBy("bucket", cell).orderBy("size", "key")
-    before = placed.select("key", "size", "root", F.lag(F.struct("key", "size", "root")).over(chain).alias("last")).where("last.root <> root")
-    chains = before.select(F.least("key", "last.key").alias("a"), F.greatest("key", "last.key").alias("b"),
-                           F.col("size").alias("a_size"), F.col("last.size").alias("b_size"))
-    more = tables.stored(_checked(chains, runs), "near-links")
+    before = F.lag(F.struct("key", "size", "root")).over(Window.partitionBy("bucket", cell).orderBy("size", "key"))
+    compared = led.select("key", "size", "root", leader.alias("leader"), before.alias("before"))
+    rest = compared.select("key", "size", "root", F.explode(F.array("leader", "before")).alias("other")).where("other.root <> root")
+    rest = rest.select(F.least("key", "other.key").alias("a"), F.greatest("key", "other.key").alias("b"),
+                       F.col("size").alias("a_size"), F.col("other.size").alias("b_size"))
+    more = tables.stored(_checked(rest, runs), "near-links")
     roots = components(roots.union(more))
 
     known = rows.select("doc_id", "key").join(roots, F.col("key") == F.col("node"), "left").select("doc_id", F.coalesce("root", "key").alias("root"))
