@@ -68,7 +68,8 @@ def directory(entries: DataFrame) -> tuple[DataFrame, int, int]:
     """The directory (cell, bucket), its depth in bits and its number of buckets.
 
     A cell is the leading bits of a key.  The directory starts with as many buckets as even keys would fill
-    and doubles as long as a bucket holds too many entries with different keys; only such buckets are split.
+    and doubles as long as a bucket holds too many different keys; only such buckets are split.  Copies of a
+    text share a key and take no more room in the table of the bucket's owner, however many there are.
     """
     rows = entries.count()
     most = max(BUCKET_ENTRIES, math.isqrt(rows))
@@ -76,8 +77,8 @@ def directory(entries: DataFrame) -> tuple[DataFrame, int, int]:
     unsettled, buckets = set(range(2**depth)), []
     while True:
         cell = F.shiftrightunsigned("key", 64 - depth).alias("cell")
-        counts = entries.groupBy(cell).agg(F.count("*").alias("n"), F.min("key") < F.max("key"))
-        overfull = {r[0] for r in counts.where(F.col("n") > most).collect() if r[2]} & unsettled
+        counts = entries.groupBy(cell).agg(F.approx_count_distinct("key").alias("keys"))
+        overfull = {r[0] for r in counts.where(F.col("keys") > most).collect()} & unsettled
         buckets += [(depth, c) for c in sorted(unsettled - overfull)]
         if not overfull:
             break
