@@ -1,11 +1,9 @@
-"""JSON payload checks.
-
-Spark's JSON reader stops after the first value of a text, so ``{..}{..}``
-would pass as one object.  ``single_json_object`` closes that gap: the text
-must start with ``{`` and end with ``}``, parse without a corrupt record, and,
-when it holds a ``}`` followed by ``{`` (the only way a second top-level value
-can follow the first), parse as exactly one value once wrapped in ``[...]``.
-The second parse runs only for those few texts.
+"""Strict parsing of texts that hold one JSON object.
+
+Spark's JSON reader stops after the first value of a text, so ``{..}{..}`` or
+``{..}}`` would pass as an object.  ``parse_object`` therefore puts the text inside
+another object, in front of a mark made from the text's own hash.  Only if the text
+is exactly one value does the reader reach the mark.
 """
 
 from __future__ import annotations
@@ -13,15 +11,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SECOND_VALUE_HINT = r"\}\s*,?\s*\{"
+_STRICT = {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE", "allowSingleQuotes": "false",
+           "allowNonNumericNumbers": "false"}
+
+
+def _mark(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
 
+def parse_object(text: Column, fields: str) -> Column:
+    """A struct with the object's ``fields`` (a DDL list) as ``v``, to be checked by ``single_json_object``."""
+    wrapped = F.concat(F.lit('{"v":'), text, F.lit(',"_end":"'), _mark(text), F.lit('"}'))
+    return F.from_json(wrapped, f"v STRUCT<{fields}>, _end STRING, _corrupt STRING", _STRICT)
 
-def single_json_object(text: Column, corrupt: Column) -> Column:
-    """True when ``text`` (already trimmed) is exactly one JSON object.
 
-    ``corrupt`` is the corrupt-record field of ``from_json`` over ``text``.
-    """
-    looks_like_object = text.startswith("{") & text.endswith("}") & corrupt.isNull()
-    as_array = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
-    only_one = F.coalesce(F.size(as_array) == 1, F.lit(False))
-    return looks_like_object & F.when(text.rlike(_SECOND_VALUE_HINT), only_one).otherwise(F.lit(True))
+def single_json_object(text: Column, parsed: Column) -> Column:
+    """True when ``text`` (already trimmed), parsed by ``parse_object``, is exactly one JSON object."""
+    complete = parsed["_corrupt"].isNull() & (parsed["_end"] == _mark(text))
+    return text.startswith("{") & text.endswith("}") & F.coalesce(complete, F.lit(False))

@@ -21,10 +21,12 @@ combines map-side, so a hot key reaches the shuffle as one row per task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluice.functions.json import single_json_object
+from sluice.functions.json import parse_object, single_json_object
 from sluice.functions.numbers import parse_int
 from sluice.functions.text import is_blank_payload, is_valid_text
 from sluice.operators.decode import cached_columns, one_row_per_input
@@ -50,7 +52,8 @@ def parse_envelopes(
 
     Output columns: the message columns (``value`` renamed ``payload``), ``op``,
     ``seq`` (BIGINT), ``db``, ``table``, ``before`` and ``after`` (structs of
-    the typed image columns, null when absent) and ``envelope_ok``: the
+    the typed image columns, null when absent), ``image_misfit`` (a value of an
+    image does not fit its type) and ``envelope_ok``: the
     payload is valid UTF-8 holding one JSON object with a known ``op`` and an
     integer ``seq``.  A tombstone (null payload) has ``envelope_ok`` null.
     """
@@ -65,18 +68,16 @@ def _envelope_columns(image: tuple[tuple[str, str], ...]) -> dict:
     """The envelope parser's column expressions, built once per image layout and application."""
     text = F.trim(F.col("payload").cast("string"), F.lit(" \t\r\n"))
     img = _image_schema(image)
-    schema = (
-        f"op STRING, before {img}, after {img}, "
-        "source STRUCT<db: STRING, `table`: STRING>, seq BIGINT, _corrupt STRING"
+    parsed = parse_object(
+        text, f"op: STRING, before: {img}, after: {img}, source: STRUCT<db: STRING, `table`: STRING>, seq: BIGINT"
     )
-    parsed = F.from_json(text, schema, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
-    env = F.col("_env")
+    env = F.col("_env")["v"]
     # seq is read as BIGINT: a quoted, fractional or out-of-range value marks the record corrupt.
     seq = env["seq"]
     ok = (
         ~is_blank_payload(F.col("payload"))
         & is_valid_text(F.col("payload"))
-        & single_json_object(text, env["_corrupt"])
+        & single_json_object(text, F.col("_env"))
         & env["op"].isin(*OPS)
         & seq.isNotNull()
     )
@@ -88,6 +89,11 @@ def _envelope_columns(image: tuple[tuple[str, str], ...]) -> dict:
         ]
         return F.when(s.isNotNull(), F.struct(*fields))
 
+    def misfit(side: str) -> Column:
+        s = env[side]
+        lost = [s[n].isNotNull() & parse_int(s[n], t, trim=False).isNull() for n, t in image if t in ("int", "bigint")]
+        return s.isNotNull() & reduce(Column.__or__, lost, F.lit(False))
+
     return {
         "parsed": parsed.alias("_env"),
         "out": [
@@ -97,6 +103,7 @@ def _envelope_columns(image: tuple[tuple[str, str], ...]) -> dict:
             env["source"]["table"].alias("table"),
             typed_image("before").alias("before"),
             typed_image("after").alias("after"),
+            (misfit("before") | misfit("after")).alias("image_misfit"),
             F.when(F.col("payload").isNotNull(), F.coalesce(ok, F.lit(False))).alias("envelope_ok"),
         ],
     }
@@ -107,6 +114,7 @@ def _missing_image_reason() -> Column:
     return (
         F.when(op.isin("u", "d") & F.col("before").isNull(), F.lit("no_before"))
         .when(op.isin("r", "c", "u") & F.col("after").isNull(), F.lit("no_after"))
+        .when(F.col("image_misfit"), F.lit("bad_image"))
     )
 
 
@@ -115,17 +123,21 @@ def _of_table(database: str, table: str) -> Column:
     return (F.col("db") == F.lit(database)) & (F.col("table") == F.lit(table))
 
 
+def reject_reason(database: str, table: str) -> Column:
+    """Why an envelope cannot become change rows; null for tombstones and other tables' changes."""
+    return F.when(~F.col("envelope_ok"), F.lit("malformed")).when(_of_table(database, table), _missing_image_reason())
+
+
 def change_rejects(envelopes: DataFrame, database: str, table: str, id_col: str = "msg_id") -> DataFrame:
     """Messages that cannot become change rows: ``(msg_id, reason, payload)``.
 
     ``malformed`` for any non-null payload that is not a readable envelope;
     for changes of the given table, ``no_before`` / ``no_after`` when the
-    image its operation needs is missing.  Tombstones and other tables'
+    image its operation needs is missing, and ``bad_image`` when a value of an
+    image does not fit its declared type.  Tombstones and other tables'
     changes are not rejects.  Copies of a message count once.
     """
-    reason = F.when(~F.col("envelope_ok"), F.lit("malformed")).when(
-        _of_table(database, table), _missing_image_reason()
-    )
+    reason = reject_reason(database, table)
     return (
         envelopes.where(F.col("payload").isNotNull())
         .select(F.col(id_col), reason.alias("reason"), F.col("payload"))
@@ -234,6 +246,13 @@ def last_change_per_key(rows: DataFrame, key: str = "id", columns: tuple[str, ..
     )
 
 
+def newest_per_key(last: DataFrame, key: str = "id") -> DataFrame:
+    """Of several ``last_change_per_key`` rows of a key, the one with the greatest ``(_seq, _step)``."""
+    others = [c for c in last.columns if c != key]
+    newest = F.max_by(F.struct(*others), F.struct("_seq", "_step")).alias("_newest")
+    return last.groupBy(key).agg(newest).select(key, "_newest.*")
+
+
 def current_state(rows: DataFrame, key: str = "id", columns: tuple[str, ...] = ("name", "age")) -> DataFrame:
     """The keyed table a change log describes: keys whose last change is an addition."""
     return last_change_per_key(rows, key, columns).where(F.col("is_add")).select(key, *columns)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 
 class SchemaMismatch(ValueError):
@@ -21,8 +21,8 @@ def conform(df: DataFrame, schema: StructType | str) -> DataFrame:
     """Columns of ``schema`` taken from ``df`` by name (case-insensitive), cast to their types.
 
     A declared column missing from the input fails at once; a value that
-    cannot be represented in its declared type (an id beyond INT, text that
-    is not a number) fails when the rows are computed.
+    cannot be represented in its declared type (an id beyond INT, a fraction
+    in an INT column, text that is not a number) fails when the rows are computed.
     """
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
@@ -37,6 +37,10 @@ def conform(df: DataFrame, schema: StructType | str) -> DataFrame:
             cols.append(src.alias(f.name))
             continue
         cast = src.try_cast(f.dataType)
+        given = df.schema[by_lower[f.name.lower()]].dataType
+        if isinstance(given, NumericType) and isinstance(f.dataType, NumericType):
+            # A number that was rounded, cut or moved to its nearest neighbour does not come back the same.
+            cast = F.when(cast.try_cast(given) == src, cast)
         message = F.concat(
             F.lit(f"value of column {f.name} does not fit {f.dataType.simpleString()}: "), src.cast("string")
         )

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.functions.csv import csv_field, csv_tokens
-from sluice.functions.json import single_json_object
+from sluice.functions.json import parse_object, single_json_object
 from sluice.functions.numbers import parse_double, parse_int, trim_pad
 from sluice.functions.text import is_blank_payload, is_valid_text, strip_bom, strip_line_end
 from sluice.functions.times import parse_local_time
@@ -184,9 +184,9 @@ def _json_columns(fields: tuple[Field, ...]) -> dict:
     """The JSON decode's column expressions, built once per field layout and application."""
     value = F.col(PAYLOAD)
     text = _json_object_text(value)
-    schema = ", ".join(f"`{f.name}` STRING" for f in fields) + ", `_corrupt` STRING"
+    names = ", ".join(f"`{f.name}`: STRING" for f in fields)
     parsed = F.col("_json")
-    raw = [parsed[f.name] for f in fields]
+    raw = [parsed["v"][f.name] for f in fields]
     typed = [parse_field_text(trim_pad(r) if f.kind != "text" else r, f.kind) for r, f in zip(raw, fields)]
     reason = (
         F.when(is_blank_payload(value), F.lit("empty"))
@@ -198,9 +198,8 @@ def _json_columns(fields: tuple[Field, ...]) -> dict:
         if why is not None:
             reason = reason.when(F.col(f"_json_bad_{i}"), F.lit(why))
     return {
-        "parsed": F.from_json(text, schema, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
-        .alias("_json"),
-        "typed": [single_json_object(text, parsed["_corrupt"]).alias("_json_object")]
+        "parsed": parse_object(text, names).alias("_json"),
+        "typed": [single_json_object(text, parsed).alias("_json_object")]
         + [t.alias(f"_json_val_{i}") for i, t in enumerate(typed)]
         + [(r.isNotNull() & t.isNull()).alias(f"_json_bad_{i}") for i, (r, t) in enumerate(zip(raw, typed))],
         "out": [F.col(f"_json_val_{i}").alias(f.name) for i, f in enumerate(fields)] + [reason.alias(REASON)],

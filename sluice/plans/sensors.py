@@ -109,7 +109,7 @@ def stream_readings(
     """
     messages = stream_topic(spark, topic, max_files_per_trigger=max_files_per_trigger)
     writer = ingest_batch_writer(
-        decoder, readings_of, target, stream, quarantine=quarantine, bind_by="position", fail_fast=fail_fast
+        decoder, readings_of, target, stream, checkpoint, quarantine=quarantine, bind_by="position", fail_fast=fail_fast
     )
     run_available(messages.writeStream.foreachBatch(writer), checkpoint)
 
@@ -135,6 +135,7 @@ def stream_readings_once(
         keyed_readings_of,
         target,
         stream,
+        checkpoint,
         quarantine=quarantine,
         bind_by="name",
         unique_key="msg_id",
@@ -269,7 +270,7 @@ def sensor_topics_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
         ("sensor_json_topic", decode_sensor_json_readings, "json"),
     ):
         writer = ingest_batch_writer(
-            decoder, readings_of, paths["readings"], stream, quarantine=paths[f"{stream}_quarantine"],
+            decoder, readings_of, paths["readings"], stream, f"{root}/checkpoint-{stream}", quarantine=paths[f"{stream}_quarantine"],
             bind_by="position",
         )
         messages = stream_topic(spark, table_path(folder, topic))

@@ -34,6 +34,7 @@ def stream_students(spark: SparkSession, topic: str, target: str, quarantine: st
         lambda rows: rows.select(*STUDENT_COLUMNS),
         target,
         "students",
+        checkpoint,
         quarantine=quarantine,
         bind_by="position",
     )

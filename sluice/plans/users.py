@@ -8,6 +8,8 @@ batch or as streams.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +17,12 @@ from sluice.functions.render import print_line, retract_line
 from sluice.functions.times import format_local_time
 from sluice.operators import changelog as cl
 from sluice.operators.decode import REASON
-from sluice.plans.common import REJECTS_SCHEMA, USER_SCHEMA, new_tables, table_path
+from sluice.plans.common import REJECTS_SCHEMA, new_tables, table_path
+from sluice.plans.printing import export_text
 from sluice.sinks import tables
 from sluice.sources.topics import read_topic, stream_topic
 from sluice.streaming.ingest import ingest_batch_writer
-from sluice.streaming.runner import run_available
+from sluice.streaming.runner import run_available, shared_dir
 
 # Source of the user table's changes: database and table, matched exactly.
 DATABASE = "crm"
@@ -27,6 +30,8 @@ TABLE = "user"
 
 CHANGE_COLUMNS = ["id", "name", "age", "_kind", "_seq", "_step"]
 SIGNED_SCHEMA = "id INT, name STRING, age INT, _seq BIGINT, _step INT, sign INT"
+# The last change row of every user, deleted ones included.
+STATE_SCHEMA = "id INT, is_add BOOLEAN, name STRING, age INT, _seq BIGINT, _step INT"
 RETRACT_LINES_SCHEMA = "_seq BIGINT, _step INT, line STRING"
 
 
@@ -36,14 +41,7 @@ def decode_changes(messages: DataFrame, database: str = DATABASE, table: str = T
     Tombstones and changes of other tables are neither accepted rows of the
     table nor rejects; ``table_rows`` drops them.
     """
-    env = cl.parse_envelopes(messages)
-    reason = F.when(F.col("payload").isNotNull() & ~F.col("envelope_ok"), F.lit("malformed")).when(
-        F.col("envelope_ok") & (F.col("db") == database) & (F.col("table") == table),
-        F.when(F.col("op").isin("u", "d") & F.col("before").isNull(), F.lit("no_before")).when(
-            F.col("op").isin("r", "c", "u") & F.col("after").isNull(), F.lit("no_after")
-        ),
-    )
-    return env.withColumn(REASON, reason)
+    return cl.parse_envelopes(messages).withColumn(REASON, cl.reject_reason(database, table))
 
 
 def table_rows(envelopes: DataFrame, database: str = DATABASE, table: str = TABLE, start_seq: int | None = None,
@@ -98,6 +96,13 @@ def fixed_start(spark: SparkSession, state_dir: str, proposed: int) -> int:
     return int(proposed)
 
 
+def kept_start(spark: SparkSession, topic: str) -> int:
+    """The start position of batch reads of a topic: found on the first read, then kept in the shared folder."""
+    state = f"{shared_dir(spark)}/sluice/start-{hashlib.sha256(topic.encode()).hexdigest()[:24]}"
+    stored = tables.read_marker(spark, state, "start_seq")
+    return int(stored) if stored is not None else fixed_start(spark, state, midlog_position(spark, topic))
+
+
 # ---------------------------------------------------------------- streaming jobs
 
 
@@ -122,7 +127,7 @@ def stream_retractions(
         return render_retraction(table_rows(envelopes, start_seq=start_seq, dedup=False))
 
     writer = ingest_batch_writer(
-        decode_changes, shape, target, "changes", quarantine=quarantine, bind_by="name",
+        decode_changes, shape, target, "changes", checkpoint, quarantine=quarantine, bind_by="name",
         unique_key=["_seq", "_step"],
     )
     run_available(stream_topic(spark, topic).writeStream.foreachBatch(writer), checkpoint)
@@ -133,37 +138,34 @@ def stream_current_state(
 ) -> None:
     """Maintain the current user table from the change stream.
 
-    A streaming aggregate keeps, per id, the change row with the greatest
-    ``(_seq, _step)``, deleted ids included, so a late older change can neither
-    overwrite nor revive an id.  In update mode each batch emits the ids whose
-    last change moved; additions are upserted into the target and deletions
-    are passed on and remove the id.  Batch ``n`` commits version ``n + 1`` of
-    the target from the newest version below it, so a replayed batch rebuilds
-    the same version.  The target is bucketed by a hash of the id and a batch
-    rewrites only the buckets its ids fall in.  The bucket count is fixed by
-    the first version: ``buckets`` if given, else sized from the topic's
-    bytes.  The target starts empty or fed only by this stream.
+    ``target`` (``STATE_SCHEMA``) keeps the last change row of every id with its log position, those of
+    deleted ids included, so a late older change can neither overwrite nor revive an id.  Each batch is
+    reduced to one change per id and merged by position into the buckets its ids fall in.  Merging is
+    idempotent: a batch that runs again, or a whole topic read again from a new checkpoint, changes
+    nothing.  ``live_users`` reads the users that are left.  The bucket count is fixed by the first
+    version: ``buckets`` if given, else sized from the topic's bytes.
     """
-    envelopes = cl.parse_envelopes(stream_topic(spark, topic))
-    rows = table_rows(envelopes, dedup=False)
-    latest = cl.last_change_per_key(rows)
-
     initial_buckets = buckets or tables.suggest_buckets(spark, topic)
 
-    def merge(updates: DataFrame, batch_id: int) -> None:
-        n = tables.bucket_count(spark, target, before_version=batch_id + 1) or initial_buckets
-        updates = updates.persist()
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        n = tables.bucket_count(spark, target) or initial_buckets
+        changes = cl.last_change_per_key(table_rows(cl.parse_envelopes(batch), dedup=False)).persist()
         try:
             # At most n values come back to the driver.
-            touched = [r[0] for r in updates.select(tables.bucket_of(F.col("id"), n)).distinct().collect()]
-            # The version below this batch's own, so a replayed batch rebuilds the same version.
-            current = tables.read_table(spark, target, before_version=batch_id + 1, buckets=touched)
-            merged = cl.apply_last_changes(current, updates)
-            tables.write_version(merged, target, batch_id + 1, bucket_key="id", buckets=n, touched=touched)
+            touched = [r[0] for r in changes.select(tables.bucket_of(F.col("id"), n)).distinct().collect()]
+            if touched:
+                merged = cl.newest_per_key(tables.read_table(spark, target, buckets=touched).unionByName(changes))
+                version = (tables.latest_version(spark, target) or 0) + 1
+                tables.write_version(merged, target, version, bucket_key="id", buckets=n, touched=touched)
         finally:
-            updates.unpersist()
+            changes.unpersist()
 
-    run_available(latest.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
+    run_available(stream_topic(spark, topic).writeStream.foreachBatch(merge), checkpoint)
+
+
+def live_users(spark: SparkSession, target: str) -> DataFrame:
+    """The users of a table kept by ``stream_current_state`` whose last change is an addition."""
+    return tables.read_table(spark, target).where("is_add").select("id", "name", "age")
 
 
 # ---------------------------------------------------------------- queries over a folder of tables
@@ -199,13 +201,13 @@ def current_state(spark: SparkSession, folder: str) -> DataFrame:
 
 def cdc_from_offset(spark: SparkSession, folder: str) -> DataFrame:
     """Change rows after a start position inside the log (see ``midlog_position``)."""
-    start = midlog_position(spark, _topic(folder))
+    start = kept_start(spark, _topic(folder))
     return change_rows_of(spark, _topic(folder), start_seq=start, ordered=True).select(*CHANGE_COLUMNS)
 
 
 def current_state_from_offset(spark: SparkSession, folder: str) -> DataFrame:
     """Current user table from the changes after the start position only."""
-    start = midlog_position(spark, _topic(folder))
+    start = kept_start(spark, _topic(folder))
     return cl.current_state(change_rows_of(spark, _topic(folder), start_seq=start, dedup=False))
 
 
@@ -217,7 +219,7 @@ def changelog_append(spark: SparkSession, folder: str) -> DataFrame:
         return cl.with_sign(table_rows(envelopes, dedup=False)).drop("_kind")
 
     writer = ingest_batch_writer(
-        decode_changes, shape, paths["changes"], "changes", quarantine=paths["quarantine"], bind_by="name",
+        decode_changes, shape, paths["changes"], "changes", f"{root}/checkpoint", quarantine=paths["quarantine"], bind_by="name",
         unique_key=["_seq", "_step"],
     )
     run_available(stream_topic(spark, _topic(folder)).writeStream.foreachBatch(writer), f"{root}/checkpoint")
@@ -257,6 +259,7 @@ def cdc_full_retract_print(spark: SparkSession, folder: str) -> DataFrame:
     """Every user change from the start of the log printed as additions and retractions."""
     root, paths = new_tables(spark, "cdc-full-retract-print", lines=RETRACT_LINES_SCHEMA, quarantine=REJECTS_SCHEMA)
     stream_retractions(spark, _topic(folder), paths["lines"], paths["quarantine"], f"{root}/checkpoint")
+    export_text(spark, paths["lines"], f"{root}/text")
     return tables.read_table(spark, paths["lines"]).orderBy("_seq", "_step")
 
 
@@ -267,14 +270,15 @@ def cdc_to_retract_print(spark: SparkSession, folder: str) -> DataFrame:
     stream_retractions(
         spark, _topic(folder), paths["lines"], paths["quarantine"], f"{root}/checkpoint", start_seq=start
     )
+    export_text(spark, paths["lines"], f"{root}/text")
     return tables.read_table(spark, paths["lines"]).orderBy("_seq", "_step")
 
 
 def current_state_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The current user table maintained by a stream of the change log."""
-    root, paths = new_tables(spark, "current-state-stream", users=USER_SCHEMA)
+    root, paths = new_tables(spark, "current-state-stream", users=STATE_SCHEMA)
     stream_current_state(spark, _topic(folder), paths["users"], f"{root}/checkpoint")
-    return tables.read_table(spark, paths["users"])
+    return live_users(spark, paths["users"])
 
 
 __all__ = [

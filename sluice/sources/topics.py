@@ -71,17 +71,17 @@ def stream_topic(
     path: str,
     max_files_per_trigger: int | None = 1000,
     max_bytes_per_trigger: str | None = None,
-    max_file_age: str = "365d",
+    max_file_age: str = "100000d",
 ) -> DataFrame:
     """Unbounded read of a topic from its earliest message.
 
     ``max_files_per_trigger`` / ``max_bytes_per_trigger`` bound the size of a
     micro-batch, so a job started on a large backlog works through it in
     batches of bounded size instead of one batch holding everything.
-    ``max_file_age`` must exceed the spread of file times in the backlog:
-    Spark's file source skips files older than that relative to the newest
-    one once the first batch has run (its default is 7 days).  The driver
-    remembers every file within that age.
+    Spark's file source skips files that are older than ``max_file_age``
+    relative to the newest one once the first batch has run.  File times say
+    little about when a message arrived, so the default is an age that no file
+    has; the driver then remembers every file of the topic.
     """
     reader = spark.readStream.schema(TOPIC_SCHEMA).option("maxFileAge", max_file_age)
     if max_files_per_trigger:

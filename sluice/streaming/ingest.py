@@ -2,9 +2,11 @@
 
 A stream of messages is decoded batch by batch inside ``foreachBatch``.
 Accepted rows go to the target table and rejected messages to a quarantine
-table, both as the load ``<stream>-<batch id>``: a batch that Spark runs again
-after a failure replaces its own earlier output, so a restart neither loses
-nor repeats rows.
+table, both as the load ``<stream>-<job id>-<batch id>``: a batch that Spark
+runs again after a failure replaces its own earlier output, so a restart neither
+loses nor repeats rows.  The job id is stored beside the checkpoint.  A stream
+with a new checkpoint counts its batches from 0 again, but under an id of its own,
+so it adds to the loads of other streams and never replaces them.
 
 For keyed targets (exactly-once ingestion) rows whose key is already in the
 target are skipped.  The lookup reads only the key column, limited to the
@@ -14,9 +16,10 @@ groups when keys rise with publish order (as message ids do).
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators.decode import accepted, fail_fast as stop_on_reject, rejects
@@ -24,8 +27,24 @@ from sluice.sinks import tables
 from sluice.sources.topics import spread
 
 
-def load_label(stream: str, batch_id: int) -> str:
-    return f"{stream}-{batch_id:012d}"
+def job_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id of the streaming job with this checkpoint, made up on its first run."""
+    state = checkpoint.rstrip("/") + "-state"
+    stored = tables.read_marker(spark, state, "job_id")
+    if stored is None:
+        stored = uuid.uuid4().hex
+        tables.write_marker(spark, state, "job_id", stored)
+    return stored
+
+
+def load_label(spark: SparkSession, stream: str, checkpoint: str, batch_id: int) -> str:
+    return f"{stream}-{job_id(spark, checkpoint)}-{batch_id:012d}"
+
+
+def new_rejects(rejected: DataFrame, quarantine: str, label: str) -> DataFrame:
+    """One row for each rejected message that no other load of the quarantine holds."""
+    rejected = rejected.dropDuplicates(["msg_id"])
+    return rejected.join(existing_keys(quarantine, ["msg_id"], rejected, label), "msg_id", "left_anti")
 
 
 def existing_keys(target: str, keys: list[str], batch_rows: DataFrame, exclude_load: str) -> DataFrame:
@@ -55,6 +74,7 @@ def ingest_batch_writer(
     shape: Callable[[DataFrame], DataFrame],
     target: str,
     stream: str,
+    checkpoint: str,
     quarantine: str | None = None,
     bind_by: str = "position",
     unique_key: str | list[str] | None = None,
@@ -62,6 +82,7 @@ def ingest_batch_writer(
 ) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function that decodes a batch and writes its loads.
 
+    ``checkpoint`` is the stream's own; it names the job's loads.
     ``decode`` adds typed fields and ``reject_reason`` to the raw messages;
     ``shape`` turns accepted rows into the target's columns.  With
     ``unique_key`` the target keeps one row per key: copies inside the batch
@@ -73,7 +94,7 @@ def ingest_batch_writer(
     keys = [unique_key] if isinstance(unique_key, str) else list(unique_key or [])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        label = load_label(stream, batch_id)
+        label = load_label(batch.sparkSession, stream, checkpoint, batch_id)
         decoded = decode(spread(batch))
         if fail_fast:
             rows = shape(stop_on_reject(decoded))
@@ -87,8 +108,7 @@ def ingest_batch_writer(
                 rows = rows.join(existing_keys(target, keys, rows, label), keys, "left_anti")
             tables.write_load(rows, target, label, by=bind_by, sort_by=keys or None)
             if quarantine is not None:
-                bad = rejects(decoded).dropDuplicates(["msg_id"])
-                tables.write_load(bad, quarantine, label)
+                tables.write_load(new_rejects(rejects(decoded), quarantine, label), quarantine, label)
         finally:
             decoded.unpersist()
 

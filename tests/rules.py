@@ -242,6 +242,12 @@ def _image(img):
     return as_int(img.get("id")), json_text(img.get("name")), as_int(img.get("age"))
 
 
+def image_misfits(env):
+    """Whether an image of the envelope holds an id or age that does not fit INT."""
+    images = [img for img in (env["before"], env["after"]) if img is not None]
+    return any(img.get(k) is not None and _image(img)[i] is None for img in images for k, i in (("id", 0), ("age", 2)))
+
+
 def change_rows(messages, db="crm", table="user"):
     """Change rows (id, name, age, kind, seq, step) of whole-table messages (payload list)."""
     seen, rows = set(), []
@@ -255,6 +261,8 @@ def change_rows(messages, db="crm", table="user"):
         op, before, after = env["op"], env["before"], env["after"]
         if (op in ("u", "d") and before is None) or (op in ("r", "c", "u") and after is None):
             continue
+        if image_misfits(env):
+            continue
         if env["seq"] in seen:
             continue
         seen.add(env["seq"])

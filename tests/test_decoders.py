@@ -164,3 +164,26 @@ def test_event_times_match_rules(spark, request, which):
         want[m.msg_id] = (text, ts, text is None or ts is not None)
     got = {r.msg_id: (r.time_text, r.time_stamp, r.ok) for r in sensors.parse_event_time(spark, folder).collect()}
     assert got == want
+
+
+def test_only_one_strict_json_object_is_accepted(spark):
+    from sluice.operators.decode import SENSOR_JSON_FIELDS, decode_json
+
+    # Nearly valid and valid texts, made up for the test.
+    bad = ['{"TagId":1}}', '{"TagId":1}]}', '{"TagId":1} x }', "{'TagId':1}", '{"TagId":1,"x":NaN}', '{"TagId":1}{"TagId":2}']
+    good = ['{"TagId":1,"x":"}{"}', '{"TagId":1,"x":{"y":[{}, {}]}}']
+    rows = spark.createDataFrame([(i, bytearray(t.encode())) for i, t in enumerate(bad + good)], "msg_id long, value binary")
+    got = {r.msg_id: r.reject_reason for r in decode_json(rows, SENSOR_JSON_FIELDS).collect()}
+    assert [got[i] for i in range(len(got))] == ["malformed"] * len(bad) + [None] * len(good)
+
+
+def test_conform_never_changes_a_number(spark):
+    import pytest
+
+    from sluice.operators.conform import conform
+
+    for value, given, declared in (("1.7D", "double", "INT"), ("1.239D", "double", "DECIMAL(10,2)"), ("9007199254740993L", "bigint", "DOUBLE")):
+        with pytest.raises(Exception, match="does not fit"):
+            conform(spark.sql(f"SELECT {value} AS v"), f"v {declared}").collect()
+    fine = conform(spark.sql("SELECT double('NaN') AS a, 2.0D AS b, 1.23D AS c"), "a FLOAT, b INT, c DECIMAL(10,2)").first()
+    assert fine.a != fine.a and fine.b == 2 and float(fine.c) == 1.23

@@ -162,6 +162,8 @@ def test_random_envelopes(spark):
                 want_rejects[i] = "no_before"
             elif e["op"] in ("r", "c", "u") and e["after"] is None:
                 want_rejects[i] = "no_after"
+            elif rules.image_misfits(e):
+                want_rejects[i] = "bad_image"
     assert got_rejects == want_rejects
     got_rows = [tuple(r) for r in cl.change_rows(env, "crm", "user", ordered=True)
                 .select("id", "name", "age", "_kind", "_seq", "_step").collect()]

@@ -1,4 +1,7 @@
+import os
+import time
 from collections import Counter
+from pathlib import Path
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -57,7 +60,8 @@ def test_replayed_batch_writes_once(spark, sf, scratch):
     target, quarantine = f"{scratch}/readings", f"{scratch}/quarantine"
     tables.create_table(spark, target, READINGS_SCHEMA)
     tables.create_table(spark, quarantine, REJECTS_SCHEMA)
-    write = ingest_batch_writer(sensors.decode_sensor_csv, sensors.readings_of, target, "csv", quarantine=quarantine)
+    write = ingest_batch_writer(sensors.decode_sensor_csv, sensors.readings_of, target, "csv", f"{scratch}/ck",
+                                quarantine=quarantine)
     batch = spark.read.parquet(table_path(sf, "sensor_csv_topic"))
     write(batch, 0)
     write(batch, 0)
@@ -87,13 +91,15 @@ def test_current_state_stream_with_changes_in_reverse_order(spark, sf, scratch):
     parts = _split_topic(spark, sf, "user_change_topic", f"{scratch}/parts", 4, order_by="msg_id", descending=True)
     topic = f"{scratch}/topic"
     target = f"{scratch}/users"
-    tables.create_table(spark, target, "id INT, name STRING, age INT")
+    tables.create_table(spark, target, users.STATE_SCHEMA)
     for p in parts:
         _link(spark, [p], topic)
         users.stream_current_state(spark, topic, target, f"{scratch}/ck")
-    got = sorted(tuple(r) for r in tables.read_table(spark, target).collect())
     want = sorted(tuple(r) for r in users.current_state(spark, sf).collect())
-    assert got == want
+    assert sorted(tuple(r) for r in users.live_users(spark, target).collect()) == want
+    # Reading everything again from a new checkpoint changes nothing.
+    users.stream_current_state(spark, topic, target, f"{scratch}/ck-new")
+    assert sorted(tuple(r) for r in users.live_users(spark, target).collect()) == want
 
 
 def test_retract_print_keeps_its_start_across_restarts(spark, sf, scratch):
@@ -144,3 +150,61 @@ def test_replayed_state_batch_rebuilds_the_same_version(spark, scratch):
         current = tables.read_table(spark, target, before_version=batch_id + 1)
         tables.write_version(cl.apply_last_changes(current, updates), target, batch_id + 1)
     assert sorted(tuple(r) for r in tables.read_table(spark, target).collect()) == [(2, "b", 2), (3, "c", 3)]
+
+
+def _messages(spark, path, *messages):
+    """Add a message file; the sensor records are made up for the test."""
+    rows = [(i, "t", None, None, bytearray(value.encode())) for i, value in messages]
+    spark.createDataFrame(rows, TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(path)
+
+
+def _record(tag):
+    return f"t,2026-03-02 00:00:00.000000,1.5,192,{tag}"
+
+
+def test_two_jobs_add_to_one_table(spark, scratch):
+    target, quarantine = f"{scratch}/readings", f"{scratch}/quarantine"
+    tables.create_table(spark, target, READINGS_SCHEMA)
+    tables.create_table(spark, quarantine, REJECTS_SCHEMA)
+    _messages(spark, f"{scratch}/a", (1, _record(1)), (2, _record(2)), (3, "bad"))
+    _messages(spark, f"{scratch}/b", (7, _record(7)), (8, "worse"))
+    for name in ("a", "b"):
+        sensors.stream_readings(spark, f"{scratch}/{name}", target, quarantine, f"{scratch}/ck-{name}")
+    assert sorted(r.tag_id for r in tables.read_table(spark, target).collect()) == [1, 2, 7]
+    assert sorted(r.msg_id for r in tables.read_table(spark, quarantine).collect()) == [3, 8]
+
+
+def test_partial_replay_leaves_keyed_table_unchanged(spark, scratch):
+    target, quarantine = f"{scratch}/readings", f"{scratch}/quarantine"
+    tables.create_table(spark, target, KEYED_READINGS_SCHEMA)
+    tables.create_table(spark, quarantine, REJECTS_SCHEMA)
+    _messages(spark, f"{scratch}/all", *((i, _record(i)) for i in range(1, 7)))
+    _messages(spark, f"{scratch}/late", *((i, _record(i)) for i in range(4, 7)))
+    for name in ("all", "late"):
+        sensors.stream_readings_once(spark, f"{scratch}/{name}", target, quarantine, f"{scratch}/ck-{name}")
+    assert sorted(r.msg_id for r in tables.read_table(spark, target).collect()) == [1, 2, 3, 4, 5, 6]
+
+
+def test_rejected_message_is_kept_once_across_batches(spark, scratch):
+    target, quarantine = f"{scratch}/readings", f"{scratch}/quarantine"
+    tables.create_table(spark, target, READINGS_SCHEMA)
+    tables.create_table(spark, quarantine, REJECTS_SCHEMA)
+    for _ in range(2):
+        _messages(spark, f"{scratch}/topic", (1, "bad"))
+    sensors.stream_readings(spark, f"{scratch}/topic", target, quarantine, f"{scratch}/ck", max_files_per_trigger=1)
+    assert [r.msg_id for r in tables.read_table(spark, quarantine).collect()] == [1]
+
+
+def test_old_file_that_arrives_late_is_read(spark, scratch):
+    target, quarantine = f"{scratch}/readings", f"{scratch}/quarantine"
+    tables.create_table(spark, target, READINGS_SCHEMA)
+    tables.create_table(spark, quarantine, REJECTS_SCHEMA)
+    for tag, age in ((1, 0), (2, 20_000)):
+        _messages(spark, f"{scratch}/new{tag}", (tag, _record(tag)))
+        Path(f"{scratch}/topic").mkdir(exist_ok=True)
+        for file in Path(f"{scratch}/new{tag}").glob("*.parquet"):
+            data = Path(f"{scratch}/topic/{tag}.parquet")
+            data.write_bytes(file.read_bytes())
+            os.utime(data, (time.time() - age * 86400,) * 2)
+        sensors.stream_readings(spark, f"{scratch}/topic", target, quarantine, f"{scratch}/ck")
+    assert sorted(r.tag_id for r in tables.read_table(spark, target).collect()) == [1, 2]

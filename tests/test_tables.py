@@ -42,7 +42,7 @@ def test_bucketed_versions_rewrite_only_touched_buckets(spark, scratch):
 
 
 def test_print_table_exports_as_text(spark, sf, scratch):
-    from sluice.plans.printing import export_text, write_lines
+    from sluice.plans.printing import export_text, read_text, write_lines
     from sluice.plans.warehouse import reading_lines, readings
 
     lines = write_lines(reading_lines(readings(spark, sf)), spark, "print-test", "line STRING")
@@ -50,7 +50,12 @@ def test_print_table_exports_as_text(spark, sf, scratch):
     tables.create_table(spark, path, "line STRING")
     tables.append(lines, path)
     export_text(spark, path, f"{scratch}/text")
-    assert spark.read.text(f"{scratch}/text").count() == lines.count()
+    assert read_text(spark, f"{scratch}/text").count() == lines.count()
+    broken = spark.createDataFrame([("+I[a\nb]",), ("+I[c]",)], "line string")
+    tables.create_table(spark, f"{scratch}/broken", "line STRING")
+    tables.append(broken, f"{scratch}/broken")
+    export_text(spark, f"{scratch}/broken", f"{scratch}/broken-text")
+    assert sorted(r.line for r in read_text(spark, f"{scratch}/broken-text").collect()) == ["+I[a\nb]", "+I[c]"]
 
 
 def test_broker_columns_map_to_the_topic_schema(spark):
