@@ -1,32 +0,0 @@
-"""Column expressions shared by the decoders, encoders and print sinks.
-
-Everything here returns a :class:`pyspark.sql.Column` built from Spark's
-built-in functions, so it runs inside whole-stage code generation on the
-executors and never calls back into Python.
-"""
-
-from sluice.functions.text import payload_text, is_blank_payload, strip_bom, strip_line_end
-from sluice.functions.json import single_json_object
-from sluice.functions.numbers import parse_int, parse_double, DECIMAL_PATTERN
-from sluice.functions.times import parse_local_time, format_local_time
-from sluice.functions.csv import csv_tokens, csv_field, encode_csv_text
-from sluice.functions.render import render_value, render_double, print_line
-
-__all__ = [
-    "payload_text",
-    "is_blank_payload",
-    "strip_bom",
-    "strip_line_end",
-    "single_json_object",
-    "parse_int",
-    "parse_double",
-    "DECIMAL_PATTERN",
-    "parse_local_time",
-    "format_local_time",
-    "csv_tokens",
-    "csv_field",
-    "encode_csv_text",
-    "render_value",
-    "render_double",
-    "print_line",
-]

@@ -11,15 +11,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def payload_text(value: Column) -> Column:
-    """The payload as text, or null when it is null, empty or not valid UTF-8."""
-    text = value.cast("string")
-    return F.when(
-        value.isNotNull() & (F.length(value) > 0) & F.call_function("is_valid_utf8", text),
-        text,
-    )
-
-
 def is_blank_payload(value: Column) -> Column:
     """True for a null or zero-length payload."""
     return value.isNull() | (F.length(value) == 0)
