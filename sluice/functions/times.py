@@ -30,6 +30,26 @@ def parse_local_time(text: Column) -> Column:
     return F.when(shape.isin(*_SHAPES), F.translate(text, "T", " ").try_cast("timestamp_ntz"))
 
 
+def parse_time_as(text: Column, pattern: str) -> Column:
+    """TIMESTAMP_NTZ from text of one further form, else null.
+
+    ``pattern`` holds each of yyyy, MM, dd, HH, mm and ss once, with any other
+    characters between them, for example ``MM/dd/yyyy HH:mm:ss``.
+    """
+    def part(letters: str) -> Column:
+        return F.substring(text, pattern.index(letters) + 1, len(letters))
+
+    shape = pattern
+    for letters in ("yyyy", "MM", "dd", "HH", "mm", "ss"):
+        if pattern.count(letters) != 1:
+            raise ValueError(f"time pattern {pattern!r} must hold {letters} once")
+        shape = shape.replace(letters, "0" * len(letters))
+    date = F.concat_ws("-", part("yyyy"), part("MM"), part("dd"))
+    time = F.concat_ws(":", part("HH"), part("mm"), part("ss"))
+    same = F.translate(text, "123456789", "000000000") == F.lit(shape)
+    return F.when(same, F.concat_ws(" ", date, time).try_cast("timestamp_ntz"))
+
+
 def format_local_time(ts: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss.SSSSSS`` text of a TIMESTAMP_NTZ (null stays null).
 

@@ -52,7 +52,7 @@ def parse_envelopes(
 
     Output columns: the message columns (``value`` renamed ``payload``), ``op``,
     ``seq`` (BIGINT), ``db``, ``table``, ``before`` and ``after`` (structs of
-    the typed image columns, null when absent), ``image_misfit`` (a value of an
+    the typed image columns, null when absent), ``ts_ms`` (BIGINT, time of the change), ``image_misfit`` (a value of an
     image does not fit its type) and ``envelope_ok``: the
     payload is valid UTF-8 holding one JSON object with a known ``op`` and an
     integer ``seq``.  A tombstone (null payload) has ``envelope_ok`` null.
@@ -69,7 +69,7 @@ def _envelope_columns(image: tuple[tuple[str, str], ...]) -> dict:
     text = F.trim(F.col("payload").cast("string"), F.lit(" \t\r\n"))
     img = _image_schema(image)
     parsed = parse_object(
-        text, f"op: STRING, before: {img}, after: {img}, source: STRUCT<db: STRING, `table`: STRING>, seq: BIGINT"
+        text, f"op: STRING, before: {img}, after: {img}, source: STRUCT<db: STRING, `table`: STRING>, seq: BIGINT, ts_ms: STRING"
     )
     env = F.col("_env")["v"]
     # seq is read as BIGINT: a quoted, fractional or out-of-range value marks the record corrupt.
@@ -103,6 +103,7 @@ def _envelope_columns(image: tuple[tuple[str, str], ...]) -> dict:
             env["source"]["table"].alias("table"),
             typed_image("before").alias("before"),
             typed_image("after").alias("after"),
+            parse_int(env["ts_ms"], "bigint").alias("ts_ms"),
             (misfit("before") | misfit("after")).alias("image_misfit"),
             F.when(F.col("payload").isNotNull(), F.coalesce(ok, F.lit(False))).alias("envelope_ok"),
         ],
@@ -150,11 +151,13 @@ def table_changes(envelopes: DataFrame, database: str, table: str) -> DataFrame:
     """Readable envelopes of one table that carry the images their operation needs."""
     return envelopes.where(
         F.col("envelope_ok") & _of_table(database, table) & _missing_image_reason().isNull()
-    ).select("seq", "op", "before", "after")
+    ).select("seq", "op", "before", "after", "ts_ms")
 
 
-def expand_changes(changes: DataFrame, image: tuple[tuple[str, str], ...] = USER_IMAGE) -> DataFrame:
-    """Change rows ``(image columns..., _kind, _seq, _step)`` from table changes."""
+def expand_changes(
+    changes: DataFrame, image: tuple[tuple[str, str], ...] = USER_IMAGE, with_time: bool = False
+) -> DataFrame:
+    """Change rows ``(image columns..., _kind, _seq, _step)`` from table changes, and ``_ms`` ``with_time``."""
     names = [n for n, _ in image]
 
     def row(side: str, kind: str, step: int) -> Column:
@@ -163,6 +166,7 @@ def expand_changes(changes: DataFrame, image: tuple[tuple[str, str], ...] = USER
             F.lit(kind).alias("_kind"),
             F.col("seq").alias("_seq"),
             F.lit(step).cast("int").alias("_step"),
+            *([F.col("ts_ms").alias("_ms")] if with_time else []),
         )
 
     op = F.col("op")
@@ -187,6 +191,7 @@ def change_rows(
     image: tuple[tuple[str, str], ...] = USER_IMAGE,
     dedup: bool = True,
     ordered: bool = False,
+    with_time: bool = False,
 ) -> DataFrame:
     """Change rows of one table, optionally only those after ``start_seq``.
 
@@ -203,7 +208,7 @@ def change_rows(
         changes = changes.repartitionByRange("seq")
     if dedup:
         changes = dedup_changes(changes)
-    rows = expand_changes(changes, image)
+    rows = expand_changes(changes, image, with_time)
     if ordered:
         rows = rows.sortWithinPartitions("_seq", "_step")
     return rows

@@ -26,7 +26,7 @@ from sluice.functions.csv import csv_field, csv_tokens
 from sluice.functions.json import parse_object, single_json_object
 from sluice.functions.numbers import parse_double, parse_int, trim_pad
 from sluice.functions.text import is_blank_payload, is_valid_text, strip_bom, strip_line_end
-from sluice.functions.times import parse_local_time
+from sluice.functions.times import parse_local_time, parse_time_as
 
 REASON = "reject_reason"
 PAYLOAD = "payload"
@@ -57,10 +57,12 @@ class Field:
 
     kind is one of ``text``, ``int``, ``bigint``, ``double`` (a decimal number),
     ``double_nan`` (a decimal number or ``NaN``) and ``time`` (zone-less time).
+    A time may also have one of ``time_patterns`` (see ``parse_time_as``).
     """
 
     name: str
     kind: str = "text"
+    time_patterns: tuple[str, ...] = ()
 
 
 # Declared fields of the CSV sensor record, in position order.
@@ -103,6 +105,11 @@ def parse_field_text(text: Column, kind: str) -> Column:
     raise ValueError(f"unknown field kind {kind!r}")
 
 
+def _typed(text: Column, field: Field) -> Column:
+    further = [parse_time_as(text, pattern) for pattern in field.time_patterns]
+    return F.coalesce(parse_field_text(text, field.kind), *further) if further else parse_field_text(text, field.kind)
+
+
 def _field_reason(kind: str) -> str | None:
     if kind == "time":
         return "bad_time"
@@ -121,7 +128,7 @@ def _csv_columns(fields: tuple[Field, ...], drop_bom: bool, null_marker: str) ->
     record = strip_line_end(record)
     tokens = F.col("_csv_tokens")
     texts = [csv_field(F.try_element_at(tokens, F.lit(i + 1)), f.kind, null_marker) for i, f in enumerate(fields)]
-    typed = [parse_field_text(F.col(f"_csv_text_{i}"), f.kind) for i, f in enumerate(fields)]
+    typed = [_typed(F.col(f"_csv_text_{i}"), f) for i, f in enumerate(fields)]
     bad = [F.col(f"_csv_text_{i}").isNotNull() & t.isNull() for i, t in enumerate(typed)]
     reason = (
         F.when(is_blank_payload(value), F.lit("empty"))
@@ -187,7 +194,7 @@ def _json_columns(fields: tuple[Field, ...]) -> dict:
     names = ", ".join(f"`{f.name}`: STRING" for f in fields)
     parsed = F.col("_json")
     raw = [parsed["v"][f.name] for f in fields]
-    typed = [parse_field_text(trim_pad(r) if f.kind != "text" else r, f.kind) for r, f in zip(raw, fields)]
+    typed = [_typed(trim_pad(r) if f.kind != "text" else r, f) for r, f in zip(raw, fields)]
     reason = (
         F.when(is_blank_payload(value), F.lit("empty"))
         .when(~is_valid_text(value), F.lit("encoding"))

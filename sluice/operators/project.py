@@ -31,6 +31,11 @@ def select_all(df: DataFrame, table: str) -> DataFrame:
     return df.sparkSession.sql(f"SELECT * FROM {quote_identifier(table)}")
 
 
+def take_rows(df: DataFrame, n: int) -> DataFrame:
+    """Any ``n`` rows, for a small ``n``: reads only as many splits as it needs, and only these rows pass the driver."""
+    return df.sparkSession.createDataFrame(df.take(n), df.schema)
+
+
 def limit_rows(df: DataFrame, n: int, order_by: list | None = None) -> DataFrame:
     """At most ``n`` rows.  Unordered, which rows is unspecified; with ``order_by``
     the result is repeatable and planned as a per-partition top-n."""

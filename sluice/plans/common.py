@@ -11,6 +11,10 @@ from sluice.streaming.runner import job_dir
 READINGS_SCHEMA = "time_stamp TIMESTAMP_NTZ, value DOUBLE, quality_stamp INT, tag_id INT"
 # Readings keyed by the message that carried them (exactly-once targets).
 KEYED_READINGS_SCHEMA = "msg_id BIGINT, time_stamp TIMESTAMP_NTZ, value DOUBLE, quality_stamp INT, tag_id INT"
+# Readings of an hour and tag in one load, ready to be added up.
+HOUR_PARTS_SCHEMA = (
+    "tag_id INT, hour TIMESTAMP_NTZ, readings BIGINT, valid BIGINT, total DOUBLE, min_value DOUBLE, max_value DOUBLE"
+)
 # Quarantine of messages that could not be decoded.
 REJECTS_SCHEMA = "msg_id BIGINT, reason STRING, payload BINARY"
 # Student table fed from the student topic.

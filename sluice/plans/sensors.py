@@ -9,8 +9,10 @@ its position in the checkpoint; the next run continues from there.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.render import print_line
@@ -18,6 +20,7 @@ from sluice.functions.times import parse_local_time
 from sluice.operators.decode import (
     SENSOR_CSV_FIELDS,
     SENSOR_JSON_FIELDS,
+    REASON,
     accepted,
     decode_csv,
     decode_json,
@@ -27,6 +30,7 @@ from sluice.operators.dedup import dedup_messages
 from sluice.operators.project import project_columns, select_all
 from sluice.plans.printing import stream_lines
 from sluice.plans.common import (
+    HOUR_PARTS_SCHEMA,
     KEYED_READINGS_SCHEMA,
     READINGS_SCHEMA,
     REJECTS_SCHEMA,
@@ -34,8 +38,9 @@ from sluice.plans.common import (
     table_path,
 )
 from sluice.sinks import tables
+from sluice.sinks.records import check_format, encode_records, load_records
 from sluice.sources.topics import read_topic, stream_topic
-from sluice.streaming.ingest import ingest_batch_writer
+from sluice.streaming.ingest import existing_keys, ingest_batch_writer
 from sluice.streaming.runner import run_all_available, run_available
 
 READING_COLUMNS = ["time_stamp", "value", "quality_stamp", "tag_id"]
@@ -44,9 +49,15 @@ READING_COLUMNS = ["time_stamp", "value", "quality_stamp", "tag_id"]
 # ---------------------------------------------------------------- decoders
 
 
-def decode_sensor_csv(messages: DataFrame) -> DataFrame:
-    """CSV sensor records ``table_name,time_stamp,value,quality_stamp,tag_id`` by position."""
-    return decode_csv(messages, SENSOR_CSV_FIELDS)
+def decode_sensor_csv(
+    messages: DataFrame, time_patterns: tuple[str, ...] = (), value_col: str = "value"
+) -> DataFrame:
+    """CSV sensor records ``table_name,time_stamp,value,quality_stamp,tag_id`` by position.
+
+    The time may also have one of ``time_patterns``, such as ``MM/dd/yyyy HH:mm:ss``.
+    """
+    fields = [replace(f, time_patterns=time_patterns) if f.kind == "time" else f for f in SENSOR_CSV_FIELDS]
+    return decode_csv(messages, fields, value_col)
 
 
 def decode_sensor_json(messages: DataFrame) -> DataFrame:
@@ -101,15 +112,27 @@ def stream_readings(
     stream: str = "csv",
     fail_fast: bool = False,
     max_files_per_trigger: int | None = 1000,
+    record_format: str | None = None,
 ) -> None:
     """Stream a sensor topic from its earliest message into an existing readings table.
 
     Columns are bound to the target by position; rejected messages go to the
     quarantine table with their reason (or, with ``fail_fast``, stop the job).
+    With a ``record_format`` (csv or json) the target is loaded from text
+    records: rows are encoded and read back in that format.
     """
+    if record_format is not None:
+        check_format(record_format)
+
+    def shape(rows: DataFrame) -> DataFrame:
+        readings = readings_of(rows)
+        if record_format is None:
+            return readings
+        return load_records(encode_records(readings, record_format), READINGS_SCHEMA, record_format)
+
     messages = stream_topic(spark, topic, max_files_per_trigger=max_files_per_trigger)
     writer = ingest_batch_writer(
-        decoder, readings_of, target, stream, checkpoint, quarantine=quarantine, bind_by="position", fail_fast=fail_fast
+        decoder, shape, target, stream, checkpoint, quarantine=quarantine, bind_by="position", fail_fast=fail_fast
     )
     run_available(messages.writeStream.foreachBatch(writer), checkpoint)
 
@@ -123,11 +146,13 @@ def stream_readings_once(
     decoder=decode_sensor_csv,
     stream: str = "csv",
     max_files_per_trigger: int | None = 1000,
+    derive: Callable[[DataFrame, str], None] | None = None,
 ) -> None:
     """Stream a sensor topic into a readings table keyed by ``msg_id``, exactly once.
 
     A redelivered message, a replayed batch or a rerun from a new checkpoint
-    adds nothing for a message id the target already holds.
+    adds nothing for a message id the target already holds.  ``derive`` gets the
+    rows that each batch adds and the label of their load.
     """
     messages = stream_topic(spark, topic, max_files_per_trigger=max_files_per_trigger)
     writer = ingest_batch_writer(
@@ -139,6 +164,7 @@ def stream_readings_once(
         quarantine=quarantine,
         bind_by="name",
         unique_key="msg_id",
+        derive=derive,
     )
     run_available(messages.writeStream.foreachBatch(writer), checkpoint)
 
@@ -148,14 +174,78 @@ def backfill_readings(
 ) -> str:
     """Reload a whole sensor topic into the readings table in one batch run.
 
-    Same decoding and rows as the streaming job; returns the load label.
+    Same decoding and rows as the streaming job; returns the load label.  The topic is
+    decoded once for the rows and once for the rejects, which needs no room for a copy of it.
     """
-    decoded = decoder(read_topic(spark, topic)).persist()
-    try:
-        label = tables.append(readings_of(accepted(decoded)), target, by="position")
-        tables.write_load(rejects(decoded).dropDuplicates(["msg_id"]), quarantine, label)
-    finally:
-        decoded.unpersist()
+    decoded = decoder(read_topic(spark, topic))
+    label = tables.append(readings_of(accepted(decoded)), target, by="position")
+    tables.write_load(rejects(decoded).dropDuplicates(["msg_id"]), quarantine, label)
+    return label
+
+
+def hour_parts(rows: DataFrame) -> DataFrame:
+    """Readings of each tag and hour as parts (``HOUR_PARTS_SCHEMA``) that ``hourly_summary`` adds up.
+
+    Readings without a tag or time belong to no hour.  Null and NaN values count as readings only.
+    """
+    valid = F.when(~F.isnan("value"), F.col("value"))
+    return (
+        rows.where("tag_id IS NOT NULL AND time_stamp IS NOT NULL")
+        .withColumn("_valid", valid)
+        .groupBy("tag_id", _hour(F.col("time_stamp")).alias("hour"))
+        .agg(F.count(F.lit(1)).alias("readings"), F.count("_valid").alias("valid"), F.sum("_valid").alias("total"),
+             F.min("_valid").alias("min_value"), F.max("_valid").alias("max_value"))
+    )
+
+
+def _hour(time: Column) -> Column:
+    # Cut as text: date_trunc would pass through the session's time zone.
+    return F.concat(F.substring(time.cast("string"), 1, 13), F.lit(":00:00")).cast("timestamp_ntz")
+
+
+def stream_hour_parts(
+    spark: SparkSession, topic: str, readings: str, parts: str, quarantine: str, checkpoint: str,
+    max_files_per_trigger: int | None = 1000,
+) -> None:
+    """Stream CSV sensor messages into a keyed readings table and keep its hourly parts beside it.
+
+    Each batch adds the parts of its new readings, so a late reading changes its own hour
+    without anything stored being read or rewritten.  ``tables.compact`` merges the parts' files.
+    """
+    def add_parts(rows: DataFrame, label: str) -> None:
+        tables.write_load(hour_parts(rows), parts, label)
+
+    stream_readings_once(spark, topic, readings, quarantine, checkpoint, derive=add_parts,
+                         max_files_per_trigger=max_files_per_trigger)
+
+
+def hourly_summary(spark: SparkSession, parts: str) -> DataFrame:
+    """One row per tag and hour from a table of hourly parts: counts, mean, least and greatest value."""
+    summed = tables.read_table(spark, parts).groupBy("tag_id", "hour").agg(
+        F.sum("readings").alias("readings"), F.sum("valid").alias("valid"), F.sum("total").alias("total"),
+        F.min("min_value").alias("min_value"), F.max("max_value").alias("max_value"))
+    mean = F.when(F.col("valid") > 0, F.col("total") / F.col("valid"))
+    return summed.select("tag_id", "hour", "readings", "valid", mean.alias("avg_value"), "min_value", "max_value")
+
+
+def replay_quarantine(spark: SparkSession, quarantine: str, target: str, time_pattern: str) -> str:
+    """Retry quarantined CSV sensor messages, whose time may now also have the form ``time_pattern``.
+
+    Messages that decode are added to the readings table keyed by ``msg_id`` and leave the
+    quarantine; the others stay as they are.  Returns the label of the added load.  The
+    readings come first: a run that stops between the two steps is finished by the next
+    one, which finds the readings stored and only clears the quarantine.
+    """
+    loads = tables.current_loads(spark, quarantine)
+    stored = tables.read_table(spark, quarantine, with_load=True).where(F.col(tables.LOAD_COLUMN).isin(loads))
+    decoded = decode_sensor_csv(stored.drop(tables.LOAD_COLUMN), (time_pattern,), value_col="payload")
+    label = tables.new_load_label("replay")
+    rows = keyed_readings_of(accepted(decoded)).dropDuplicates(["msg_id"])
+    rows = rows.join(existing_keys(target, ["msg_id"], rows, label), "msg_id", "left_anti")
+    tables.write_load(rows, target, label, sort_by=["msg_id"])
+    if not accepted(decoded).isEmpty():
+        left = decoded.where(F.col(REASON).isNotNull()).select("msg_id", "reason", "payload")
+        tables.replace_loads(left, quarantine, loads)
     return label
 
 
@@ -244,6 +334,22 @@ def sensor_csv_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read_table(spark, paths["readings"])
 
 
+def json_stream_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the CSV sensor topic into a readings table that is loaded from JSON records."""
+    paths = _stream_job(spark, folder, "json-stream-to-warehouse", "sensor_csv_topic", decode_sensor_csv, "csv",
+                        record_format="json")
+    return tables.read_table(spark, paths["readings"])
+
+
+def sensor_hourly_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly summary of every sensor tag, kept up to date by the CSV sensor stream."""
+    root, paths = new_tables(spark, "sensor-hourly-summary", readings=KEYED_READINGS_SCHEMA, parts=HOUR_PARTS_SCHEMA,
+                             quarantine=REJECTS_SCHEMA)
+    stream_hour_parts(spark, table_path(folder, "sensor_csv_topic"), paths["readings"], paths["parts"],
+                      paths["quarantine"], f"{root}/checkpoint")
+    return hourly_summary(spark, paths["parts"])
+
+
 def sensor_json_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the JSON sensor topic into a readings table; returns the rows the job appended."""
     paths = _stream_job(

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from sluice.functions.render import print_line, retract_line
 from sluice.functions.times import format_local_time
 from sluice.operators import changelog as cl
+from sluice.operators.compare import table_differences
 from sluice.operators.decode import REASON
+from sluice.operators.history import row_versions
 from sluice.plans.common import REJECTS_SCHEMA, new_tables, table_path
 from sluice.plans.printing import export_text
 from sluice.sinks import tables
@@ -32,6 +34,9 @@ CHANGE_COLUMNS = ["id", "name", "age", "_kind", "_seq", "_step"]
 SIGNED_SCHEMA = "id INT, name STRING, age INT, _seq BIGINT, _step INT, sign INT"
 # The last change row of every user, deleted ones included.
 STATE_SCHEMA = "id INT, is_add BOOLEAN, name STRING, age INT, _seq BIGINT, _step INT"
+# Signed change rows after the rows of a snapshot, which have no position.
+SIGNED_TABLE_SCHEMA = "id BIGINT, name STRING, age INT, _seq BIGINT, _step INT, sign INT"
+SNAPSHOT_LOAD = "snapshot"
 RETRACT_LINES_SCHEMA = "_seq BIGINT, _step INT, line STRING"
 
 
@@ -51,10 +56,10 @@ def table_rows(envelopes: DataFrame, database: str = DATABASE, table: str = TABL
 
 
 def change_rows_of(spark: SparkSession, topic: str, start_seq: int | None = None, dedup: bool = True,
-                   ordered: bool = False) -> DataFrame:
+                   ordered: bool = False, with_time: bool = False) -> DataFrame:
     """Change rows of the user table in a topic, optionally after a start position."""
     return cl.change_rows(cl.parse_envelopes(read_topic(spark, topic)), DATABASE, TABLE, start_seq=start_seq,
-                          dedup=dedup, ordered=ordered)
+                          dedup=dedup, ordered=ordered, with_time=with_time)
 
 
 def render_retraction(rows: DataFrame) -> DataFrame:
@@ -168,6 +173,42 @@ def live_users(spark: SparkSession, target: str) -> DataFrame:
     return tables.read_table(spark, target).where("is_add").select("id", "name", "age")
 
 
+def stream_signed_changes(
+    spark: SparkSession, snapshot: DataFrame, topic: str, target: str, quarantine: str, checkpoint: str
+) -> None:
+    """Stream user changes as signed rows into a table that can only append (``SIGNED_TABLE_SCHEMA``).
+
+    The target first gets the snapshot taken just before the log, once, with sign 1.  A change
+    that only reads a snapshot row again (``op`` r) is left out; every other change row is added
+    once.  ``users_by_sign`` reads the users back.
+    """
+    if tables.read_marker(spark, target, "snapshot_loaded") is None:
+        position = [F.lit(None).cast("bigint").alias("_seq"), F.lit(None).cast("int").alias("_step")]
+        tables.write_load(snapshot.select("id", "name", "age", *position, F.lit(1).alias("sign")), target, SNAPSHOT_LOAD)
+        tables.write_marker(spark, target, "snapshot_loaded", "")
+
+    def shape(envelopes: DataFrame) -> DataFrame:
+        reread = (F.col("op") == "r") & F.col("after.id").isNotNull()
+        known = tables.read_table(spark, target).where("_seq IS NULL").select(F.col("id").alias("_known"))
+        reads = envelopes.where(reread).join(known, F.col("after.id") == F.col("_known"), "left_anti")
+        changes = envelopes.where(~F.coalesce(reread, F.lit(False))).unionByName(reads)
+        return cl.with_sign(table_rows(changes, dedup=False)).drop("_kind")
+
+    writer = ingest_batch_writer(
+        decode_changes, shape, target, "changes", checkpoint, quarantine=quarantine, bind_by="name",
+        unique_key=["_seq", "_step"],
+    )
+    run_available(stream_topic(spark, topic).writeStream.foreachBatch(writer), checkpoint)
+
+
+def users_by_sign(signed: DataFrame) -> DataFrame:
+    """Users whose signs sum to more than 0, with that sum and the values of their newest addition."""
+    newest = F.max_by(F.when(F.col("sign") == 1, F.struct("name", "age")),
+                      F.when(F.col("sign") == 1, F.struct("_seq", "_step"))).alias("_newest")
+    sums = signed.groupBy("id").agg(F.sum("sign").alias("net"), newest)
+    return sums.where("net > 0").select("id", "_newest.name", "_newest.age", "net")
+
+
 # ---------------------------------------------------------------- queries over a folder of tables
 
 
@@ -240,6 +281,28 @@ def user_snapshot_merge(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read_table(spark, target)
 
 
+def user_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every user, from the snapshot and the change log, with the time it was valid."""
+    snapshot = spark.read.parquet(table_path(folder, "user_info"))
+    changes = change_rows_of(spark, _topic(folder), with_time=True)
+    return row_versions(snapshot, changes, "id", ["name", "age"], int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def user_replica_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Users on which the old snapshot, as a replica, and the table after all changes disagree."""
+    replica = spark.read.parquet(table_path(folder, "user_info"))
+    source = cl.merge_changes(replica, change_rows_of(spark, _topic(folder), dedup=False))
+    return table_differences(source, replica, "id", ["name", "age"])
+
+
+def changelog_to_warehouse_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """User changes streamed as signed rows into an append-only table; returns the users it describes."""
+    root, paths = new_tables(spark, "changelog-to-warehouse", changes=SIGNED_TABLE_SCHEMA, quarantine=REJECTS_SCHEMA)
+    snapshot = spark.read.parquet(table_path(folder, "user_info"))
+    stream_signed_changes(spark, snapshot, _topic(folder), paths["changes"], paths["quarantine"], f"{root}/checkpoint")
+    return users_by_sign(tables.read_table(spark, paths["changes"]))
+
+
 def merge_log_into(spark: SparkSession, topic: str, target: str) -> None:
     """Apply a change log to a versioned user table as upserts and deletes.
 
@@ -280,17 +343,3 @@ def current_state_stream(spark: SparkSession, folder: str) -> DataFrame:
     stream_current_state(spark, _topic(folder), paths["users"], f"{root}/checkpoint")
     return live_users(spark, paths["users"])
 
-
-__all__ = [
-    "cdc_scan",
-    "cdc_rejects",
-    "retract_stream",
-    "current_state",
-    "cdc_from_offset",
-    "current_state_from_offset",
-    "changelog_append",
-    "user_snapshot_merge",
-    "cdc_full_retract_print",
-    "cdc_to_retract_print",
-    "current_state_stream",
-]

@@ -5,20 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.functions.csv import encode_csv_text
-from sluice.functions.render import print_line, render_double
-from sluice.functions.times import format_local_time
+from sluice.functions.records import csv_record, json_record
+from sluice.functions.render import print_line
 from sluice.operators.conform import conform
 from sluice.operators.dedup import dedup_messages
-from sluice.operators.project import limit_rows
+from sluice.operators.project import limit_rows, take_rows
 from sluice.plans.common import READINGS_SCHEMA, USER_SCHEMA, new_tables, table_path
 from sluice.plans.printing import write_lines
 from sluice.sinks import tables
 from sluice.sources.topics import read_topic, stream_topic
 from sluice.streaming.runner import job_dir, run_available
 
-NULL_MARKER = "\\N"
-
 # SQL (DuckDB, tables registered as views under their names) stating
 # what the queries below return, for checking them.
 
@@ -96,28 +93,6 @@ def first_rows(rows: DataFrame, n: int = 100) -> DataFrame:
     return limit_rows(rows, n, order_by=order)
 
 
-def csv_record(cols: list[tuple[str, str]]) -> F.Column:
-    """One CSV record of the given (column, kind) pairs; kind is text, int, double or time.
-
-    Text is quoted only when needed; numbers in plain decimal, doubles by the
-    print rules, times with six fraction digits; null is ``\\N``.
-    """
-    parts = []
-    for name, kind in cols:
-        c = F.col(name)
-        if kind == "text":
-            parts.append(encode_csv_text(c, NULL_MARKER))
-            continue
-        if kind == "double":
-            text = render_double(c)
-        elif kind == "time":
-            text = format_local_time(c)
-        else:
-            text = c.cast("string")
-        parts.append(F.coalesce(text, F.lit(NULL_MARKER)))
-    return F.concat_ws(",", *parts)
-
-
 # ---------------------------------------------------------------- queries over a folder of tables
 
 
@@ -141,7 +116,7 @@ def sensor_first_rows(spark: SparkSession, folder: str) -> DataFrame:
 def warehouse_copy(spark: SparkSession, folder: str) -> DataFrame:
     """At most 100 readings copied into another existing readings table, bound by position."""
     _, paths = new_tables(spark, "warehouse-copy", target=READINGS_SCHEMA)
-    tables.append(limit_rows(readings(spark, folder), 100), paths["target"], by="position")
+    tables.append(take_rows(readings(spark, folder), 100), paths["target"], by="position")
     return tables.read_table(spark, paths["target"])
 
 
@@ -159,8 +134,7 @@ def csv_export(spark: SparkSession, folder: str) -> DataFrame:
 def json_export(spark: SparkSession, folder: str) -> DataFrame:
     """User rows as compact JSON objects with null fields written out."""
     rows = spark.read.parquet(table_path(folder, "user_info"))
-    doc = F.to_json(F.struct("id", "name", "age"), {"ignoreNullFields": "false"})
-    return rows.select("id", doc.alias("json"))
+    return rows.select("id", json_record([("id", "int"), ("name", "text"), ("age", "int")]).alias("json"))
 
 
 def sensor_csv_export(spark: SparkSession, folder: str) -> DataFrame:

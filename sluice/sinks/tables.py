@@ -18,9 +18,17 @@ and its commit marker maps every bucket to the version that holds it, so a
 reader opens one marker and prunes to exactly the current files; an update
 touching a few keys costs a few buckets, not the whole table.
 
+Loads can be replaced by a merged one, which holds their rows in fewer files
+(``compact``) or those that are left of them (``replace_loads``).  A small
+numbered marker commits the exchange: before it readers see the old loads, after
+it the merged one.  A label that was replaced stays taken, so a streaming batch
+that runs again afterwards adds nothing.  Files of replaced loads are not deleted
+here; ``replaced_loads`` lists the folders for the storage's own clean-up.
+
 Metadata lives in files whose names start with ``_``, which Spark's readers
-skip: ``_table.json`` holds the declared schema and ``_version_<n>`` marks a
-committed version (for a bucketed table, with its bucket map).
+skip: ``_table.json`` holds the declared schema, ``_version_<n>`` marks a
+committed version (for a bucketed table, with its bucket map) and ``_merge_<n>``
+a committed exchange of loads.
 """
 
 from __future__ import annotations
@@ -39,6 +47,8 @@ LOAD_COLUMN = "load"
 BUCKET_COLUMN = "bucket"
 _SCHEMA_FILE = "_table.json"
 _VERSION_PREFIX = "_version_"
+_MERGE_PREFIX = "_merge_"
+_MERGED_LOAD = "merged"
 
 
 class TableError(RuntimeError):
@@ -97,14 +107,54 @@ def table_schema(spark: SparkSession, path: str) -> StructType:
     return StructType.fromJson(json.loads(_read_small_file(spark, f"{path.rstrip('/')}/{_SCHEMA_FILE}")))
 
 
-def _committed_versions(spark: SparkSession, path: str) -> list[int]:
+def _entries(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly in a table's folder."""
     fs, hpath = _fs(spark, path)
-    versions = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if name.startswith(_VERSION_PREFIX):
-            versions.append(int(name[len(_VERSION_PREFIX):]))
-    return sorted(versions)
+    return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
+def _numbers(entries: list[str], prefix: str) -> list[int]:
+    return sorted(int(name[len(prefix):]) for name in entries if name.startswith(prefix))
+
+
+def _committed_versions(spark: SparkSession, path: str) -> list[int]:
+    return _numbers(_entries(spark, path), _VERSION_PREFIX)
+
+
+def _merges(spark: SparkSession, path: str, entries: list[str]) -> tuple[int, set[str], set[str]]:
+    """Number of the newest committed merge, all replaced labels, all committed merged labels."""
+    numbers = _numbers(entries, _MERGE_PREFIX)
+    if not numbers:
+        return 0, set(), set()
+    state = json.loads(_read_small_file(spark, f"{path.rstrip('/')}/{_MERGE_PREFIX}{numbers[-1]:012d}"))
+    return numbers[-1], set(state["replaced"]), set(state["merged"])
+
+
+def _loads(entries: list[str]) -> list[str]:
+    prefix = f"{LOAD_COLUMN}="
+    return sorted(name[len(prefix):] for name in entries if name.startswith(prefix))
+
+
+def _current(labels: list[str], replaced: set[str], merged: set[str]) -> list[str]:
+    return [n for n in labels if n not in replaced and (n in merged or not n.startswith(f"{_MERGED_LOAD}-"))]
+
+
+def current_loads(spark: SparkSession, path: str) -> list[str]:
+    """Labels of the loads that readers of the table see."""
+    entries = _entries(spark, path)
+    return _current(_loads(entries), *_merges(spark, path, entries)[1:])
+
+
+def replaced_loads(spark: SparkSession, path: str) -> list[str]:
+    """Folders of replaced loads, which may be deleted once no reader that began before the merge is left."""
+    entries = _entries(spark, path)
+    replaced = _merges(spark, path, entries)[1]
+    return [f"{path.rstrip('/')}/{LOAD_COLUMN}={label}" for label in _loads(entries) if label in replaced]
+
+
+def is_replaced(spark: SparkSession, path: str, label: str) -> bool:
+    """Whether a load was written and has since been replaced by a merged one."""
+    return label in _merges(spark, path, _entries(spark, path))[1]
 
 
 def latest_version(spark: SparkSession, path: str) -> int | None:
@@ -166,14 +216,20 @@ def read_table(
     The filters are on partition columns, so nothing else is opened.
     """
     schema = table_schema(spark, path)
-    versions = _committed_versions(spark, path)
+    entries = _entries(spark, path)
+    versions = _numbers(entries, _VERSION_PREFIX)
+    labels = _loads(entries)
+    current = labels if versions else _current(labels, *_merges(spark, path, entries)[1:])
     if before_version is not None:
         versions = [v for v in versions if v < before_version]
     full = StructType(list(schema.fields)).add(LOAD_COLUMN, "string")
     bucket_map = _bucket_map(spark, path, versions[-1]) if versions else None
     if bucket_map is not None:
         full = full.add(BUCKET_COLUMN, "integer")
-    df = spark.read.schema(full).option("basePath", path).parquet(path)
+    if current == labels:
+        df = spark.read.schema(full).option("basePath", path).parquet(path)
+    else:
+        df = _read_loads(spark, path, full, current)
     if bucket_map is not None:
         wanted = {b: v for b, v in bucket_map.items() if buckets is None or b in set(buckets)}
         by_version: dict[int, list[int]] = {}
@@ -193,6 +249,14 @@ def read_table(
     return df.select(*cols)
 
 
+def _read_loads(spark: SparkSession, path: str, schema: StructType, labels: list[str]) -> DataFrame:
+    """Rows of some loads only; the folders of others are not even listed."""
+    if not labels:
+        return spark.createDataFrame([], schema)
+    folders = [f"{path.rstrip('/')}/{LOAD_COLUMN}={label}" for label in labels]
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders)
+
+
 def bind(df: DataFrame, schema: StructType, by: str = "name") -> DataFrame:
     """Fit rows to a declared schema.
 
@@ -230,8 +294,16 @@ def write_load(df: DataFrame, path: str, label: str, by: str = "name", sort_by:
 
     The table must exist; it is never created or replaced here.  ``sort_by``
     orders rows inside each file, which tightens Parquet min/max statistics
-    for later lookups on those columns.
+    for later lookups on those columns.  A load that a merged one has replaced
+    is in the table already, so writing it again does nothing.
     """
+    if label.startswith(f"{_MERGED_LOAD}-"):
+        raise TableError(f"load labels that start with {_MERGED_LOAD}- are reserved for merged loads")
+    if not is_replaced(df.sparkSession, path, label):
+        _write_partition(df, path, label, by, sort_by)
+
+
+def _write_partition(df: DataFrame, path: str, label: str, by: str = "name", sort_by: list[str] | None = None) -> None:
     spark = df.sparkSession
     schema = table_schema(spark, path)
     if latest_version(spark, path) is not None:
@@ -258,6 +330,66 @@ def append(df: DataFrame, path: str, by: str = "name", label: str | None = None)
     return label
 
 
+def replace_loads(rows: DataFrame, path: str, labels: list[str], sort_by: list[str] | None = None) -> str:
+    """Put ``rows`` in the place of the loads ``labels``; returns the label of the merged load.
+
+    Loads written meanwhile stay as they are.  An interrupted run leaves the table
+    unchanged, since a merged load counts only once its marker is there.  Of two runs
+    at the same time, the later one to finish fails and changes nothing.
+    """
+    spark = rows.sparkSession
+    entries = _entries(spark, path)
+    number, replaced, merged = _merges(spark, path, entries)
+    gone = set(labels) - set(_current(_loads(entries), replaced, merged))
+    if gone:
+        raise TableError(f"loads are not in the table: {sorted(gone)}")
+    label = new_load_label(_MERGED_LOAD)
+    _write_partition(rows, path, label, sort_by=sort_by)
+    state = {"replaced": sorted(replaced | set(labels)), "merged": sorted(merged - set(labels) | {label})}
+    _commit_file(spark, f"{path.rstrip('/')}/{_MERGE_PREFIX}{number + 1:012d}", json.dumps(state))
+    return label
+
+
+def _commit_file(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file whole or, if there is one already, fail."""
+    jvm = spark.sparkContext._jvm
+    draft = f"{path.rpartition('/')[0]}/_draft_{uuid.uuid4().hex}"
+    _write_small_file(spark, draft, text)
+    source, target = jvm.org.apache.hadoop.fs.Path(draft), jvm.org.apache.hadoop.fs.Path(path)
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        _fs(spark, path)[0].getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    # Without options, a rename never overwrites.
+    no_options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+    files.rename(source, target, no_options)
+
+
+def compact(spark: SparkSession, path: str, file_bytes: int = 256 << 20, sort_by: list[str] | None = None) -> str | None:
+    """Merge the loads made of small files into files of about ``file_bytes``; the rows stay the same.
+
+    Loads whose files are at least half that size on average are left alone, so the work
+    follows what was added since the last run.  Rows move without a shuffle, unless
+    ``sort_by`` asks for files that each hold a range of those columns, as lookups by key
+    need.  Returns the merged load's label, or None if fewer files are not possible.
+    """
+    fs, _ = _fs(spark, path)
+    small, files, size = [], 0, 0
+    for label in current_loads(spark, path):
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{LOAD_COLUMN}={label}")
+        content = fs.getContentSummary(folder)
+        if content.getLength() < content.getFileCount() * file_bytes // 2:
+            small.append(label)
+            files += content.getFileCount()
+            size += content.getLength()
+    wanted = max(1, -(-size // file_bytes))
+    if files <= wanted:
+        return None
+    schema = table_schema(spark, path)
+    rows = _read_loads(spark, path, StructType(list(schema.fields)).add(LOAD_COLUMN, "string"), small).select(
+        *schema.fieldNames())
+    rows = rows.repartitionByRange(wanted, *sort_by) if sort_by else rows.coalesce(wanted)
+    return replace_loads(rows, path, small, sort_by=sort_by)
+
+
 def write_version(
     df: DataFrame,
     path: str,
