@@ -8,6 +8,11 @@ ingest-once       the same into a table keyed by message id, each message landin
 backfill          reload a whole sensor topic into a readings table in one batch run
 current-state     maintain a user table from a change topic (streaming upserts and deletes)
 retractions       print a change topic as retraction lines, optionally from a fixed start position
+print             print a topic of JSON sensor messages or of students as lines
+print-table       scan a database table and print its rows to text files
+copy-table        copy a table between databases in parallel key ranges
+replay            retry quarantined CSV sensor messages with a further time form
+compact           merge the small files of a warehouse table
 
 Every stream runs until the topic holds nothing new and records its position
 in its checkpoint; run the same command again to continue.
@@ -19,8 +24,9 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from sluice.plans import sensors, users
+from sluice.plans import printing, replication, sensors, students, users
 from sluice.sinks import tables
+from sluice.sources import jdbc
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -42,6 +48,7 @@ def _parser() -> argparse.ArgumentParser:
         j.add_argument("--max-files-per-trigger", type=int, default=1000)
         if name == "ingest":
             j.add_argument("--fail-fast", action="store_true")
+            j.add_argument("--record-format", choices=["csv", "json"], help="load the target from text records")
 
     b = jobs.add_parser("backfill")
     b.add_argument("--format", choices=["csv", "json"], default="csv")
@@ -61,6 +68,35 @@ def _parser() -> argparse.ArgumentParser:
     r.add_argument("--quarantine", required=True)
     r.add_argument("--checkpoint", required=True)
     r.add_argument("--start-seq", type=int, default=None)
+
+    t = jobs.add_parser("print")
+    t.add_argument("messages", choices=["sensors", "students"])
+    t.add_argument("--topic", required=True)
+    t.add_argument("--target", required=True, help='existing table with the schema "msg_id BIGINT, line STRING"')
+    t.add_argument("--quarantine", required=True)
+    t.add_argument("--checkpoint", required=True)
+    t.add_argument("--text", help="also write the lines of the whole table to this new folder of text files")
+
+    for name in ("print-table", "copy-table"):
+        d = jobs.add_parser(name)
+        d.add_argument("--url", required=True, help="JDBC URL of the database to read")
+        d.add_argument("--table", required=True)
+        d.add_argument("--schema", required=True, help='declared columns, for example "id INT, name STRING"')
+        d.add_argument("--key", required=True, help="number or date column that splits the read")
+        if name == "print-table":
+            d.add_argument("--text", required=True, help="new folder for the text files")
+        else:
+            d.add_argument("--target-url", required=True)
+            d.add_argument("--target-table", required=True)
+
+    q = jobs.add_parser("replay")
+    q.add_argument("--quarantine", required=True)
+    q.add_argument("--target", required=True, help="readings table keyed by msg_id")
+    q.add_argument("--time-pattern", required=True, help='for example "MM/dd/yyyy HH:mm:ss"')
+
+    m = jobs.add_parser("compact")
+    m.add_argument("path")
+    m.add_argument("--sort-by", nargs="*", help="key columns, if rows are looked up by key")
     return p
 
 
@@ -76,7 +112,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "ingest":
         sensors.stream_readings(spark, args.topic, args.target, args.quarantine, args.checkpoint,
                                 decoder=_decoder(args.format), stream=args.format, fail_fast=args.fail_fast,
-                                max_files_per_trigger=args.max_files_per_trigger)
+                                max_files_per_trigger=args.max_files_per_trigger, record_format=args.record_format)
     elif args.job == "ingest-once":
         sensors.stream_readings_once(spark, args.topic, args.target, args.quarantine, args.checkpoint,
                                      decoder=_decoder(args.format), stream=args.format,
@@ -88,6 +124,20 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "retractions":
         users.stream_retractions(spark, args.topic, args.target, args.quarantine, args.checkpoint,
                                  start_seq=args.start_seq)
+    elif args.job == "print":
+        decoder, lines = {"sensors": (sensors.decode_sensor_json, sensors.sensor_lines),
+                          "students": (students.decode_students, students.student_lines)}[args.messages]
+        printing.stream_lines_to(spark, args.topic, decoder, lines, args.target, args.quarantine, args.checkpoint)
+        if args.text:
+            printing.export_text(spark, args.target, args.text)
+    elif args.job == "print-table":
+        printing.write_text(printing.table_lines(jdbc.scan(spark, args.url, args.table, args.schema, args.key)), args.text)
+    elif args.job == "copy-table":
+        replication.copy_table(spark, args.url, args.table, args.schema, args.key, args.target_url, args.target_table)
+    elif args.job == "replay":
+        sensors.replay_quarantine(spark, args.quarantine, args.target, args.time_pattern)
+    elif args.job == "compact":
+        tables.compact(spark, args.path, sort_by=args.sort_by)
 
 
 if __name__ == "__main__":

@@ -102,6 +102,15 @@ def keyed_readings_of(rows: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 
+def sensor_lines(rows: DataFrame) -> DataFrame:
+    """Print lines ``+I[TagId, QualityStamp, TimeStamp, Value]`` of decoded JSON sensor messages."""
+    rows = select_all(rows, "sensor_json")
+    line = print_line(
+        [(F.col("TagId"), "int"), (F.col("QualityStamp"), "int"), (F.col("TimeStamp"), "string"), (F.col("Value"), "double")]
+    )
+    return rows.select("msg_id", line.alias("line"))
+
+
 def stream_readings(
     spark: SparkSession,
     topic: str,
@@ -451,14 +460,7 @@ def sensor_csv_fail_fast(spark: SparkSession, folder: str) -> DataFrame:
 
 def sensor_json_to_print(spark: SparkSession, folder: str) -> DataFrame:
     """JSON sensor messages streamed to a print sink as ``+I[TagId, QualityStamp, TimeStamp, Value]``."""
-    def lines(decoded: DataFrame) -> DataFrame:
-        rows = select_all(accepted(decoded), "sensor_json")
-        line = print_line(
-            [(F.col("TagId"), "int"), (F.col("QualityStamp"), "int"), (F.col("TimeStamp"), "string"), (F.col("Value"), "double")]
-        )
-        return rows.select("msg_id", line.alias("line"))
-
     return stream_lines(
-        spark, table_path(folder, "sensor_json_topic"), decode_sensor_json, lines, "sensor-json-to-print",
+        spark, table_path(folder, "sensor_json_topic"), decode_sensor_json, sensor_lines, "sensor-json-to-print",
         "msg_id BIGINT, line STRING",
     )

@@ -27,6 +27,12 @@ def student_rows(spark: SparkSession, topic: str) -> DataFrame:
     return accepted(decode_students(read_topic(spark, topic))).select("msg_id", *STUDENT_COLUMNS)
 
 
+def student_lines(rows: DataFrame) -> DataFrame:
+    """Print lines ``+I[name, age, sex]`` of decoded student messages."""
+    line = print_line([(F.col("name"), "string"), (F.col("age"), "int"), (F.col("sex"), "string")])
+    return rows.select("msg_id", line.alias("line"))
+
+
 def stream_students(spark: SparkSession, topic: str, target: str, quarantine: str, checkpoint: str) -> None:
     """Stream the student topic from its earliest message into an existing student table."""
     writer = ingest_batch_writer(
@@ -76,13 +82,8 @@ def student_csv_to_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def student_csv_to_print(spark: SparkSession, folder: str) -> DataFrame:
     """Stream student messages to a print sink as ``+I[name, age, sex]`` lines."""
-
-    def lines(rows: DataFrame) -> DataFrame:
-        line = print_line([(F.col("name"), "string"), (F.col("age"), "int"), (F.col("sex"), "string")])
-        return rows.select("msg_id", line.alias("line"))
-
     return stream_lines(
-        spark, table_path(folder, "student_topic"), decode_students, lines, "student-csv-to-print",
+        spark, table_path(folder, "student_topic"), decode_students, student_lines, "student-csv-to-print",
         "msg_id BIGINT, line STRING",
     )
 

@@ -153,7 +153,9 @@ def replaced_loads(spark: SparkSession, path: str) -> list[str]:
 
 
 def is_replaced(spark: SparkSession, path: str, label: str) -> bool:
-    """Whether a load was written and has since been replaced by a merged one."""
+    """Whether a load of an existing table was written and has since been replaced by a merged one."""
+    if not exists(spark, path):
+        raise TableError(f"no table at {path}")
     return label in _merges(spark, path, _entries(spark, path))[1]
 
 

@@ -45,25 +45,28 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
+#: Session setting: the least number of tasks that decode a topic or a batch of it.  Unset, input is never spread.
+MIN_TASKS = "spark.sluice.minTasks"
+
+
 def spread(df: DataFrame, key: str = "msg_id") -> DataFrame:
-    """Spread a bounded input over the cluster's cores when it arrives in fewer splits.
+    """Spread messages over more tasks if the session asks for it with ``MIN_TASKS``.
 
     A topic held in a few unsplittable files (one Parquet row group each) is
     read by as many tasks as files, leaving cores idle during the CPU-bound
-    decode.  Such input is hash-partitioned on ``key`` first; the hash keeps
-    the split deterministic when a task is retried.  Input already in at
-    least as many splits as cores, as any large table is, passes unchanged.
+    decode.  Where topics look like that, the setting makes input with fewer
+    splits be hash-partitioned on ``key`` first.  It shuffles whole payloads, so
+    leave it unset for topics of many files.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    tasks = int(df.sparkSession.conf.get(MIN_TASKS, "0"))
+    if tasks == 0 or df.rdd.getNumPartitions() >= tasks:
         return df
-    return df.repartition(cores, key)
+    return df.repartition(tasks, key)
 
 
-def read_topic(spark: SparkSession, path: str, spread_input: bool = True) -> DataFrame:
+def read_topic(spark: SparkSession, path: str) -> DataFrame:
     """Bounded read of every message of a topic (file or directory of Parquet files)."""
-    df = spark.read.schema(TOPIC_SCHEMA).parquet(path)
-    return spread(df) if spread_input else df
+    return spread(spark.read.schema(TOPIC_SCHEMA).parquet(path))
 
 
 def stream_topic(

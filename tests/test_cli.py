@@ -1,7 +1,10 @@
+import uuid
+
 from sluice.__main__ import main
 from sluice.plans import sensors
 from sluice.plans.common import table_path
-from sluice.sinks import tables
+from sluice.plans.printing import read_text
+from sluice.sinks import jdbc, tables
 
 
 def test_cli_creates_tables_and_ingests(spark, sf, scratch):
@@ -13,3 +16,26 @@ def test_cli_creates_tables_and_ingests(spark, sf, scratch):
     main(["ingest", *args])
     main(["ingest", *args])
     assert tables.read_table(spark, readings).count() == sensors.sensor_csv_decode(spark, sf).count()
+    loads = len(tables.current_loads(spark, readings))
+    main(["compact", readings])
+    assert len(tables.current_loads(spark, readings)) <= loads
+    assert tables.read_table(spark, readings).count() == sensors.sensor_csv_decode(spark, sf).count()
+
+
+def test_cli_prints_a_topic(spark, sf, scratch):
+    main(["create-table", f"{scratch}/lines", "msg_id BIGINT, line STRING"])
+    main(["create-table", f"{scratch}/rejects", "msg_id BIGINT, reason STRING, payload BINARY"])
+    main(["print", "sensors", "--topic", table_path(sf, "sensor_json_topic"), "--target", f"{scratch}/lines",
+          "--quarantine", f"{scratch}/rejects", "--checkpoint", f"{scratch}/ck", "--text", f"{scratch}/text"])
+    assert read_text(spark, f"{scratch}/text").count() == sensors.sensor_json_decode(spark, sf).count()
+
+
+def test_cli_copies_and_prints_a_database_table(spark, scratch):
+    source, target = (f"jdbc:derby:memory:cli-{uuid.uuid4().hex};create=true" for _ in range(2))
+    for url in (source, target):
+        jdbc.execute(spark, url, ["CREATE TABLE users (id INTEGER, name CLOB)"])
+    jdbc.execute(spark, source, ["INSERT INTO users VALUES (1, 'a'), (2, NULL)"])
+    columns = ["--table", "users", "--schema", "id INT, name STRING", "--key", "id"]
+    main(["copy-table", "--url", source, *columns, "--target-url", target, "--target-table", "users"])
+    main(["print-table", "--url", target, *columns, "--text", f"{scratch}/text"])
+    assert sorted(r.line for r in read_text(spark, f"{scratch}/text").collect()) == ["+I[1, a]", "+I[2, null]"]

@@ -20,7 +20,7 @@ def test_decoders_run_without_python_or_shuffle(spark, sf):
         assert _no_python(plan), plan
     for name, decode in (("sensor_csv_topic", sensors.decode_sensor_csv),
                          ("sensor_json_topic", sensors.decode_sensor_json)):
-        messages = read_topic(spark, table_path(sf, name), spread_input=False)
+        messages = read_topic(spark, table_path(sf, name))
         assert "Exchange" not in _plan(decode(messages))
 
 
