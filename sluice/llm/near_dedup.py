@@ -189,7 +189,10 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     members = nodes.select(F.explode("bands").alias("bucket"), "key", size).distinct()
     buckets = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min(F.struct("key", "size")).alias("leader")).where("n > 1")
     members = tables.stored(members.join(buckets, "bucket"), "near-buckets")
-    runs = nodes.select("key", "runs").join(members.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"])
+    # Most texts share no bucket; a filter of fixed size keeps their runs out of the shuffle.
+    partnered = members.select("key").distinct()
+    runs = tables.likely_in(nodes.select("key", "runs"), "key", partnered)
+    runs = runs.join(partnered, "key").dropDuplicates(["key"])
     runs = tables.stored(runs, "near-texts")
 
     # At first each text is compared with one leader only; that settles most texts of large classes.

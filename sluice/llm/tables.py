@@ -8,12 +8,14 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Words are runs of characters other than the six ASCII white-space characters.
 WORD = r"[^\x20\x09-\x0D]+"
 SPACES = r"[\x20\x09-\x0D]+"
+#: Bits of the filter that finds rows with a partner before they are shuffled: 8 MB at any size of the input.
+FILTER_BITS = 2**26
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -38,6 +40,24 @@ def stored(frame: DataFrame, name: str, *partition_by: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def likely_in(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """The rows whose 64-bit hash in ``column`` may be among those in ``wanted``, found without a shuffle of the rows.
+
+    A bit stands for many hashes, so some other rows pass too, more of them the more hashes are wanted; an exact
+    inner join must follow (Spark would move a semi-join below this filter).  The bits are broadcast in bitmaps of
+    4 KB each.
+    """
+    def place(name: str) -> Column:
+        return F.pmod(F.col(name), F.lit(FILTER_BITS)) + 1
+
+    bit = F.bitmap_bit_position(place(wanted.columns[0]))
+    bitmaps = wanted.groupBy(F.bitmap_bucket_number(place(wanted.columns[0])).alias("_part")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
+    position = F.bitmap_bit_position(place(column)).cast("int")
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = rows.withColumn("_part", F.bitmap_bucket_number(place(column))).join(F.broadcast(bitmaps), "_part")
+    return found.where(F.getbit(byte, position % 8) == 1).select(*rows.columns)
+
+
 def tokenizer_file(name: str) -> str:
     """A vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from sluice.llm import chat, exact_dedup, language, licenses, mixing, near_dedup, quality
+from sluice.llm import chat, exact_dedup, language, licenses, mixing, near_dedup, quality, tables
 from sluice.llm.components import components
 
 
@@ -144,3 +144,14 @@ def test_licenses_are_inherited_from_the_nearest_directory(spark):
     assert {r.path: (r.license, r.inherited_from) for r in rows} == {
         "LICENSE": ("MIT", None), "a/b/COPYING": ("Apache-2.0", None), "a/x.py": ("MIT", ""), "a/b/c/y.py": ("Apache-2.0", "a/b"),
         "a/b/z.py": ("GPL-3.0", None), "top.py": ("MIT", ""), None: (None, None)}
+
+
+def test_filter_before_a_shuffle_keeps_all_wanted_rows(spark):
+    hashes = spark.range(-3000, 3000).select(F.xxhash64("id").alias("key"), "id")
+    edges = spark.createDataFrame([(-(2**63), 0), (2**63 - 1, 1), (0, 2), (-1, 3), (None, 4)], "key long, id long")
+    rows = hashes.union(edges)
+    wanted = rows.where("id % 10 = 0 OR key IN (0, -1)").select(F.col("key").alias("hash"))
+    found = {r.key for r in tables.likely_in(rows, "key", wanted).collect()}
+    assert {r.hash for r in wanted.collect()} <= found
+    assert len(found) < 700
+    assert tables.likely_in(rows, "key", wanted.where("false")).count() == 0
