@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.render import print_line, retract_line
@@ -147,8 +147,9 @@ def stream_current_state(
     deleted ids included, so a late older change can neither overwrite nor revive an id.  Each batch is
     reduced to one change per id and merged by position into the buckets its ids fall in.  Merging is
     idempotent: a batch that runs again, or a whole topic read again from a new checkpoint, changes
-    nothing.  ``live_users`` reads the users that are left.  The bucket count is fixed by the first
-    version: ``buckets`` if given, else sized from the topic's bytes.
+    nothing.  ``live_users`` reads the users that are left.  The first
+    version has ``buckets`` buckets if given, else a count sized from the topic's bytes;
+    the count doubles as the table grows.
     """
     initial_buckets = buckets or tables.suggest_buckets(spark, topic)
 
@@ -162,6 +163,7 @@ def stream_current_state(
                 merged = cl.newest_per_key(tables.read_table(spark, target, buckets=touched).unionByName(changes))
                 version = (tables.latest_version(spark, target) or 0) + 1
                 tables.write_version(merged, target, version, bucket_key="id", buckets=n, touched=touched)
+                tables.split_buckets(spark, target, "id")
         finally:
             changes.unpersist()
 
@@ -306,16 +308,20 @@ def changelog_to_warehouse_stream(spark: SparkSession, folder: str) -> DataFrame
 def merge_log_into(spark: SparkSession, topic: str, target: str) -> None:
     """Apply a change log to a versioned user table as upserts and deletes.
 
-    Writes the next version and stores the greatest applied ``seq``; running
-    it again with the same log produces the same table.
+    Writes the next version and stores the greatest applied ``seq``.  The next run
+    applies only later changes, so running it again with the same log produces the
+    same table.  The log is read once: its end is noted while the version is written.
     """
-    rows = change_rows_of(spark, topic, dedup=False)
-    current = tables.read_table(spark, target)
-    merged = cl.merge_changes(current, rows)
+    applied = tables.read_marker(spark, target, "last_applied_seq")
+    rows = change_rows_of(spark, topic, dedup=False, start_seq=None if applied is None else int(applied))
+    position = Observation()
+    rows = rows.observe(position, F.max("_seq").alias("last"))
+    merged = cl.merge_changes(tables.read_table(spark, target), rows)
     version = (tables.latest_version(spark, target) or 0) + 1
     tables.write_version(merged, target, version)
-    last = rows.agg(F.max("_seq")).first()[0]
-    tables.write_marker(spark, target, "last_applied_seq", str(last))
+    last = position.get["last"]
+    if last is not None:
+        tables.write_marker(spark, target, "last_applied_seq", str(last))
 
 
 def cdc_full_retract_print(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,6 +49,8 @@ _SCHEMA_FILE = "_table.json"
 _VERSION_PREFIX = "_version_"
 _MERGE_PREFIX = "_merge_"
 _MERGED_LOAD = "merged"
+#: Size of the files of a bucket that one task rewrites well.
+BUCKET_BYTES = 256 << 20
 
 
 class TableError(RuntimeError):
@@ -186,7 +188,29 @@ def bucket_count(spark: SparkSession, path: str, before_version: int | None = No
     return int(json.loads(text)["buckets"]) if text else None
 
 
-def suggest_buckets(spark: SparkSession, source: str, bytes_per_bucket: int = 256 << 20,
+def split_buckets(spark: SparkSession, path: str, key: str, bytes_per_bucket: int = BUCKET_BYTES) -> bool:
+    """Give a bucketed table more buckets once they outgrow ``bytes_per_bucket``; returns whether it did.
+
+    The buckets that the newest version wrote stand for all.  While they hold more than twice
+    that size on average, the count doubles; the rows then move to a new version.
+    """
+    version = latest_version(spark, path)
+    bucket_map = _bucket_map(spark, path, version)
+    fs, _ = _fs(spark, path)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{LOAD_COLUMN}={_version_label(version)}")
+    if not fs.exists(folder):  # a version without rows
+        return False
+    size = fs.getContentSummary(folder).getLength() / list(bucket_map.values()).count(version)
+    current = buckets = bucket_count(spark, path)
+    while size > 2 * bytes_per_bucket:
+        buckets *= 2
+        size /= 2
+    if buckets > current:
+        write_version(read_table(spark, path), path, version + 1, bucket_key=key, buckets=buckets)
+    return buckets > current
+
+
+def suggest_buckets(spark: SparkSession, source: str, bytes_per_bucket: int = BUCKET_BYTES,
                     lowest: int = 8, highest: int = 4096) -> int:
     """A power-of-two bucket count for a table fed from ``source``: about one bucket per
     ``bytes_per_bucket`` of source files, within ``[lowest, highest]``.  Uses file sizes only."""

@@ -41,6 +41,21 @@ def test_bucketed_versions_rewrite_only_touched_buckets(spark, scratch):
     assert files_v2 == len(touched) < n
 
 
+def test_buckets_double_as_the_table_grows(spark, scratch):
+    path = f"{scratch}/growing"
+    tables.create_table(spark, path, "id INT, name STRING")
+    rows = spark.range(4000).selectExpr("CAST(id AS INT) AS id", "sha2(CAST(id AS STRING), 256) AS name")
+    tables.write_version(rows, path, 1, bucket_key="id", buckets=2)
+    want = _rows(spark, path)
+    assert not tables.split_buckets(spark, path, "id")
+    assert tables.split_buckets(spark, path, "id", bytes_per_bucket=20_000)
+    n = tables.bucket_count(spark, path)
+    assert n > 2 and n & (n - 1) == 0
+    assert _rows(spark, path) == want
+    one = tables.read_table(spark, path, buckets=[1])
+    assert 0 < one.count() == one.where(tables.bucket_of(F.col("id"), n) == 1).count()
+
+
 def test_print_table_exports_as_text(spark, sf, scratch):
     from sluice.plans.printing import export_text, read_text, write_lines
     from sluice.plans.warehouse import reading_lines, readings
