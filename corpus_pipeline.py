@@ -1,6 +1,7 @@
 """The corpus pipeline: from raw documents to token ids, in five stages.
 
-Each stage takes the documents that the one before kept, and writes its own as Parquet.
+Each stage takes the documents that the one before kept, and writes its own as Parquet.  From the first stage
+to the mix, rows carry a unique ``row_id``, since a ``doc_id`` can be missing or repeated.
 """
 
 from __future__ import annotations
@@ -16,24 +17,24 @@ from sluice.llm import bpe, exact_dedup, line_rules, mixing, near_dedup, tables
 def clean(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove lines that are no running text, and documents that fail the quality rules."""
     kept = line_rules.clean_lines(docs).where("kept").withColumnRenamed("cleaned", "text")
-    return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    return tables.numbered(kept.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group with equal texts."""
-    kept = exact_dedup.duplicate_groups(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    kept = exact_dedup.duplicate_groups(docs).where("kept").select(tables.ROW)
+    return docs.join(kept, tables.ROW, "left_semi").select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each class of near duplicates."""
-    kept = near_dedup.near_duplicate_classes(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    kept = near_dedup.near_duplicate_classes(docs).where("kept").select(tables.ROW)
+    return docs.join(kept, tables.ROW, "left_semi").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat, shorten or leave out documents so that the sources meet their target weights."""
-    return mixing.mixed_documents(docs)
+    return mixing.mixed_documents(docs).drop(tables.ROW)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

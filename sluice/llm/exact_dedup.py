@@ -24,7 +24,7 @@ BUCKET_ENTRIES = 4096
 #: Different texts that a task combines before it passes them on.
 COMBINED = 100_000
 
-_ENTRY = "key long, digest binary, size long, n_chars long, id long, copies long"
+_ENTRY = "key long, digest binary, size long, n_chars long, id long, row_id long, copies long"
 
 
 def _merge(batches: Iterator[pa.RecordBatch], most: int | None) -> Iterator[pa.RecordBatch]:
@@ -37,25 +37,25 @@ def _merge(batches: Iterator[pa.RecordBatch], most: int | None) -> Iterator[pa.R
 
     def flush() -> pa.RecordBatch:
         rows = [[key, *entry] for key, chain in table.items() for entry in chain]
-        columns = list(zip(*rows)) if rows else [()] * 6
-        kinds = (pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.int64())
+        columns = list(zip(*rows)) if rows else [()] * 7
+        kinds = (pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int64())
         return pa.RecordBatch.from_arrays(
-            [pa.array(c, k) for c, k in zip(columns, kinds)], names=["key", "digest", "size", "n_chars", "id", "copies"])
+            [pa.array(c, k) for c, k in zip(columns, kinds)], names=["key", "digest", "size", "n_chars", "id", "row_id", "copies"])
 
-    def later(n_chars: int, row_id: int | None) -> tuple:
-        return (-n_chars, row_id is None, row_id or 0)
+    def later(n_chars: int, doc_id: int | None, row_id: int | None) -> tuple:
+        return (-n_chars, doc_id is None, doc_id or 0, row_id or 0)
 
     for batch in batches:
-        for key, digest, size, n_chars, row_id, copies in zip(*(c.to_pylist() for c in batch.columns)):
+        for key, digest, size, n_chars, doc_id, row_id, copies in zip(*(c.to_pylist() for c in batch.columns)):
             chain = table.setdefault(key, [])
             for entry in chain:
                 if entry[0] == digest and entry[1] == size:
-                    entry[4] += copies
-                    if later(n_chars, row_id) < later(entry[2], entry[3]):
-                        entry[2], entry[3] = n_chars, row_id
+                    entry[5] += copies
+                    if later(n_chars, doc_id, row_id) < later(*entry[2:5]):
+                        entry[2:5] = n_chars, doc_id, row_id
                     break
             else:
-                chain.append([digest, size, n_chars, row_id, copies])
+                chain.append([digest, size, n_chars, doc_id, row_id, copies])
                 held += 1
         if most and held >= most:
             yield flush()
@@ -97,14 +97,15 @@ def duplicate_groups(documents: DataFrame) -> DataFrame:
 
     The copy with the most characters stays, of equals the one with the smallest ``doc_id``, a null id last.
     A null text counts as empty; texts without any character but white space are equal.  Rows that repeat a
-    ``doc_id`` with an equal text are one document: each counts in the size and all share its fate.
+    ``doc_id`` with an equal text are one document: each counts in the size and all share its fate.  If the
+    documents have a unique ``row_id``, the result has it too and exactly one row of each group stays.
     """
     text = F.coalesce("text", F.lit(""))
     plain = F.regexp_replace(text, tables.SPACES, "")
     digest = F.unhex(F.sha2(plain, 256))
     entries = documents.select(F.col("doc_id").cast("long").alias("id"), F.char_length(text).cast("long").alias("n_chars"),
-                               F.octet_length(plain).cast("long").alias("size"), digest.alias("digest"))
-    entries = tables.stored(entries.select(F.xxhash64("digest").alias("key"), "digest", "size", "n_chars", "id",
+                               F.octet_length(plain).cast("long").alias("size"), digest.alias("digest"), tables.row_of(documents))
+    entries = tables.stored(entries.select(F.xxhash64("digest").alias("key"), "digest", "size", "n_chars", "id", tables.ROW,
                                            F.lit(1).cast("long").alias("copies")), "dedup-entries")
 
     combined = tables.stored(entries.mapInArrow(lambda batches: _merge(batches, COMBINED), _ENTRY), "dedup-index")
@@ -115,10 +116,11 @@ def duplicate_groups(documents: DataFrame) -> DataFrame:
         .repartition(buckets, "bucket").select(*combined.columns)
     )
     groups = owned.mapInArrow(lambda batches: _merge(batches, None), _ENTRY)
-    groups = groups.select("key", "digest", "size", F.col("id").alias("keep_id"), F.col("copies").alias("group_size"))
-    return entries.select("id", "key", "digest", "size").join(groups, ["key", "digest", "size"]).select(
-        F.col("id").alias("doc_id"), "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
-        F.lower(F.hex("digest")).alias("text_sha256"))
+    groups = groups.select("key", "digest", "size", F.col("id").alias("keep_id"), F.col(tables.ROW).alias("keep_row"), F.col("copies").alias("group_size"))
+    kept = F.col("id").eqNullSafe(F.col("keep_id")) & F.col(tables.ROW).eqNullSafe(F.col("keep_row"))
+    return entries.select("id", tables.ROW, "key", "digest", "size").join(groups, ["key", "digest", "size"]).select(
+        F.col("id").alias("doc_id"), "keep_id", "group_size", kept.alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"),
+        *({tables.ROW} & set(documents.columns)))
 
 
 def deduplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

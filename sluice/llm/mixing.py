@@ -85,13 +85,14 @@ def _slots(spark: SparkSession, sources: DataFrame) -> DataFrame:
 def mix(documents: DataFrame, block_words: int = BLOCK_WORDS) -> tuple[DataFrame, DataFrame]:
     """The documents with their sizes, and the pieces of them that the mix takes.
 
-    Documents: ``row`` (unique), ``doc_id``, ``size``, ``source_size``, ``target``.  Pieces: ``slot``, ``row``,
+    Documents: ``row`` (unique), ``doc_id``, ``size``, ``source_size``, ``target``, and ``row_id`` if given.  Pieces: ``slot``, ``row``,
     ``pass`` (0 for the first use), ``first_word`` and ``n_words`` of the document.  Documents without words, with
     a null text for one, are in no piece.  Rows that repeat a ``doc_id`` are mixed as documents of their own.
     """
     spark = documents.sparkSession
+    given = [tables.ROW] if tables.ROW in documents.columns else []
     size = F.coalesce(F.regexp_count("text", F.lit(tables.WORD)), F.lit(0)).cast("long")
-    sized = tables.stored(documents.select("doc_id", "source", size.alias("size")), "mix-sizes")
+    sized = tables.stored(documents.select("doc_id", "source", size.alias("size"), *given), "mix-sizes")
     sources = targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
     words = F.least(F.round("target").cast("long"), MOST_PASSES * F.col("source_size"))
     blocks = F.ceil(F.col("source_size") / block_words)
@@ -106,8 +107,8 @@ def mix(documents: DataFrame, block_words: int = BLOCK_WORDS) -> tuple[DataFrame
     rows = sized.join(sources.select(F.col("source").alias("_source"), "number", "source_size", "target"),
                       F.col("source").eqNullSafe(F.col("_source"))).drop("_source", "source")
     rows = rows.withColumn("order", shuffled).withColumn("cell", F.floor((F.col("order") / 2.0**64 + 0.5) * cells))
-    rows = running_total(rows, "number", "cell", ["order", "doc_id"], F.col("size"), "start")
-    place = F.row_number().over(Window.partitionBy("number", "cell").orderBy("order", "doc_id"))
+    rows = running_total(rows, "number", "cell", ["order", "doc_id", *given], F.col("size"), "start")
+    place = F.row_number().over(Window.partitionBy("number", "cell").orderBy("order", "doc_id", *given))
     rows = tables.stored(rows.withColumn("row", F.struct("number", "cell", place.alias("place"))), "mix-rows")
 
     block = F.explode(F.sequence(F.floor(F.col("start") / block_words), F.floor((F.col("start") + F.col("size") - 1) / block_words)))
@@ -119,7 +120,7 @@ def mix(documents: DataFrame, block_words: int = BLOCK_WORDS) -> tuple[DataFrame
     end = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block_words, "stop")
     pieces = parts.join(slots, ["number", "block"]).select(
         "slot", "row", "pass", (first - F.col("start")).alias("first_word"), (end - first).alias("n_words"))
-    return rows.select("row", "doc_id", "size", "source_size", "target"), pieces.where("n_words > 0")
+    return rows.select("row", "doc_id", "size", "source_size", "target", *given), pieces.where("n_words > 0")
 
 
 def mixed_amounts(documents: DataFrame) -> DataFrame:
@@ -140,13 +141,14 @@ def mixed_documents(documents: DataFrame) -> DataFrame:
 
     A use that ends where its source's target is reached has only the words up to there.  ``n_chars`` follows.
     """
+    columns, documents = documents.columns, tables.with_rows(documents)
     rows, pieces = mix(documents)
     uses = pieces.groupBy("row", "pass").agg(F.sum("n_words").alias("n_words"))
-    uses = uses.join(rows.select("row", "doc_id", "size"), "row").select(
-        F.col("doc_id").alias("_id"), F.struct("n_words", (F.col("n_words") == F.col("size")).alias("whole")).alias("_use"))
-    joined = documents.join(uses, F.col("doc_id").eqNullSafe(F.col("_id")))
+    uses = uses.join(rows.select("row", tables.ROW, "size"), "row").select(
+        tables.ROW, F.struct("n_words", (F.col("n_words") == F.col("size")).alias("whole")).alias("_use"))
+    joined = documents.join(uses, tables.ROW)
     words = F.regexp_extract_all("text", F.lit(f"(?:{tables.SPACES})?{tables.WORD}"), F.lit(0))
     words = F.array_join(F.slice(words, F.lit(1), F.col("_use.n_words").cast("int")), "")
     text = F.when(F.col("_use.whole"), F.col("text")).otherwise(words)
     changed = {"text": text} | ({"n_chars": F.char_length(text).cast("long")} if "n_chars" in documents.columns else {})
-    return joined.withColumns(changed).select(*documents.columns)
+    return joined.withColumns(changed).select(*columns)

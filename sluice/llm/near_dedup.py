@@ -145,16 +145,16 @@ def describe(texts: list[bytes]) -> tuple[list, list, list]:
 
 
 def _described(documents: DataFrame) -> DataFrame:
-    rows = documents.select("text", "doc_id")
+    rows = documents.select("text", "doc_id", tables.row_of(documents))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tables.slices(batches, 0, SLICE_BYTES):
             found = describe([(text or "").encode() for text in batch.column(0).to_pylist()])
             kinds = (pa.int64(), pa.list_(pa.int64()), pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(1), *map(pa.array, found, kinds)], names=["doc_id", "key", "bands", "runs"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], *map(pa.array, found, kinds)], names=["doc_id", tables.ROW, "key", "bands", "runs"])
 
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"doc_id {kind}, key long, bands array<long>, runs binary")
+    return rows.mapInArrow(run, f"doc_id {kind}, {tables.ROW} long, key long, bands array<long>, runs binary")
 
 
 def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,7 +181,8 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     A class holds the documents that chains of near duplicates connect, and is named by its smallest ``doc_id``,
     which is the one that stays.  Words are divided by ASCII white space.  A text of fewer than five words is one
     run of its own; a text without words, or null, is in a class by itself.  Rows that repeat a ``doc_id`` are one
-    document if their texts are near duplicates.
+    document if their texts are near duplicates.  If the documents have a unique ``row_id``, the result has it too
+    and exactly one row of each class stays.
     """
     rows = tables.stored(_described(documents), "near-runs")
     nodes = rows.where("key IS NOT NULL")
@@ -211,12 +212,15 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     more = tables.stored(_checked(rest, runs), "near-links")
     roots = components(roots.union(more))
 
-    known = rows.select("doc_id", "key").join(roots, F.col("key") == F.col("node"), "left").select("doc_id", F.coalesce("root", "key").alias("root"))
-    known = tables.stored(known, "near-classes")
-    classes = known.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
+    known = rows.select("doc_id", tables.ROW, "key").join(roots, F.col("key") == F.col("node"), "left")
+    known = tables.stored(known.select("doc_id", tables.ROW, F.coalesce("root", "key").alias("root")), "near-classes")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", tables.ROW)).alias("first")
+    classes = known.where("root IS NOT NULL").groupBy("root").agg(first, F.count("*").alias("class_size"))
     named = known.join(classes, "root", "left")
-    return named.select("doc_id", F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
-                        F.coalesce("class_size", F.lit(1)).alias("class_size")).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))
+    alone = F.col("root").isNull()
+    kept = alone | (F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & F.col(tables.ROW).eqNullSafe(F.col(f"first.{tables.ROW}")))
+    return named.select("doc_id", F.when(alone, F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("class_id"),
+                        F.coalesce("class_size", F.lit(1)).alias("class_size"), kept.alias("kept"), *({tables.ROW} & set(documents.columns)))
 
 
 def classify_documents(spark: SparkSession, folder: str) -> DataFrame:
