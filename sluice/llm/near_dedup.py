@@ -12,8 +12,10 @@ similarity.
 
 Texts that agree in a whole band of slots share a bucket.  Each text is compared
 with one leader of its buckets; texts still apart are then compared with the
-leaders of all their buckets and along a chain, so a bucket of n texts gives fewer
-than 2 n comparisons.  Equal texts are one node.
+leaders of all their buckets and along a chain, which gives a bucket of n texts fewer
+than 2 n comparisons.  In buckets whose texts are not all connected by then, every
+text is compared with all that it is not connected with, block by block.  Equal texts
+are one node.  Two texts at exactly 0.8 share no bucket in about one of 400 cases.
 """
 
 from __future__ import annotations
@@ -35,6 +37,10 @@ SLOTS = BANDS * ROWS
 SLICE_BYTES = 3_000_000
 #: Members of a bucket that one window orders; larger buckets are dealt out by a hash.
 CHAIN = 1000
+#: Texts of a bucket that are compared with as many others at a time.
+BLOCK = 128
+#: Different runs whose presence in a block's texts is held at a time.
+COLUMNS = 8192
 
 _ODD = 0x9E3779B97F4A7C15
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -175,6 +181,66 @@ def _checked(pairs: DataFrame, runs: DataFrame) -> DataFrame:
     return left.join(runs.toDF("b", "right"), "b").select("a", "b", "left", "right").mapInArrow(_overlaps, "a long, b long")
 
 
+def shared_runs(runs: list[np.ndarray]) -> np.ndarray:
+    """How many runs each two of the texts share."""
+    owner = np.repeat(np.arange(len(runs)), [len(r) for r in runs])
+    _, place, times = np.unique(np.concatenate(runs), return_inverse=True, return_counts=True)
+    common = times > 1
+    column = (np.cumsum(common) - 1)[place]
+    owner, column = owner[common[place]], column[common[place]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    shared = np.zeros((len(runs), len(runs)), np.float32)
+    for first in range(0, int(common.sum()), COLUMNS):
+        start, end = np.searchsorted(column, [first, first + COLUMNS])
+        present = np.zeros((len(runs), min(COLUMNS, int(common.sum()) - first)), np.float32)
+        present[owner[start:end], column[start:end] - first] = 1
+        shared += present @ present.T
+    return shared
+
+
+def _block_links(block: pa.Table) -> pa.Table:
+    """Links that connect the roots of a block's near duplicates, fewer than it has texts."""
+    roots = block.column("root").to_pylist()
+    runs = [np.frombuffer(r, np.uint32) for r in block.column("runs").to_pylist()]
+    shared, size = shared_runs(runs), np.array([len(r) for r in runs])
+    close = np.triu(shared >= SIMILARITY * (size[:, None] + size[None, :] - shared), 1)
+    above = {root: root for root in roots}
+
+    def top(root: int) -> int:
+        while above[root] != root:
+            above[root] = root = above[above[root]]
+        return root
+
+    links = []
+    for i, j in np.argwhere(close).tolist():
+        a, b = top(roots[i]), top(roots[j])
+        if a != b:
+            above[max(a, b)] = min(a, b)
+            links.append((a, b))
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+
+def _remaining_links(members: DataFrame, roots: DataFrame, runs: DataFrame) -> DataFrame:
+    """Links (a, b) between the roots of all near duplicates that share a bucket and are not connected yet.
+
+    The texts of a bucket outside its largest connected part are compared with each other and with that part.  Both
+    sides are dealt into blocks by a hash, and each two blocks are a task's work of their own.
+    """
+    placed = members.where("n > 2").join(roots.toDF("key", "root"), "key", "left").select("bucket", "key", F.coalesce("root", "key").alias("root"))
+    parts = placed.groupBy("bucket", "root").agg(F.count("*").alias("n"))
+    parts = parts.groupBy("bucket").agg(F.sum("n").alias("n"), F.max(F.struct("n", "root")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
+    blocks = lambda n: F.ceil(n / BLOCK)
+    parts = parts.select("bucket", F.col("main.root").alias("main"), blocks(F.col("n") - F.col("main.n")).alias("others"), blocks(F.col("main.n")).alias("mains"))
+    apart = F.col("root") != F.col("main")
+    own = F.when(apart, F.pmod(F.xxhash64("key"), "others")).otherwise(F.col("others") + F.pmod(F.xxhash64("key"), "mains"))
+    partners = F.sequence(F.lit(0).cast("long"), F.when(apart, F.col("others") + F.col("mains")).otherwise(F.col("others")) - 1)
+    dealt = tables.stored(placed.join(parts, "bucket").select("bucket", "key", "root", own.alias("own"), partners.alias("partners")), "near-apart")
+    whole = dealt.join(runs, "key").select("bucket", "root", "runs", "own", F.explode("partners").alias("other"))
+    whole = whole.select("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "root", "runs")
+    return whole.groupBy("bucket", "low", "high").applyInArrow(_block_links, "a long, b long")
+
+
 def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     """Per row ``doc_id``, ``class_id``, ``class_size`` and ``kept``.
 
@@ -211,6 +277,7 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
                        F.col("size").alias("a_size"), F.col("other.size").alias("b_size"))
     more = tables.stored(_checked(rest, runs), "near-links")
     roots = components(roots.union(more))
+    roots = components(roots.union(tables.stored(_remaining_links(members, roots, runs), "near-links")))
 
     known = rows.select("doc_id", tables.ROW, "key").join(roots, F.col("key") == F.col("node"), "left")
     known = tables.stored(known.select("doc_id", tables.ROW, F.coalesce("root", "key").alias("root")), "near-classes")

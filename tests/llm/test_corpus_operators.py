@@ -70,6 +70,28 @@ def test_near_copies_equal_all_pairs(documents):
     assert near_dedup.near_duplicate_classes(documents()).collect() == []
 
 
+def test_near_copies_in_a_large_group_just_under_the_threshold(documents):
+    pick = random.Random(10)
+    base = _prose(pick, 1000, 5000).split()
+
+    def edited(words, places):
+        return [f"new{pick.random()}" if i in places else w for i, w in enumerate(words)]
+
+    versions = [edited(base, set(pick.sample(range(1000), 14))) for _ in range(300)]
+    pairs = [edited(v, {100, 400, 800}) for v in versions[:20]]
+    texts = [" ".join(v) for v in versions + pairs]
+    runs = [set(zip(*(t.split()[i:] for i in range(5)))) for t in texts]
+    root = list(range(len(texts)))
+    for i, a in enumerate(runs):
+        for j in range(i):
+            if root[i] != root[j] and len(a & runs[j]) >= 0.8 * len(a | runs[j]):
+                old, new = max(root[i], root[j]), min(root[i], root[j])
+                root = [new if r == old else r for r in root]
+    assert len(set(root)) > 100
+    got = {r.doc_id: r.class_id for r in near_dedup.near_duplicate_classes(documents(*texts)).collect()}
+    assert [got[i] for i in range(len(texts))] == root
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(10, 60)] + [(100, i) for i in range(101, 160)] + [(5, 5), (None, 3)]
     found = {r.node: r.root for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
