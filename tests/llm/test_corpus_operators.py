@@ -1,8 +1,10 @@
 """Operators that compare or weigh documents, against brute force over made-up texts."""
 
 import hashlib
+import pkgutil
 import random
 import re
+import textwrap
 from collections import Counter, defaultdict
 
 import pytest
@@ -168,6 +170,19 @@ def test_licenses_are_inherited_from_the_nearest_directory(spark):
         "a/b/z.py": ("GPL-3.0", None), "top.py": ("MIT", ""), None: (None, None)}
 
 
+def test_licenses_of_real_headers_and_full_texts(spark):
+    text = lambda name: pkgutil.get_data("sluice.llm", f"license_texts/{name}.txt").decode()
+    notices = dict(licenses.NOTICES)
+    comment = lambda name: "/*\n * Copyright 2021 The Authors\n *\n * " + "\n * ".join(textwrap.wrap(notices[name], 70)) + "\n */\nint main;\n"
+    files = {f"{name}/LICENSE": (name, text(name).replace("<year>", "2020")) for name in licenses.FULL_TEXTS}
+    files |= {f"{name}/a.c": (name, comment(name)) for name in notices}
+    files |= {f"spdx/{name}.py": (name, f"#!/usr/bin/python\n# SPDX-License-Identifier: {name}\ncode") for name in ("Apache-2.0", "GPL-3.0", "MPL-2.0", "BSD-3-Clause", "MIT OR Apache-2.0")}
+    files["spdx/later.c"] = ("GPL-2.0", "/* SPDX-License-Identifier: GPL-2.0-or-later */")
+    files["mit/a.py"] = ("MIT", "".join(f"# {line}\n" for line in ["Copyright (c) 2020 Someone", *text("MIT").splitlines()]) + "code")
+    table = spark.createDataFrame([(path, held) for path, (_, held) in files.items()], "path string, text string")
+    assert {r.path: r.stated for r in licenses.find_licenses(table).collect()} == {path: name for path, (name, _) in files.items()}
+
+
 def test_filter_before_a_shuffle_keeps_all_wanted_rows(spark):
     hashes = spark.range(-3000, 3000).select(F.xxhash64("id").alias("key"), "id")
     edges = spark.createDataFrame([(-(2**63), 0), (2**63 - 1, 1), (0, 2), (-1, 3), (None, 4)], "key long, id long")
