@@ -308,12 +308,13 @@ def changelog_to_warehouse_stream(spark: SparkSession, folder: str) -> DataFrame
 def merge_log_into(spark: SparkSession, topic: str, target: str) -> None:
     """Apply a change log to a versioned user table as upserts and deletes.
 
-    Writes the next version and stores the greatest applied ``seq``.  The next run
-    applies only later changes, so running it again with the same log produces the
-    same table.  The log is read once: its end is noted while the version is written.
+    Writes the next version and stores the greatest applied ``seq``.  Changes can reach the
+    topic later than ones with a greater ``seq``, so every run reduces the whole log to the last
+    change of each id by position: a late change counts if it is its id's last, and running it
+    again with the same log produces the same table.  The topic must still hold all changes
+    since the first run.  The log is read once: its end is noted while the version is written.
     """
-    applied = tables.read_marker(spark, target, "last_applied_seq")
-    rows = change_rows_of(spark, topic, dedup=False, start_seq=None if applied is None else int(applied))
+    rows = change_rows_of(spark, topic, dedup=False)
     position = Observation()
     rows = rows.observe(position, F.max("_seq").alias("last"))
     merged = cl.merge_changes(tables.read_table(spark, target), rows)
