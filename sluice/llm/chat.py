@@ -2,9 +2,7 @@
 
 A conversation becomes one text in which every turn is marked.  Each assistant
 turn then gives a training example of its own: all turns before it are the
-context, and only the reply is trained on.  An example is a range of the
-conversation's text, so a long conversation is stored once however many
-examples it gives; ``examples`` spells the ranges out.
+context, and only the reply is trained on.
 
 Control characters inside roles and texts are followed by a backslash, so no
 text can imitate a turn mark and everything can be read back exactly.
@@ -54,8 +52,13 @@ def format_conversations(turns: DataFrame) -> DataFrame:
 
 def examples(conversations: DataFrame) -> DataFrame:
     """One row per assistant turn of formatted conversations: ``context``, and the ``reply`` to train on."""
-    rows = conversations.select("conv_id", "formatted", F.posexplode("targets").alias("example", "target"))
-    return rows.select("conv_id", "example", F.substring("formatted", F.lit(1), F.col("target.start")).alias("context"),
+    return _expanded(conversations, "conv_id").where("example IS NOT NULL")
+
+
+def _expanded(conversations: DataFrame, *kept: str) -> DataFrame:
+    """The examples with the named columns of their conversations; one without examples gives a row of nulls."""
+    rows = conversations.select(*kept, "formatted", F.posexplode_outer("targets").alias("example", "target"))
+    return rows.select(*kept, "example", F.substring("formatted", F.lit(1), F.col("target.start")).alias("context"),
                        F.substring("formatted", F.col("target.start") + 1, F.col("target.end") - F.col("target.start")).alias("reply"))
 
 
@@ -72,16 +75,17 @@ def read_turns(formatted: Column) -> Column:
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
-    """What the formatted conversations hold, read back from them: digests of all turns and of all trained text."""
-    found = format_conversations(turns)
-    read = found.select("conv_id", "formatted", read_turns(F.col("formatted")).alias("turns"), F.array_join(
-        F.transform("targets", lambda t: _unescape(F.substring("formatted", t.start + 1, t.end - t.start))), "").alias("loss"))
+    """Digests of all turns, read back from the formatted conversation, and of what its examples train on.
+
+    ``formatted_chars`` is the length of all examples of the conversation, each with its whole context.
+    """
+    read = format_conversations(turns).withColumn("turns", read_turns(F.col("formatted")))
     lines = F.array_join(F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
-    return read.select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(lines, 256).alias("turns_sha256"),
-        F.char_length("loss").cast("long").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
-        F.char_length("formatted").cast("long").alias("formatted_chars"),
-    )
+    read = read.withColumn("n_turns", F.size("turns").cast("long")).withColumn("turns_sha256", F.sha2(lines, 256))
+    rows = _expanded(read, "conv_id", "n_turns", "turns_sha256")
+    length = F.char_length("context") + F.char_length("reply") + len(CLOSE)
+    replies = F.sort_array(F.collect_list(F.struct("example", _unescape(F.col("reply")).alias("text"))))
+    found = rows.groupBy("conv_id", "n_turns", "turns_sha256").agg(replies.alias("replies"), F.coalesce(F.sum(length), F.lit(0)).alias("formatted_chars"))
+    found = found.withColumn("loss", F.array_join("replies.text", ""))
+    return found.select("conv_id", "n_turns", "turns_sha256", F.char_length("loss").cast("long").alias("loss_chars"),
+                        F.sha2("loss", 256).alias("loss_sha256"), "formatted_chars")

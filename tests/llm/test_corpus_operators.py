@@ -137,6 +137,18 @@ def test_chat_reads_back_what_was_formatted(spark):
         assert before.count(chat.CLOSE) == [t for c, t, role, _ in turns if c == e.conv_id and role == "assistant"][e.example] + 1
 
 
+def test_chat_digests_cover_an_example_for_each_reply(spark):
+    # Made-up turns.
+    turns = [(1, 0, "user", "hi"), (1, 1, "assistant", "a<b"), (1, 2, "user", "more"), (1, 3, "assistant", "c"), (2, 0, "user", "alone"), (None, 0, "assistant", None)]
+    rows = chat.conversation_digests(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
+    first = "### user: hi</turn>\n### assistant: a<\\b</turn>\n"
+    both = first + "### user: more</turn>\n### assistant: c</turn>\n"
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    assert {r.conv_id: (r.n_turns, r.loss_chars, r.loss_sha256, r.formatted_chars) for r in rows} == {
+        1: (4, 4, digest("a<bc"), len(first) + len(both)), 2: (1, 0, digest(""), 0), None: (1, 0, digest(""), len("### assistant: </turn>\n"))}
+    assert {r.conv_id: r.turns_sha256 for r in rows}[1] == digest("user\nhi\nassistant\na<b\nuser\nmore\nassistant\nc\n")
+
+
 def test_quality_ranks_held_out_documents(spark, documents):
     pick = random.Random(7)
     texts = [" ".join("spam!! BUY" for _ in range(90)) if i % 3 == 0 else _prose(pick, 200) + "." for i in range(200)] + [None, ""]
