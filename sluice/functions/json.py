@@ -8,6 +8,8 @@ is exactly one value does the reader reach the mark.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,3 +31,19 @@ def single_json_object(text: Column, parsed: Column) -> Column:
     """True when ``text`` (already trimmed), parsed by ``parse_object``, is exactly one JSON object."""
     complete = parsed["_corrupt"].isNull() & (parsed["_end"] == _mark(text))
     return text.startswith("{") & text.endswith("}") & F.coalesce(complete, F.lit(False))
+
+
+_NUMBER = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?"
+
+
+def number_as_written(text: Column, name: str, value: Column) -> Column:
+    """The ``value`` of a field as text; a JSON number keeps the digits it has in ``text``.
+
+    Spark's reader returns ``1.50`` as ``1.5``.  The number is looked up behind the field's name, and counts if it
+    has the same value.
+    """
+    key = rf'"{re.escape(name)}"[ \t\r\n]*:[ \t\r\n]*'
+    written = F.filter(F.regexp_extract_all(text, F.lit(f"{key}({_NUMBER})"), F.lit(1)),
+                       lambda n: n.try_cast("double") == value.try_cast("double"))
+    is_number = value.rlike(rf"^{_NUMBER}\z") & ~text.rlike(f'{key}"')
+    return F.when(is_number, F.coalesce(F.try_element_at(written, F.lit(1)), value)).otherwise(value)

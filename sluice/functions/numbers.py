@@ -35,7 +35,7 @@ def parse_int(text: Column, dtype: str = "int", trim: bool = True) -> Column:
 
 
 def parse_double(text: Column, allow_nan: bool = False, trim: bool = True) -> Column:
-    """Double from decimal text (and ``NaN`` when allowed), else null."""
+    """Double from decimal text (and ``NaN`` when allowed), else null; numbers beyond DOUBLE are none."""
     t = trim_pad(text) if trim else text
     # Plain decimals (digits, at most a point and a leading sign) skip the pattern.
     rest = F.translate(t, "0123456789", "")
@@ -45,7 +45,8 @@ def parse_double(text: Column, allow_nan: bool = False, trim: bool = True) -> Co
     ok = plain | t.rlike(DECIMAL_PATTERN)
     if allow_nan:
         ok = ok | (t == F.lit("NaN"))
-    return F.when(ok, _try_cast(t, "double"))
+    number = _try_cast(t, "double")
+    return F.when(ok & (F.abs(number) != F.lit(float("inf"))), number)
 
 
 def _try_cast(text: Column, dtype: str) -> Column:

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.functions.csv import csv_field, csv_tokens
-from sluice.functions.json import parse_object, single_json_object
+from sluice.functions.json import number_as_written, parse_object, single_json_object
 from sluice.functions.numbers import parse_double, parse_int, trim_pad
 from sluice.functions.text import is_blank_payload, is_valid_text, strip_bom, strip_line_end
 from sluice.functions.times import parse_local_time, parse_time_as
@@ -194,7 +194,7 @@ def _json_columns(fields: tuple[Field, ...]) -> dict:
     names = ", ".join(f"`{f.name}`: STRING" for f in fields)
     parsed = F.col("_json")
     raw = [parsed["v"][f.name] for f in fields]
-    typed = [_typed(trim_pad(r) if f.kind != "text" else r, f) for r, f in zip(raw, fields)]
+    typed = [_typed(trim_pad(r), f) if f.kind != "text" else number_as_written(text, f.name, r) for r, f in zip(raw, fields)]
     reason = (
         F.when(is_blank_payload(value), F.lit("empty"))
         .when(~is_valid_text(value), F.lit("encoding"))

@@ -113,7 +113,7 @@ def sensor_lines(rows: DataFrame) -> DataFrame:
 
 def stream_readings(
     spark: SparkSession,
-    topic: str,
+    topic: str | DataFrame,
     target: str,
     quarantine: str,
     checkpoint: str,
@@ -148,7 +148,7 @@ def stream_readings(
 
 def stream_readings_once(
     spark: SparkSession,
-    topic: str,
+    topic: str | DataFrame,
     target: str,
     quarantine: str,
     checkpoint: str,
@@ -213,7 +213,7 @@ def _hour(time: Column) -> Column:
 
 
 def stream_hour_parts(
-    spark: SparkSession, topic: str, readings: str, parts: str, quarantine: str, checkpoint: str,
+    spark: SparkSession, topic: str | DataFrame, readings: str, parts: str, quarantine: str, checkpoint: str,
     max_files_per_trigger: int | None = 1000,
 ) -> None:
     """Stream CSV sensor messages into a keyed readings table and keep its hourly parts beside it.
@@ -446,10 +446,11 @@ def sensor_csv_fail_fast(spark: SparkSession, folder: str) -> DataFrame:
             f"{root}/checkpoint-csv",
             fail_fast=True,
         )
-    except Exception as exc:  # the stop is the expected outcome on dirty input
-        text = str(exc)
-        cause = re.search(r"malformed message -?[0-9]+: [a-z_]+", text)
-        error = cause.group(0) if cause else text.split("\n")[0][:500]
+    except Exception as exc:
+        cause = re.search(r"malformed message -?[0-9]+: [a-z_]+", str(exc))
+        if cause is None:
+            raise
+        error = cause.group(0)  # the stop is the expected outcome on dirty input
     written = tables.read_table(spark, paths["readings"]).agg(F.count(F.lit(1)).alias("rows_written"))
     return written.select(
         F.lit(error is not None).alias("stopped"),

@@ -33,7 +33,7 @@ def student_lines(rows: DataFrame) -> DataFrame:
     return rows.select("msg_id", line.alias("line"))
 
 
-def stream_students(spark: SparkSession, topic: str, target: str, quarantine: str, checkpoint: str) -> None:
+def stream_students(spark: SparkSession, topic: str | DataFrame, target: str, quarantine: str, checkpoint: str) -> None:
     """Stream the student topic from its earliest message into an existing student table."""
     writer = ingest_batch_writer(
         decode_students,

@@ -23,7 +23,7 @@ from sluice.plans.common import REJECTS_SCHEMA, new_tables, table_path
 from sluice.plans.printing import export_text
 from sluice.sinks import tables
 from sluice.sources.topics import read_topic, stream_topic
-from sluice.streaming.ingest import ingest_batch_writer
+from sluice.streaming.ingest import ingest_batch_writer, load_label
 from sluice.streaming.runner import run_available, shared_dir
 
 # Source of the user table's changes: database and table, matched exactly.
@@ -34,6 +34,8 @@ CHANGE_COLUMNS = ["id", "name", "age", "_kind", "_seq", "_step"]
 SIGNED_SCHEMA = "id INT, name STRING, age INT, _seq BIGINT, _step INT, sign INT"
 # The last change row of every user, deleted ones included.
 STATE_SCHEMA = "id INT, is_add BOOLEAN, name STRING, age INT, _seq BIGINT, _step INT"
+# The same for users that began as rows of a snapshot.
+MERGED_SCHEMA = "id BIGINT, is_add BOOLEAN, name STRING, age INT, _seq BIGINT, _step INT"
 # Signed change rows after the rows of a snapshot, which have no position.
 SIGNED_TABLE_SCHEMA = "id BIGINT, name STRING, age INT, _seq BIGINT, _step INT, sign INT"
 SNAPSHOT_LOAD = "snapshot"
@@ -113,7 +115,7 @@ def kept_start(spark: SparkSession, topic: str) -> int:
 
 def stream_retractions(
     spark: SparkSession,
-    topic: str,
+    topic: str | DataFrame,
     target: str,
     quarantine: str,
     checkpoint: str,
@@ -138,45 +140,37 @@ def stream_retractions(
     run_available(stream_topic(spark, topic).writeStream.foreachBatch(writer), checkpoint)
 
 
-def stream_current_state(
-    spark: SparkSession, topic: str, target: str, checkpoint: str, buckets: int | None = None
-) -> None:
+def stream_current_state(spark: SparkSession, topic: str | DataFrame, target: str, checkpoint: str) -> None:
     """Maintain the current user table from the change stream.
 
-    ``target`` (``STATE_SCHEMA``) keeps the last change row of every id with its log position, those of
-    deleted ids included, so a late older change can neither overwrite nor revive an id.  Each batch is
-    reduced to one change per id and merged by position into the buckets its ids fall in.  Merging is
-    idempotent: a batch that runs again, or a whole topic read again from a new checkpoint, changes
-    nothing.  ``live_users`` reads the users that are left.  The first
-    version has ``buckets`` buckets if given, else a count sized from the topic's bytes;
-    the count doubles as the table grows.
+    ``target`` (``STATE_SCHEMA``) gets the last change of every id in each batch, with its log position,
+    deletions included; nothing stored is read or rewritten.  ``live_users`` takes the newest change of each
+    id, so a late older one can neither overwrite nor revive an id, and a batch that runs again, or a whole
+    topic read again from a new checkpoint, changes nothing.  Run ``drop_superseded`` from time to time.
     """
-    initial_buckets = buckets or tables.suggest_buckets(spark, topic)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        n = tables.bucket_count(spark, target) or initial_buckets
-        changes = cl.last_change_per_key(table_rows(cl.parse_envelopes(batch), dedup=False)).persist()
-        try:
-            # At most n values come back to the driver.
-            touched = [r[0] for r in changes.select(tables.bucket_of(F.col("id"), n)).distinct().collect()]
-            if touched:
-                merged = cl.newest_per_key(tables.read_table(spark, target, buckets=touched).unionByName(changes))
-                version = (tables.latest_version(spark, target) or 0) + 1
-                tables.write_version(merged, target, version, bucket_key="id", buckets=n, touched=touched)
-                tables.split_buckets(spark, target, "id")
-        finally:
-            changes.unpersist()
+    def add(batch: DataFrame, batch_id: int) -> None:
+        changes = cl.last_change_per_key(table_rows(cl.parse_envelopes(batch), dedup=False))
+        tables.write_load(changes, target, load_label(spark, "changes", checkpoint, batch_id), sort_by=["id"])
 
-    run_available(stream_topic(spark, topic).writeStream.foreachBatch(merge), checkpoint)
+    run_available(stream_topic(spark, topic).writeStream.foreachBatch(add), checkpoint)
 
 
 def live_users(spark: SparkSession, target: str) -> DataFrame:
-    """The users of a table kept by ``stream_current_state`` whose last change is an addition."""
-    return tables.read_table(spark, target).where("is_add").select("id", "name", "age")
+    """The users of a table of last changes whose newest change is an addition."""
+    return cl.newest_per_key(tables.read_table(spark, target)).where("is_add").select("id", "name", "age")
+
+
+def drop_superseded(spark: SparkSession, target: str) -> None:
+    """Rewrite a table of last changes with only the newest of each id, deletions included."""
+    loads = tables.current_loads(spark, target)
+    stored = tables.read_table(spark, target, with_load=True).where(F.col(tables.LOAD_COLUMN).isin(loads))
+    if len(loads) > 1:
+        tables.replace_loads(cl.newest_per_key(stored.drop(tables.LOAD_COLUMN)), target, loads)
 
 
 def stream_signed_changes(
-    spark: SparkSession, snapshot: DataFrame, topic: str, target: str, quarantine: str, checkpoint: str
+    spark: SparkSession, snapshot: DataFrame, topic: str | DataFrame, target: str, quarantine: str, checkpoint: str
 ) -> None:
     """Stream user changes as signed rows into a table that can only append (``SIGNED_TABLE_SCHEMA``).
 
@@ -270,17 +264,11 @@ def changelog_append(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_snapshot_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """The user snapshot with the whole change log merged in.
-
-    The snapshot is loaded as version 1 of the target; the merge writes
-    version 2 and records the last applied log position beside the table.
-    """
-    snapshot = spark.read.parquet(table_path(folder, "user_info")).select("id", "name", "age")
-    _, paths = new_tables(spark, "user-snapshot-merge", users="id BIGINT, name STRING, age INT")
-    target = paths["users"]
-    tables.write_version(snapshot, target, 1)
-    merge_log_into(spark, _topic(folder), target)
-    return tables.read_table(spark, target)
+    """The user snapshot with the whole change log merged in."""
+    _, paths = new_tables(spark, "user-snapshot-merge", users=MERGED_SCHEMA)
+    load_snapshot(spark.read.parquet(table_path(folder, "user_info")), paths["users"])
+    merge_log_into(spark, _topic(folder), paths["users"])
+    return live_users(spark, paths["users"])
 
 
 def user_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -305,24 +293,26 @@ def changelog_to_warehouse_stream(spark: SparkSession, folder: str) -> DataFrame
     return users_by_sign(tables.read_table(spark, paths["changes"]))
 
 
+def load_snapshot(snapshot: DataFrame, target: str) -> None:
+    """Begin a merged user table (``MERGED_SCHEMA``) with a snapshot, whose rows are older than every change."""
+    first = [F.lit(-1).cast("bigint").alias("_seq"), F.lit(0).alias("_step")]
+    tables.write_load(snapshot.select("id", F.lit(True).alias("is_add"), "name", "age", *first), target, SNAPSHOT_LOAD)
+
+
 def merge_log_into(spark: SparkSession, topic: str, target: str) -> None:
-    """Apply a change log to a versioned user table as upserts and deletes.
+    """Apply a change log to a merged user table as upserts and deletes; ``live_users`` reads it.
 
-    Writes the next version and stores the greatest applied ``seq``.  Changes can reach the
-    topic later than ones with a greater ``seq``, so every run reduces the whole log to the last
-    change of each id by position: a late change counts if it is its id's last, and running it
-    again with the same log produces the same table.  The topic must still hold all changes
-    since the first run.  The log is read once: its end is noted while the version is written.
+    The log is reduced to the last change of each id, and those that the table lacks are added to it
+    with their positions, so a run with the same log adds nothing and a change that reaches the topic late
+    still counts if it is its id's last.  The greatest applied ``seq`` is noted beside the table.
     """
-    rows = change_rows_of(spark, topic, dedup=False)
     position = Observation()
-    rows = rows.observe(position, F.max("_seq").alias("last"))
-    merged = cl.merge_changes(tables.read_table(spark, target), rows)
-    version = (tables.latest_version(spark, target) or 0) + 1
-    tables.write_version(merged, target, version)
-    last = position.get["last"]
-    if last is not None:
-        tables.write_marker(spark, target, "last_applied_seq", str(last))
+    rows = change_rows_of(spark, topic, dedup=False).observe(position, F.max("_seq").alias("last"))
+    last = cl.last_change_per_key(rows.withColumn("id", F.col("id").cast("bigint")))
+    known = tables.read_table(spark, target).select("id", "_seq", "_step")
+    tables.append(last.join(known, ["id", "_seq", "_step"], "left_anti"), target)
+    if position.get["last"] is not None:
+        tables.write_marker(spark, target, "last_applied_seq", str(position.get["last"]))
 
 
 def cdc_full_retract_print(spark: SparkSession, folder: str) -> DataFrame:

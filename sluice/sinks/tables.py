@@ -7,16 +7,8 @@ overwrite), so writing the same load again, for example a streaming batch
 that is re-executed after a failure, leaves the table as if written once.
 New labels add rows; nothing is ever updated in place.
 
-Tables whose rows are replaced as a whole (a current-state table after a
-merge) are written as numbered versions instead: each version is a complete
-snapshot in its own ``load=v<version>`` partition, committed by a small marker
-file, and readers prune to the newest committed version.
-
-A versioned table may also be bucketed by a hash of its key.  Each version
-then rewrites only the buckets it changes, under ``load=v<version>/bucket=<b>``,
-and its commit marker maps every bucket to the version that holds it, so a
-reader opens one marker and prunes to exactly the current files; an update
-touching a few keys costs a few buckets, not the whole table.
+A table with a key whose rows change keeps every row's newest change with its
+position instead, and readers take the newest of each key.
 
 Loads can be replaced by a merged one, which holds their rows in fewer files
 (``compact``) or those that are left of them (``replace_loads``).  A small
@@ -26,9 +18,8 @@ that runs again afterwards adds nothing.  Files of replaced loads are not delete
 here; ``replaced_loads`` lists the folders for the storage's own clean-up.
 
 Metadata lives in files whose names start with ``_``, which Spark's readers
-skip: ``_table.json`` holds the declared schema, ``_version_<n>`` marks a
-committed version (for a bucketed table, with its bucket map) and ``_merge_<n>``
-a committed exchange of loads.
+skip: ``_table.json`` holds the declared schema and ``_merge_<n>`` marks a committed
+exchange of loads.
 """
 
 from __future__ import annotations
@@ -37,20 +28,16 @@ import json
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sluice.operators.conform import conform
 
 LOAD_COLUMN = "load"
-BUCKET_COLUMN = "bucket"
 _SCHEMA_FILE = "_table.json"
-_VERSION_PREFIX = "_version_"
 _MERGE_PREFIX = "_merge_"
 _MERGED_LOAD = "merged"
-#: Size of the files of a bucket that one task rewrites well.
-BUCKET_BYTES = 256 << 20
 
 
 class TableError(RuntimeError):
@@ -119,10 +106,6 @@ def _numbers(entries: list[str], prefix: str) -> list[int]:
     return sorted(int(name[len(prefix):]) for name in entries if name.startswith(prefix))
 
 
-def _committed_versions(spark: SparkSession, path: str) -> list[int]:
-    return _numbers(_entries(spark, path), _VERSION_PREFIX)
-
-
 def _merges(spark: SparkSession, path: str, entries: list[str]) -> tuple[int, set[str], set[str]]:
     """Number of the newest committed merge, all replaced labels, all committed merged labels."""
     numbers = _numbers(entries, _MERGE_PREFIX)
@@ -161,118 +144,18 @@ def is_replaced(spark: SparkSession, path: str, label: str) -> bool:
     return label in _merges(spark, path, _entries(spark, path))[1]
 
 
-def latest_version(spark: SparkSession, path: str) -> int | None:
-    versions = _committed_versions(spark, path)
-    return versions[-1] if versions else None
-
-
-def _version_label(version: int) -> str:
-    return f"v{version:012d}"
-
-
-def _bucket_map(spark: SparkSession, path: str, version: int) -> dict[int, int] | None:
-    text = _read_small_file(spark, f"{path.rstrip('/')}/{_VERSION_PREFIX}{version:012d}")
-    if not text:
-        return None
-    return {int(b): int(v) for b, v in json.loads(text)["bucket_versions"].items()}
-
-
-def bucket_count(spark: SparkSession, path: str, before_version: int | None = None) -> int | None:
-    """Bucket count fixed by a bucketed table's versions (below ``before_version``), if any."""
-    versions = _committed_versions(spark, path)
-    if before_version is not None:
-        versions = [v for v in versions if v < before_version]
-    if not versions:
-        return None
-    text = _read_small_file(spark, f"{path.rstrip('/')}/{_VERSION_PREFIX}{versions[-1]:012d}")
-    return int(json.loads(text)["buckets"]) if text else None
-
-
-def split_buckets(spark: SparkSession, path: str, key: str, bytes_per_bucket: int = BUCKET_BYTES) -> bool:
-    """Give a bucketed table more buckets once they outgrow ``bytes_per_bucket``; returns whether it did.
-
-    The buckets that the newest version wrote stand for all.  While they hold more than twice
-    that size on average, the count doubles; the rows then move to a new version.
-    """
-    version = latest_version(spark, path)
-    bucket_map = _bucket_map(spark, path, version)
-    fs, _ = _fs(spark, path)
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{LOAD_COLUMN}={_version_label(version)}")
-    if not fs.exists(folder):  # a version without rows
-        return False
-    size = fs.getContentSummary(folder).getLength() / list(bucket_map.values()).count(version)
-    current = buckets = bucket_count(spark, path)
-    while size > 2 * bytes_per_bucket:
-        buckets *= 2
-        size /= 2
-    if buckets > current:
-        write_version(read_table(spark, path), path, version + 1, bucket_key=key, buckets=buckets)
-    return buckets > current
-
-
-def suggest_buckets(spark: SparkSession, source: str, bytes_per_bucket: int = BUCKET_BYTES,
-                    lowest: int = 8, highest: int = 4096) -> int:
-    """A power-of-two bucket count for a table fed from ``source``: about one bucket per
-    ``bytes_per_bucket`` of source files, within ``[lowest, highest]``.  Uses file sizes only."""
-    fs, hpath = _fs(spark, source)
-    size = fs.getContentSummary(hpath).getLength()
-    n = lowest
-    while n < highest and n * bytes_per_bucket < size:
-        n *= 2
-    return n
-
-
-def bucket_of(key: Column, buckets: int) -> Column:
-    """Bucket number of a key: a stable 64-bit hash modulo the bucket count."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-
-
-def read_table(
-    spark: SparkSession,
-    path: str,
-    with_load: bool = False,
-    before_version: int | None = None,
-    buckets: list[int] | None = None,
-) -> DataFrame:
-    """Rows of a table with their declared columns and types.
-
-    For a versioned table only the newest committed version is read (with
-    ``before_version``, the newest one below it); for a bucketed one, each
-    bucket from the version that last wrote it, optionally only ``buckets``.
-    The filters are on partition columns, so nothing else is opened.
-    """
+def read_table(spark: SparkSession, path: str, with_load: bool = False) -> DataFrame:
+    """Rows of a table with their declared columns and types; only current loads are opened."""
     schema = table_schema(spark, path)
     entries = _entries(spark, path)
-    versions = _numbers(entries, _VERSION_PREFIX)
     labels = _loads(entries)
-    current = labels if versions else _current(labels, *_merges(spark, path, entries)[1:])
-    if before_version is not None:
-        versions = [v for v in versions if v < before_version]
+    current = _current(labels, *_merges(spark, path, entries)[1:])
     full = StructType(list(schema.fields)).add(LOAD_COLUMN, "string")
-    bucket_map = _bucket_map(spark, path, versions[-1]) if versions else None
-    if bucket_map is not None:
-        full = full.add(BUCKET_COLUMN, "integer")
     if current == labels:
         df = spark.read.schema(full).option("basePath", path).parquet(path)
     else:
         df = _read_loads(spark, path, full, current)
-    if bucket_map is not None:
-        wanted = {b: v for b, v in bucket_map.items() if buckets is None or b in set(buckets)}
-        by_version: dict[int, list[int]] = {}
-        for b, v in wanted.items():
-            by_version.setdefault(v, []).append(b)
-        keep = F.lit(False)
-        for v, bs in sorted(by_version.items()):
-            keep = keep | ((F.col(LOAD_COLUMN) == F.lit(_version_label(v))) & F.col(BUCKET_COLUMN).isin(*sorted(bs)))
-        df = df.where(keep)
-    elif versions:
-        df = df.where(F.col(LOAD_COLUMN) == F.lit(_version_label(versions[-1])))
-    elif before_version is not None and latest_version(spark, path) is not None:
-        df = df.where(F.lit(False))
-    cols = [F.col(f.name) for f in schema.fields]
-    if with_load:
-        cols.append(F.col(LOAD_COLUMN))
-    return df.select(*cols)
+    return df.select(*full.fieldNames() if with_load else schema.fieldNames())
 
 
 def _read_loads(spark: SparkSession, path: str, schema: StructType, labels: list[str]) -> DataFrame:
@@ -332,8 +215,6 @@ def write_load(df: DataFrame, path: str, label: str, by: str = "name", sort_by:
 def _write_partition(df: DataFrame, path: str, label: str, by: str = "name", sort_by: list[str] | None = None) -> None:
     spark = df.sparkSession
     schema = table_schema(spark, path)
-    if latest_version(spark, path) is not None:
-        raise TableError(f"{path} is a versioned table; write it with write_version")
     rows = bind(df, schema, by).withColumn(LOAD_COLUMN, F.lit(label))
     if sort_by:
         rows = rows.sortWithinPartitions(*sort_by)
@@ -416,45 +297,6 @@ def compact(spark: SparkSession, path: str, file_bytes: int = 256 << 20, sort_by
     return replace_loads(rows, path, small, sort_by=sort_by)
 
 
-def write_version(
-    df: DataFrame,
-    path: str,
-    version: int,
-    by: str = "name",
-    bucket_key: str | None = None,
-    buckets: int = 0,
-    touched: list[int] | None = None,
-) -> None:
-    """Write a new version of a versioned table and commit it.
-
-    Without ``bucket_key`` the rows are the complete new snapshot.  With it,
-    the rows are the complete new content of the ``touched`` buckets (all
-    buckets when None); other buckets carry over from the previous version.
-    Re-writing a version that was not committed replaces the partial attempt.
-    """
-    spark = df.sparkSession
-    schema = table_schema(spark, path)
-    rows = bind(df, schema, by).withColumn(LOAD_COLUMN, F.lit(_version_label(version)))
-    partitions = [LOAD_COLUMN]
-    marker = ""
-    if bucket_key is not None:
-        # One task per bucket, so each rewritten bucket is one file rather than one per task.
-        rows = rows.withColumn(BUCKET_COLUMN, bucket_of(F.col(bucket_key), buckets)).repartition(BUCKET_COLUMN)
-        partitions.append(BUCKET_COLUMN)
-        previous = [v for v in _committed_versions(spark, path) if v < version]
-        bucket_map = (_bucket_map(spark, path, previous[-1]) if previous else None) or {}
-        for b in (touched if touched is not None else range(buckets)):
-            bucket_map[int(b)] = version
-        marker = json.dumps({"buckets": buckets, "bucket_versions": {str(b): v for b, v in bucket_map.items()}})
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partitions)
-        .parquet(path)
-    )
-    _write_small_file(spark, f"{path.rstrip('/')}/{_VERSION_PREFIX}{version:012d}", marker)
-
-
 def write_marker(spark: SparkSession, path: str, name: str, text: str) -> None:
     """Store a small named note (such as the last applied log position) beside a table."""
     _write_small_file(spark, f"{path.rstrip('/')}/_{name}", text)

@@ -71,30 +71,41 @@ def read_topic(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_topic(
     spark: SparkSession,
-    path: str,
+    topic: str | DataFrame,
     max_files_per_trigger: int | None = 1000,
     max_bytes_per_trigger: str | None = None,
     max_file_age: str = "100000d",
+    archive: str | None = None,
 ) -> DataFrame:
     """Unbounded read of a topic from its earliest message.
 
+    ``topic`` is the path of its message files, or a stream with the columns of a
+    topic, such as one from ``stream_broker``, which is returned as it is.
+
     ``max_files_per_trigger`` / ``max_bytes_per_trigger`` bound the size of a
     micro-batch, so a job started on a large backlog works through it in
     batches of bounded size instead of one batch holding everything.
     Spark's file source skips files that are older than ``max_file_age``
     relative to the newest one once the first batch has run.  File times say
     little about when a message arrived, so the default is an age that no file
-    has; the driver then remembers every file of the topic.
+    has; the driver then remembers every file of the topic.  A topic that only
+    this stream reads can name a folder as ``archive``: files move there, under their
+    own paths, after the batch that follows theirs, so neither the listing nor the
+    driver's memory grows with the topic's age.
     """
+    if isinstance(topic, DataFrame):
+        return topic
     reader = spark.readStream.schema(TOPIC_SCHEMA).option("maxFileAge", max_file_age)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     if max_bytes_per_trigger:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
-    if _is_file(spark, path):
-        directory, name = posixpath.split(path.rstrip("/"))
+    if archive:
+        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive)
+    if _is_file(spark, topic):
+        directory, name = posixpath.split(topic.rstrip("/"))
         return reader.option("pathGlobFilter", name).parquet(directory)
-    return reader.parquet(path)
+    return reader.parquet(topic)
 
 
 # Bits of a message id taken by the offset inside a broker partition; the

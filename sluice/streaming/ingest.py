@@ -120,17 +120,21 @@ def ingest_batch_writer(
             tables.write_load(rows, target, label, by=bind_by)
             return
         decoded = decoded.persist()
+        cached = [decoded]
         try:
             if quarantine is not None:
                 tables.write_load(new_rejects(rejects(decoded), quarantine, label), quarantine, label)
             rows = shape(accepted(decoded))
             if keys:
-                rows = rows.dropDuplicates(keys)
-                rows = rows.join(existing_keys(target, keys, rows, label), keys, "left_anti")
+                # Read for its key ranges, for the lookup and for the write.
+                distinct = rows.dropDuplicates(keys).persist()
+                cached.append(distinct)
+                rows = distinct.join(existing_keys(target, keys, distinct, label), keys, "left_anti")
             if derive is not None:
                 derive(rows, label)
             tables.write_load(rows, target, label, by=bind_by, sort_by=keys or None)
         finally:
-            decoded.unpersist()
+            for frame in cached:
+                frame.unpersist()
 
     return write

@@ -1,7 +1,7 @@
 import uuid
 
 from sluice.__main__ import main
-from sluice.plans import sensors
+from sluice.plans import sensors, users
 from sluice.plans.common import table_path
 from sluice.plans.printing import read_text
 from sluice.sinks import jdbc, tables
@@ -30,12 +30,26 @@ def test_cli_prints_a_topic(spark, sf, scratch):
     assert read_text(spark, f"{scratch}/text").count() == sensors.sensor_json_decode(spark, sf).count()
 
 
-def test_cli_copies_and_prints_a_database_table(spark, scratch):
+def test_cli_copies_and_prints_a_database_table(spark, scratch, monkeypatch):
     source, target = (f"jdbc:derby:memory:cli-{uuid.uuid4().hex};create=true" for _ in range(2))
     for url in (source, target):
-        jdbc.execute(spark, url, ["CREATE TABLE users (id INTEGER, name CLOB)"])
-    jdbc.execute(spark, source, ["INSERT INTO users VALUES (1, 'a'), (2, NULL)"])
-    columns = ["--table", "users", "--schema", "id INT, name STRING", "--key", "id"]
+        jdbc.execute(spark, url, ["CREATE TABLE users (id INTEGER, name CLOB, age INTEGER)"])
+    jdbc.execute(spark, source, ["INSERT INTO users VALUES (1, 'a', 3), (2, NULL, NULL)"])
+    columns = ["--table", "APP.users", "--schema", "id INT, name STRING", "--key", "id"]
     main(["copy-table", "--url", source, *columns, "--target-url", target, "--target-table", "users"])
-    main(["print-table", "--url", target, *columns, "--text", f"{scratch}/text"])
+    monkeypatch.setenv("READER_PASSWORD", "made up for the test")
+    main(["print-table", "--url", target, *columns, "age", "--text", f"{scratch}/text", "--user", "reader", "--password-env", "READER_PASSWORD"])
     assert sorted(r.line for r in read_text(spark, f"{scratch}/text").collect()) == ["+I[1, a]", "+I[2, null]"]
+
+
+def test_cli_streams_a_topic_into_a_database(spark, sf, scratch):
+    url = f"jdbc:derby:memory:cli-{uuid.uuid4().hex};create=true"
+    jdbc.execute(spark, url, ["CREATE TABLE r (msg_id BIGINT NOT NULL PRIMARY KEY, time_stamp TIMESTAMP, value DOUBLE, quality_stamp INTEGER, tag_id INTEGER)",
+                              "CREATE TABLE users (id INTEGER NOT NULL PRIMARY KEY, name CLOB, age INTEGER)"])
+    main(["create-table", f"{scratch}/rejects", "msg_id BIGINT, reason STRING, payload BINARY"])
+    main(["ingest-database", "--format", "json", "--topic", table_path(sf, "sensor_json_topic"), "--url", url, "--table", "r",
+          "--quarantine", f"{scratch}/rejects", "--checkpoint", f"{scratch}/ck"])
+    assert spark.read.jdbc(url, "r").count() == sensors.sensor_json_exactly_once(spark, sf).count()
+    main(["replicate", "--topic", table_path(sf, "user_change_topic"), "--url", url, "--table", "users", "--applied", "applied",
+          "--checkpoint", f"{scratch}/ck-users"])
+    assert spark.read.jdbc(url, "users").count() == users.current_state(spark, sf).count()

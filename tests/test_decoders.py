@@ -187,3 +187,11 @@ def test_conform_never_changes_a_number(spark):
             conform(spark.sql(f"SELECT {value} AS v"), f"v {declared}").collect()
     fine = conform(spark.sql("SELECT double('NaN') AS a, 2.0D AS b, 1.23D AS c"), "a FLOAT, b INT, c DECIMAL(10,2)").first()
     assert fine.a != fine.a and fine.b == 2 and float(fine.c) == 1.23
+
+
+def test_json_numbers_in_text_fields_keep_their_digits(spark):
+    # Made-up messages whose time is no text.
+    values = {"1.50": "1.50", "1e3": "1e3", "-0.10": "-0.10", '"1.50"': "1.50", "true": "true", "1772409600000": "1772409600000", "null": None}
+    rows = [(i, bytearray(f'{{"TagId": 1, "TimeStamp" : {v}, "x": {{"TimeStamp": 9.90}}}}'.encode())) for i, v in enumerate(values)]
+    decoded = sensors.decode_sensor_json(spark.createDataFrame(rows, "msg_id BIGINT, value BINARY")).orderBy("msg_id").collect()
+    assert [r.TimeStamp for r in decoded] == list(values.values())

@@ -77,6 +77,16 @@ def test_records_of_both_formats_load_the_same_rows(spark, sf, scratch):
         sensors.stream_readings(spark, scratch, scratch, scratch, scratch, record_format="xml")
 
 
+@pytest.mark.parametrize("record_format", ["csv", "json", None])
+def test_numbers_beyond_double_are_rejected(spark, scratch, record_format):
+    for name, schema in (("readings", READINGS_SCHEMA), ("quarantine", REJECTS_SCHEMA)):
+        tables.create_table(spark, f"{scratch}/{name}", schema)
+    _messages(spark, f"{scratch}/topic", *((i, f"t,2026-03-02 05:10:00,{value},192,7") for i, value in enumerate(["1e999", "-1e400", "NaN", "1.7e308"])))
+    sensors.stream_readings(spark, f"{scratch}/topic", f"{scratch}/readings", f"{scratch}/quarantine", f"{scratch}/ck", record_format=record_format)
+    assert {(r.msg_id, r.reason) for r in tables.read_table(spark, f"{scratch}/quarantine").collect()} == {(0, "bad_number"), (1, "bad_number")}
+    assert sorted(str(r.value) for r in tables.read_table(spark, f"{scratch}/readings").collect()) == ["1.7e+308", "nan"]
+
+
 def _messages(spark, path, *messages):
     """Add a message file; the sensor records are made up for the test."""
     rows = [(i, "t", None, None, bytearray(value.encode())) for i, value in messages]

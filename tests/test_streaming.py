@@ -6,13 +6,13 @@ from pathlib import Path
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from sluice.operators import changelog as cl
 from sluice.operators.decode import accepted
 from sluice.plans import sensors, users
 from sluice.plans.common import KEYED_READINGS_SCHEMA, READINGS_SCHEMA, REJECTS_SCHEMA, table_path
 from sluice.sinks import tables
-from sluice.sources.topics import TOPIC_SCHEMA
+from sluice.sources.topics import TOPIC_SCHEMA, from_broker_columns, stream_topic
 from sluice.streaming.ingest import ingest_batch_writer
+from sluice.streaming.runner import run_available
 
 
 def _split_topic(spark, folder, name, target_dir, parts, order_by="msg_id", descending=False):
@@ -97,9 +97,13 @@ def test_current_state_stream_with_changes_in_reverse_order(spark, sf, scratch):
         users.stream_current_state(spark, topic, target, f"{scratch}/ck")
     want = sorted(tuple(r) for r in users.current_state(spark, sf).collect())
     assert sorted(tuple(r) for r in users.live_users(spark, target).collect()) == want
-    # Reading everything again from a new checkpoint changes nothing.
+    # Reading everything again from a new checkpoint changes nothing, and neither does dropping old changes.
     users.stream_current_state(spark, topic, target, f"{scratch}/ck-new")
     assert sorted(tuple(r) for r in users.live_users(spark, target).collect()) == want
+    users.drop_superseded(spark, target)
+    stored = tables.read_table(spark, target)
+    assert stored.count() == stored.select("id").distinct().count()
+    assert sorted(tuple(r) for r in users.live_users(spark, target).collect()) == want
 
 
 def test_retract_print_keeps_its_start_across_restarts(spark, sf, scratch):
@@ -140,16 +144,21 @@ def test_json_to_warehouse_rejects_bad_times(spark, sf):
     assert sensors.sensor_json_to_warehouse(spark, sf).count() == times.count() - bad_time
 
 
-def test_replayed_state_batch_rebuilds_the_same_version(spark, scratch):
-    target = f"{scratch}/users"
-    tables.create_table(spark, target, "id INT, name STRING, age INT")
-    schema = "id INT, is_add BOOLEAN, name STRING, age INT, _seq BIGINT, _step INT"
-    first = spark.createDataFrame([(1, True, "a", 1, 1, 1), (2, True, "b", 2, 2, 1)], schema)
-    second = spark.createDataFrame([(1, False, "a", 1, 3, 0), (3, True, "c", 3, 4, 1)], schema)
-    for batch_id, updates in ((0, first), (1, second), (1, second)):
-        current = tables.read_table(spark, target, before_version=batch_id + 1)
-        tables.write_version(cl.apply_last_changes(current, updates), target, batch_id + 1)
-    assert sorted(tuple(r) for r in tables.read_table(spark, target).collect()) == [(2, "b", 2), (3, "c", 3)]
+def test_archived_files_leave_the_topic(spark, scratch):
+    topic, archive = f"{scratch}/topic", f"{scratch}/archive"
+    seen = []
+
+    def run():
+        stream = stream_topic(spark, topic, archive=archive)
+        run_available(stream.writeStream.foreachBatch(lambda batch, _: seen.extend(r.msg_id for r in batch.collect())), f"{scratch}/ck")
+
+    for i in range(1, 5):
+        _messages(spark, topic, (i, _record(i)))
+        run()
+    deadline = time.time() + 60
+    while len(files := [f for f in os.listdir(topic) if f.endswith(".parquet")]) > 2 and time.time() < deadline:
+        time.sleep(0.2)
+    assert seen == [1, 2, 3, 4] and len(files) <= 2
 
 
 def _messages(spark, path, *messages):
@@ -208,3 +217,15 @@ def test_old_file_that_arrives_late_is_read(spark, scratch):
             os.utime(data, (time.time() - age * 86400,) * 2)
         sensors.stream_readings(spark, f"{scratch}/topic", target, quarantine, f"{scratch}/ck")
     assert sorted(r.tag_id for r in tables.read_table(spark, target).collect()) == [1, 2]
+
+
+def test_jobs_take_a_stream_of_broker_messages(spark, scratch):
+    # Records with the columns of a broker's source, read from files; made up for the test.
+    columns = "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP"
+    rows = [(None, bytearray(_record(i).encode()), "t", i % 2, i, None) for i in range(6)]
+    spark.createDataFrame(rows, columns).write.parquet(f"{scratch}/records")
+    for name, schema in (("readings", READINGS_SCHEMA), ("quarantine", REJECTS_SCHEMA)):
+        tables.create_table(spark, f"{scratch}/{name}", schema)
+    messages = from_broker_columns(spark.readStream.schema(columns).parquet(f"{scratch}/records"))
+    sensors.stream_readings(spark, messages, f"{scratch}/readings", f"{scratch}/quarantine", f"{scratch}/ck")
+    assert sorted(r.tag_id for r in tables.read_table(spark, f"{scratch}/readings").collect()) == list(range(6))

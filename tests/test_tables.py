@@ -1,6 +1,3 @@
-from pyspark.sql import functions as F
-
-from sluice.operators import changelog as cl
 from sluice.sinks import tables
 
 
@@ -18,44 +15,6 @@ def test_loads_replace_themselves(spark, scratch):
     assert len(_rows(spark, path)) == 3
 
 
-def test_bucketed_versions_rewrite_only_touched_buckets(spark, scratch):
-    path = f"{scratch}/state"
-    tables.create_table(spark, path, "id INT, name STRING, age INT")
-    n = 8
-    base = spark.createDataFrame([(i, f"n{i}", i) for i in range(100)], "id INT, name STRING, age INT")
-    tables.write_version(base, path, 1, bucket_key="id", buckets=n)
-    schema = "id INT, is_add BOOLEAN, name STRING, age INT, _seq BIGINT, _step INT"
-    updates = spark.createDataFrame([(5, True, "five", 50, 1, 1), (7, False, "n7", 7, 2, 0), (500, True, "new", 1, 3, 1)],
-                                    schema)
-    touched = [r[0] for r in updates.select(tables.bucket_of(F.col("id"), n)).distinct().collect()]
-    for _ in range(2):
-        current = tables.read_table(spark, path, before_version=2, buckets=touched)
-        tables.write_version(cl.apply_last_changes(current, updates), path, 2, bucket_key="id", buckets=n,
-                             touched=touched)
-    want = sorted([(i, f"n{i}", i) for i in range(100) if i not in (5, 7)] + [(5, "five", 50), (500, "new", 1)])
-    assert _rows(spark, path) == want
-    assert len(_rows(spark, path, before_version=2)) == 100
-    plan = tables.read_table(spark, path)._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan or "partition" in plan.lower()
-    files_v2 = spark.read.parquet(path).where(F.col("load") == "v000000000002").select("bucket").distinct().count()
-    assert files_v2 == len(touched) < n
-
-
-def test_buckets_double_as_the_table_grows(spark, scratch):
-    path = f"{scratch}/growing"
-    tables.create_table(spark, path, "id INT, name STRING")
-    rows = spark.range(4000).selectExpr("CAST(id AS INT) AS id", "sha2(CAST(id AS STRING), 256) AS name")
-    tables.write_version(rows, path, 1, bucket_key="id", buckets=2)
-    want = _rows(spark, path)
-    assert not tables.split_buckets(spark, path, "id")
-    assert tables.split_buckets(spark, path, "id", bytes_per_bucket=20_000)
-    n = tables.bucket_count(spark, path)
-    assert n > 2 and n & (n - 1) == 0
-    assert _rows(spark, path) == want
-    one = tables.read_table(spark, path, buckets=[1])
-    assert 0 < one.count() == one.where(tables.bucket_of(F.col("id"), n) == 1).count()
-
-
 def test_print_table_exports_as_text(spark, sf, scratch):
     from sluice.plans.printing import export_text, read_text, write_lines
     from sluice.plans.warehouse import reading_lines, readings
