@@ -3,7 +3,8 @@
 A text is cut into words by the vocabulary's split pattern.  The distinct words
 of a batch become rows of (word, position, token); a recursive query joins
 neighbouring tokens to the merge table and contracts, in every word, the
-leftmost pair of the lowest rank until no pair is left.  Decoding joins token
+leftmost pair of the lowest rank until no pair is left.  Long words are contracted in
+parts, and the ends of neighbouring parts again until their tokens fit.  Decoding joins token
 ids to their bytes and puts these together in order of position.
 
 Nothing is shuffled: each partition is encoded where it is read, and a lost
@@ -14,7 +15,7 @@ from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 from functools import lru_cache
 from itertools import islice
 
@@ -39,12 +40,16 @@ _STRETCH = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 SLICE_BYTES = 4_000_000
 #: Stretches of text whose ids a Python worker remembers; beyond it, it forgets the half met last, mostly rare ones.
 REMEMBERED = 500_000
-#: Longer words are first cut where no token can span, and then contract many pairs in one step.
-LONG_WORD = 64
+#: Longer words are contracted in parts of ``PART`` letters.
+LONG_WORD, PART = 64, 24
+#: Tokens on each side of a border between parts that are contracted again at first.
+BORDER = 4
+#: Rows of all steps that one query may make; a word of n letters makes n * n / 2 at most.
+QUERY_ROWS = 2_000_000
 
 #: From ``letters`` (word, pos, token): each step contracts one pair of every word.  A row knows the token
 #: after it and its pair's rank and place in one number, so only the two rows beside a new token look it up.
-SHORT_WORDS_SQL = """
+CONTRACT_SQL = """
 WITH RECURSIVE state AS (
     SELECT 0 AS step, a.word, a.pos, a.token, b.token AS following, (m.merged::BIGINT << 32) | a.pos AS pair
     FROM letters a
@@ -72,35 +77,6 @@ FROM state JOIN (SELECT word, step FROM state GROUP BY word, step HAVING count(p
 ORDER BY word, pos
 """
 
-#: The same for long words: a step contracts every pair of the lowest rank that does not overlap one
-#: to its left.  Where the new token could form a pair of a lower rank still, it contracts the leftmost only.
-LONG_WORDS_SQL = """
-WITH RECURSIVE state AS (
-    SELECT 0 AS step, word, pos, token, m.merged AS rank, m.alone, min(m.merged) OVER (PARTITION BY word) AS low
-    FROM (SELECT *, lead(token) OVER (PARTITION BY word ORDER BY pos) AS following FROM letters)
-    LEFT JOIN merges m ON m.sides = (token::BIGINT << 32) | following
-    UNION ALL
-    (WITH runs AS (
-        SELECT *, coalesce(rank = low, false) AS lowest,
-               sum((rank IS DISTINCT FROM low)::INT) OVER (PARTITION BY word ORDER BY pos) AS run
-        FROM state WHERE low IS NOT NULL
-    ), chosen AS (
-        SELECT *, lowest AND row_number() OVER (PARTITION BY word, run, lowest ORDER BY pos) % 2 = 1
-               AND (NOT alone OR pos = min(CASE WHEN lowest THEN pos END) OVER (PARTITION BY word)) AS taken
-        FROM runs
-    ), contracted AS (
-        SELECT *, lead(token) OVER (PARTITION BY word ORDER BY pos) AS following
-        FROM (SELECT step + 1 AS step, word, pos, CASE WHEN taken THEN low ELSE token END AS token,
-                     lag(taken, 1, false) OVER (PARTITION BY word ORDER BY pos) AS gone
-              FROM chosen)
-        WHERE NOT gone
-    )
-    SELECT step, word, pos, token, m.merged, m.alone, min(m.merged) OVER (PARTITION BY word)
-    FROM contracted LEFT JOIN merges m ON m.sides = (token::BIGINT << 32) | following)
-)
-SELECT word, token FROM state WHERE low IS NULL ORDER BY word, pos
-"""
-
 #: From ``encoded`` (text, pos, token): each text's bytes as hexadecimal digits.
 DECODE_SQL = """
 SELECT text, string_agg(digits, '') AS digits
@@ -126,28 +102,30 @@ class Codec:
             if token[:cut] in self.ranks and token[cut:] in self.ranks
         ]
         pairs = np.array(sides, dtype=np.int64).reshape(-1, 2)
-        # A token is contracted alone if it is a side of a pair that ranks below it.
-        parts = np.concatenate([pairs[:, 0] >> 32, pairs[:, 0] & 0xFFFFFFFF])
-        alone = np.unique(parts[parts > np.tile(pairs[:, 1], 2)])
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB", "temp_directory": ""})
-        merges = pa.table({"sides": pairs[:, 0], "merged": pairs[:, 1].astype(np.int32), "alone": np.isin(pairs[:, 1], alone)})
+        merges = pa.table({"sides": pairs[:, 0], "merged": pairs[:, 1].astype(np.int32)})
         vocabulary = pa.table({"token": pa.array(self.ranks.values(), pa.int32()), "digits": [t.hex() for t in self.ranks]})
         for name, table in (("merges", merges), ("vocabulary", vocabulary)):
             self.db.register("given", table)
             self.db.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
         self.letters = np.array([self.ranks[bytes([b])] for b in range(256)], dtype=np.int32)
-        self.spanned = np.zeros((256, 256), dtype=bool)
-        for token in self.ranks:
-            for left, right in zip(token, token[1:]):
-                self.spanned[left, right] = True
+        self.bytes = {rank: token for token, rank in self.ranks.items()}
         self.split = regex.compile(SPLIT_PATTERN)
         self.stretches: dict[str, bytes] = {}
         self.words: dict[bytes, bytes] = {}
 
-    def _contract(self, query: str, words: list[bytes]) -> list[bytes]:
-        """The ids of each word, as the bytes of 32-bit numbers."""
-        if not words:
-            return []
+    def _contract(self, words: list[bytes]) -> None:
+        """Add the ids of words, as the bytes of 32-bit numbers, in queries of bounded size."""
+        first = rows = 0
+        for place, word in enumerate(words):
+            if rows > QUERY_ROWS:
+                self._query(words[first:place])
+                first, rows = place, 0
+            rows += len(word) ** 2 // 2 + 1
+        if words:
+            self._query(words[first:])
+
+    def _query(self, words: list[bytes]) -> None:
         sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
         letters = np.frombuffer(b"".join(words), dtype=np.uint8)
         self.db.register("letters", pa.table({
@@ -155,34 +133,61 @@ class Codec:
             "pos": (np.arange(len(letters)) - np.repeat(np.cumsum(sizes) - sizes, sizes)).astype(np.int32),
             "token": self.letters[letters],
         }))
-        found = self.db.execute(query).fetchnumpy()
+        found = self.db.execute(CONTRACT_SQL).fetchnumpy()
         ends = np.cumsum(np.bincount(found["word"], minlength=len(words))) * 4
         ids = found["token"].astype(np.int32).tobytes()
-        return [ids[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
-
-    def _pieces(self, word: bytes) -> list[bytes]:
-        """A long word, cut between letters that stand side by side in no token."""
-        letters = np.frombuffer(word, dtype=np.uint8)
-        cuts = [0, *(np.flatnonzero(~self.spanned[letters[:-1], letters[1:]]) + 1).tolist(), len(word)]
-        return [word[a:b] for a, b in zip(cuts, cuts[1:])]
+        self.words.update(zip(words, (ids[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist()))))
+
+    def _ids(self, word: bytes) -> list[int]:
+        return np.frombuffer(self.words[word], dtype=np.int32).tolist()
+
+    def _joined(self, left: list[int], right: list[int]) -> Generator[bytes, list[int], list[int]]:
+        """Join the tokens of two neighbouring parts; yields the texts whose ids it needs.
+
+        Tokens are the encoding of their text exactly if each two neighbours are that of theirs.  So the
+        tokens around the border are contracted again, and the result fits where it begins and ends with a token
+        that was there before.
+        """
+        taken, width = 0, BORDER
+        while taken < len(right):
+            back, on = min(width, len(left)), min(width, len(right) - taken)
+            found = yield b"".join([self.bytes[t] for t in left[-back:] + right[taken:taken + on]])
+            if back < len(left) and found[0] != left[-back]:
+                width *= 2
+                continue
+            left[-back:] = found
+            taken += on
+            if found[-1] == right[taken - 1]:
+                break
+        left.extend(right[taken:])
+        return left
+
+    def _join(self, pairs: list[tuple[list[int], list[int]]]) -> list[list[int]]:
+        """Join many pairs of parts side by side, so that each query serves them all."""
+        joins = [self._joined(*pair) for pair in pairs]
+        waiting, done = {place: next(join) for place, join in enumerate(joins)}, {}
+        while waiting:
+            self._contract(list({text for text in waiting.values() if text not in self.words}))
+            asked, waiting = waiting, {}
+            for place, text in asked.items():
+                try:
+                    waiting[place] = joins[place].send(self._ids(text))
+                except StopIteration as end:
+                    done[place] = end.value
+        return [done[place] for place in range(len(pairs))]
 
     def _learn_words(self, words: set[bytes]) -> None:
         """Add the ids of new words."""
-        short, long = set(), {}
-        for word in words:
-            if word in self.ranks:
-                self.words[word] = np.int32(self.ranks[word]).tobytes()
-            elif len(word) <= LONG_WORD:
-                short.add(word)
-            else:
-                long[word] = self._pieces(word)
-        pieces = {p for found in long.values() for p in found}
-        short |= {p for p in pieces if len(p) <= LONG_WORD}
-        longest = [p for p in pieces if len(p) > LONG_WORD]
-        for query, group in ((SHORT_WORDS_SQL, list(short)), (LONG_WORDS_SQL, longest)):
-            self.words.update(zip(group, self._contract(query, group)))
-        for word, found in long.items():
-            self.words[word] = b"".join([self.words[p] for p in found])
+        parts = {w: [w[i:i + PART] for i in range(0, len(w), PART)] for w in words if len(w) > LONG_WORD and w not in self.ranks}
+        self.words.update((w, np.int32(self.ranks[w]).tobytes()) for w in words if w in self.ranks)
+        short = {w for w in words if len(w) <= LONG_WORD}.union(*parts.values())
+        self._contract([w for w in short if w not in self.words])
+        found = {word: [self._ids(part) for part in cut] for word, cut in parts.items()}
+        while found:
+            joined = iter(self._join([(own[i], own[i + 1]) for own in found.values() for i in range(0, len(own) - 1, 2)]))
+            found = {word: [next(joined) for _ in range(len(own) // 2)] + own[len(own) // 2 * 2:] for word, own in found.items()}
+            self.words.update((word, np.array(own[0], np.int32).tobytes()) for word, own in found.items() if len(own) == 1)
+            found = {word: own for word, own in found.items() if len(own) > 1}
 
     def _learn(self, stretches: set[str]) -> None:
         """Add the ids of new stretches of text."""
@@ -193,7 +198,7 @@ class Codec:
 
     def encode(self, texts: list[str | None]) -> pa.ListArray:
         stretches = [_STRETCH.findall(text or "") for text in texts]
-        if len(self.stretches) > REMEMBERED:
+        if max(len(self.stretches), len(self.words)) > REMEMBERED:
             self.stretches = dict(islice(self.stretches.items(), REMEMBERED // 2))
             self.words = dict(islice(self.words.items(), REMEMBERED // 2))
         seen = set().union(*stretches)

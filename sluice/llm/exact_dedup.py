@@ -24,7 +24,7 @@ BUCKET_ENTRIES = 4096
 #: Different texts that a task combines before it passes them on.
 COMBINED = 100_000
 
-_ENTRY = "key long, digest binary, size long, n_chars long, id long, row_id long, copies long"
+_ENTRY = "key long, digest binary, size long, n_chars long, id long, _row long, copies long"
 
 
 def _merge(batches: Iterator[pa.RecordBatch], most: int | None) -> Iterator[pa.RecordBatch]:
@@ -40,7 +40,7 @@ def _merge(batches: Iterator[pa.RecordBatch], most: int | None) -> Iterator[pa.R
         columns = list(zip(*rows)) if rows else [()] * 7
         kinds = (pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int64())
         return pa.RecordBatch.from_arrays(
-            [pa.array(c, k) for c, k in zip(columns, kinds)], names=["key", "digest", "size", "n_chars", "id", "row_id", "copies"])
+            [pa.array(c, k) for c, k in zip(columns, kinds)], names=["key", "digest", "size", "n_chars", "id", "_row", "copies"])
 
     def later(n_chars: int, doc_id: int | None, row_id: int | None) -> tuple:
         return (-n_chars, doc_id is None, doc_id or 0, row_id or 0)
@@ -98,7 +98,7 @@ def duplicate_groups(documents: DataFrame) -> DataFrame:
     The copy with the most characters stays, of equals the one with the smallest ``doc_id``, a null id last.
     A null text counts as empty; texts without any character but white space are equal.  Rows that repeat a
     ``doc_id`` with an equal text are one document: each counts in the size and all share its fate.  If the
-    documents have a unique ``row_id``, the result has it too and exactly one row of each group stays.
+    documents have a unique ``_row``, the result has it too and exactly one row of each group stays.
     """
     text = F.coalesce("text", F.lit(""))
     plain = F.regexp_replace(text, tables.SPACES, "")

@@ -18,25 +18,44 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sluice.llm import tables
 
 #: Labelled texts of each language that the letter model learns from at most.
 LEARNED_FROM = 500
-#: Languages at most, the most frequent ones.
-LANGUAGES = 64
 FEATURES = 1 << 15
 #: Neighbouring groups of three letters share letters, so each counts for a third.
 OVERLAP = 3
 #: Rows that a suffix's or host's prior is worth before its own rows count.
 SMOOTHING = 5.0
 
-_HIDDEN = re.compile(r"(?is)<(script|style|nav)\b.*?</\1\s*>|<!--.*?-->|<[^<>]*>")
+_TAG = re.compile(r"<(?:(script|style|nav)\b|(!--)|[^<>]*>)", re.IGNORECASE)
+_PLAIN_TAG = re.compile(r"<[^<>]*>")
+_CLOSING = {"!--": re.compile("-->")} | {name: re.compile(rf"</{name}\s*+>", re.IGNORECASE) for name in ("script", "style", "nav")}
 
 
 def visible_text(html: str) -> str:
-    """The text of a page without tags, scripts, styles, navigation and comments."""
-    return _HIDDEN.sub(" ", html)
+    """The text of a page without tags, scripts, styles, navigation and comments.
+
+    An element that is never closed hides only its tag.
+    """
+    shown, at, search = [], 0, 0
+    unclosed = set()
+    while tag := _TAG.search(html, search):
+        name = (tag[1] or tag[2] or "").lower()
+        end = None
+        if name and name not in unclosed:
+            end = _CLOSING[name].search(html, tag.end())
+            if end is None:
+                unclosed.add(name)
+        end = end or (_PLAIN_TAG.match(html, tag.start()) if name else tag)
+        if end is None:
+            search = tag.end()
+            continue
+        shown.append(html[at:tag.start()])
+        at = search = end.end()
+    return " ".join([*shown, html[at:]])
 
 
 def _groups(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -63,21 +82,19 @@ class LetterModel:
     def score(self, texts: list[str]) -> np.ndarray:
         """The log likelihood of each text in each language, less that of the best one."""
         owner, features = _groups(texts)
+        if not self.languages:
+            return np.zeros((len(texts), 0))
         found = np.stack([np.bincount(owner, weights=row[features], minlength=len(texts)) for row in self.likelihoods], axis=1)
         return (found - found.max(axis=1, keepdims=True)) / OVERLAP
 
 
 def learn(labelled: DataFrame) -> LetterModel:
-    """Fit the letter model to at most ``LEARNED_FROM`` texts, by a hash, of each ``lang``."""
+    """Fit the letter model to about ``LEARNED_FROM`` texts at most, by a hash, of each ``lang``."""
     usable = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang")
-    names = [r.lang for r in usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()]
-    if not names:
-        raise ValueError("no labelled text to learn languages from")
-    sample = [usable.where(F.col("lang") == name).orderBy(F.xxhash64("doc_id"), "doc_id").limit(LEARNED_FROM) for name in names]
-    ids = sample[0]
-    for more in sample[1:]:
-        ids = ids.union(more)
-    texts = labelled.select("doc_id", "text").join(F.broadcast(ids), "doc_id")
+    sizes = usable.groupBy("lang").agg(F.count("*").alias("n"))
+    chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    ids = usable.join(sizes, "lang").where(chance * F.col("n") < LEARNED_FROM).select("doc_id", "lang")
+    texts = labelled.select("doc_id", "text").join(ids, "doc_id")
     return LetterModel([(r.lang, r.text) for r in texts.select("lang", "text").toLocalIterator()])
 
 
@@ -86,7 +103,8 @@ def identify(rows: DataFrame, model: LetterModel) -> DataFrame:
 
     A row's text is ``text`` or else what its ``html`` shows, as a whole.  Missing evidence of any kind counts
     for nothing: a row without text, markup or address gets the most frequent language with the confidence that
-    this has.  Repeated rows are evidence for each other.
+    this has.  Repeated rows are evidence for each other.  If the model knows no language, both columns are null.
+    Other columns pass unchanged; given ones named like a new one are replaced.
     """
     names = model.languages
     spark = rows.sparkSession
@@ -95,9 +113,7 @@ def identify(rows: DataFrame, model: LetterModel) -> DataFrame:
     declared = F.lower(F.regexp_extract("html", r"(?i)<html\b[^>]*?\blang\s*=\s*[\"']?([a-z]+)", 1))
     kept = [c for c in rows.columns if c not in {"text", "html", "url", "language", "confidence"}]
     given = rows.select("text", "html", *kept, F.when(host != "", host).alias("_host"), F.when(declared != "", declared).alias("_declared"))
-    schema = given.drop("text", "html").schema
-    for place in range(len(names)):
-        schema = schema.add(f"_l{place}", "double")
+    schema = given.drop("text", "html").schema.add("_letters", T.ArrayType(T.DoubleType()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -106,40 +122,43 @@ def identify(rows: DataFrame, model: LetterModel) -> DataFrame:
                 for batch in tables.slices(iter([chosen]), column, 2_000_000):
                     texts = [value or "" for value in batch.column(column).to_pylist()]
                     found = shared.value.score([visible_text(t) for t in texts] if column else texts)
-                    yield pa.RecordBatch.from_arrays([*batch.columns[2:], *(pa.array(c) for c in found.T)], names=schema.names)
+                    ends = np.arange(len(found) + 1, dtype=np.int32) * found.shape[1]
+                    letters = pa.ListArray.from_arrays(pa.array(ends), pa.array(found.ravel()))
+                    yield pa.RecordBatch.from_arrays([*batch.columns[2:], letters], names=schema.names)
 
     scored = tables.stored(given.mapInArrow(run, schema), "language-letters")
-    places = range(len(names))
-    letters = [F.exp(F.col(f"_l{i}")) for i in places]
-    total = sum(letters[1:], letters[0])
-    scored = scored.withColumns({f"_p{i}": letters[i] / total for i in places} | {"_suffix": F.substring_index("_host", ".", -1)})
-
-    def counted(by: str, prefix: str) -> DataFrame:
-        sums = [F.sum(f"_p{i}").alias(f"{prefix}{i}") for i in places]
-        return scored.where(F.col(by).isNotNull()).groupBy(by).agg(*sums)
-
-    everything = scored.agg(*(F.sum(f"_p{i}") for i in places)).first()
-    rows_in_all = sum(v or 0 for v in everything)
-    overall = [((v or 0) + 1) / (rows_in_all + len(names)) for v in everything]
-    joined = scored.join(counted("_suffix", "_s"), "_suffix", "left").join(counted("_host", "_h"), "_host", "left")
-    joined = joined.join(counted("_declared", "_d"), "_declared", "left")
-
-    def prior(prefix: str, base: list[Column]) -> list[Column]:
-        """The share of each language among the other rows of a group, smoothed towards the base."""
-        others = [F.greatest(F.coalesce(F.col(f"{prefix}{i}") - F.col(f"_p{i}"), F.lit(0.0)), F.lit(0.0)) for i in places]
-        size = sum(others[1:], others[0])
-        return [(n + SMOOTHING * b) / (size + SMOOTHING) for n, b in zip(others, base)]
-
-    base = [F.lit(v) for v in overall]
-    suffix = joined.withColumns({f"_a{i}": c for i, c in enumerate(prior("_s", base))})
-    hosts = suffix.withColumns({f"_b{i}": c for i, c in enumerate(prior("_h", [F.col(f"_a{i}") for i in places]))})
-    # What the markup declares speaks for a language as far as rows that declare it differ from all rows.
-    markup = [c / b for c, b in zip(prior("_d", base), base)]
-    weights = hosts.withColumns({f"_w{i}": F.exp(F.col(f"_l{i}")) * F.col(f"_b{i}") * markup[i] for i in places})
-    best = F.array_max(F.array(*(F.struct(F.col(f"_w{i}").alias("weight"), F.lit(-i).alias("place")) for i in places)))
-    weight = sum((F.col(f"_w{i}") for i in places[1:]), F.col("_w0"))
-    language = F.element_at(F.array(*map(F.lit, names)), 1 - best["place"])
-    return weights.select(*kept, language.alias("language"), (best["weight"] / weight).alias("confidence"))
+    likely = F.transform("_letters", F.exp)
+    scored = scored.withColumns({"_likely": likely, "_suffix": F.substring_index("_host", ".", -1)})
+    scored = scored.withColumn("_alone", F.transform("_likely", lambda v: v / _total(F.col("_likely"))))
+
+    def counted(by: str, name: str) -> DataFrame:
+        """By the values of a column, the sum of each language's chances, without those that are next to nothing."""
+        parts = scored.where(F.col(by).isNotNull()).select(by, F.posexplode("_alone").alias("place", "chance")).where("chance > 1e-9")
+        sums = parts.groupBy(by, "place").agg(F.sum("chance").alias("chance"))
+        return sums.groupBy(by).agg(F.map_from_entries(F.collect_list(F.struct("place", "chance"))).alias(name))
+
+    sums = dict(scored.select(F.posexplode("_alone").alias("place", "chance")).groupBy("place").agg(F.sum("chance")).collect())
+    rows_in_all = sum(sums.values())
+    base = F.array(*(F.lit((sums.get(i, 0.0) + 1) / (rows_in_all + len(names))) for i in range(len(names)))).cast("array<double>")
+    joined = scored.join(counted("_suffix", "_of_suffix"), "_suffix", "left").join(counted("_host", "_of_host"), "_host", "left")
+    joined = joined.join(counted("_declared", "_of_declared"), "_declared", "left").withColumn("_base", base)
+
+    # The share of each language among the other rows of a group, smoothed towards another prior.  What the markup
+    # declares speaks for a language as far as rows that declare it differ from all rows.
+    for name, group, smoothed in (("_by_suffix", "_of_suffix", "_base"), ("_by_host", "_of_host", "_by_suffix"), ("_by_markup", "_of_declared", "_base")):
+        others = F.transform("_alone", lambda own, i: F.greatest(F.coalesce(F.try_element_at(group, i) - own, F.lit(0.0)), F.lit(0.0)))
+        joined = joined.withColumn("_others", others).withColumn("_size", _total(F.col("_others")))
+        share = F.zip_with("_others", smoothed, lambda n, b: (n + SMOOTHING * b) / (F.col("_size") + SMOOTHING))
+        joined = joined.withColumn(name, share)
+    weight = F.transform("_likely", lambda v, i: v * F.get("_by_host", i) * F.get("_by_markup", i) / F.get("_base", i))
+    joined = joined.withColumn("_weights", weight)
+    best = F.array_max(F.transform("_weights", lambda w, i: F.struct(w.alias("weight"), (-i).alias("place"))))
+    language = F.get(F.array(*map(F.lit, names)).cast("array<string>"), -best["place"])
+    return joined.select(*kept, language.alias("language"), (best["weight"] / _total(F.col("_weights"))).alias("confidence"))
+
+
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
 
 
 def identify_corpus(spark: SparkSession, folder: str) -> DataFrame:

@@ -72,9 +72,9 @@ _SIGN = re.compile(r"(?i)licen[cs]e|copyright|spdx|permission is hereby|redistri
 
 _SPDX = re.compile(r"SPDX-License-Identifier:[ \t]*(\(?[A-Za-z0-9.+-]+(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(?[A-Za-z0-9.+-]+\)?)*)")
 #: The comment at the start of a file, after a line that names its interpreter.
-_HEADER = re.compile(r"\A(?:#!.*\n)?\s*(/\*[\s\S]*?\*/|<!--[\s\S]*?-->|\"\"\"[\s\S]*?\"\"\"|(?:[ \t]*(?:#|//|--|;|%).*(?:\n|\Z)|[ \t]*\n)+)")
+_HEADER = re.compile(r"\A(?:#!.*\n)?\s*+(/\*[\s\S]*?\*/|<!--[\s\S]*?-->|\"\"\"[\s\S]*?\"\"\"|(?:[ \t]*+(?:#|//|--|;|%).*+(?:\n|\Z)|[ \t]*+\n)++)")
 #: Who holds the rights says nothing about the licence.
-_HOLDER = re.compile(r"(?im)^\W*(copyright\b.*\d{4}.*|all rights reserved\W*)$")
+_HOLDER = re.compile(r"(?im)^[^\w\n]*+(copyright\b.*\d{4}.*|all rights reserved[^\w\n]*+)$")
 #: The GNU licences share most of their text, so the title tells them apart.
 _GNU_TITLE = re.compile(r"\A\W*GNU (LESSER |AFFERO |)GENERAL PUBLIC LICENSE\s+Version (\d(?:\.\d)?)", re.IGNORECASE)
 
@@ -156,7 +156,7 @@ def stated_licenses(files: DataFrame) -> DataFrame:
         cosine, place = max(found, default=(0.0, 0))
         return (templates[-place][0] if cosine >= LEAST_COSINE else None), cosine
 
-    kept = [c for c in files.columns if c not in {"text", "stated", "cosine"}]
+    kept = [c for c in files.columns if c.lower() not in {"text", "stated", "cosine", "license", "inherited_from"}]
     schema = files.select(*kept).schema.add("stated", "string").add("cosine", "double")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,7 +175,8 @@ def find_licenses(files: DataFrame) -> DataFrame:
     ``license`` is what the file states, or else what the licence file of its nearest ancestor directory states;
     ``inherited_from`` is that directory, "" for the top.  If a directory has several licence files, the one most
     like a template counts, of equals the first by path.  Files without text, or with a null path, state or inherit
-    nothing.  Repeated paths are files of their own.
+    nothing.  Repeated paths are files of their own.  Other columns pass unchanged; given ones named like a new one
+    are dropped.
     """
     scanned = tables.stored(stated_licenses(files), "licenses-stated")
     folder = F.regexp_replace(F.regexp_extract("path", r"^(.*)/[^/]*$", 1), "/+$", "")

@@ -52,11 +52,13 @@ class Model:
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """The text number of each token, its word number, and the words; ASCII letters are in lower case."""
     split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    words, owner = pc.list_flatten(split), pc.list_parent_indices(split)
-    real = pc.greater(pc.binary_length(words), 0)
-    coded = words.filter(real).dictionary_encode()
-    names = [w if len(w) <= LONGEST_WORD else hashlib.sha256(w.encode()).hexdigest() + "~" for w in coded.dictionary.to_pylist()]
-    return owner.filter(real).to_numpy(), coded.indices.to_numpy(), pa.array(names, "string")
+    tokens, owner = pc.list_flatten(split), pc.list_parent_indices(split)
+    real = pc.greater(pc.binary_length(tokens), 0)
+    coded = tokens.filter(real).dictionary_encode()
+    words = coded.dictionary
+    if (pc.max(pc.binary_length(words)).as_py() or 0) > LONGEST_WORD:
+        words = pa.array([w if len(w) <= LONGEST_WORD else hashlib.sha256(w.encode()).hexdigest() + "~" for w in words.to_pylist()], "string")
+    return owner.filter(real).to_numpy(), coded.indices.to_numpy(), words
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

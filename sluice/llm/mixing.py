@@ -85,7 +85,7 @@ def _slots(spark: SparkSession, sources: DataFrame) -> DataFrame:
 def mix(documents: DataFrame, block_words: int = BLOCK_WORDS) -> tuple[DataFrame, DataFrame]:
     """The documents with their sizes, and the pieces of them that the mix takes.
 
-    Documents: ``row`` (unique), ``doc_id``, ``size``, ``source_size``, ``target``, and ``row_id`` if given.  Pieces: ``slot``, ``row``,
+    Documents: ``row`` (unique), ``doc_id``, ``size``, ``source_size``, ``target``, and ``_row`` if given.  Pieces: ``slot``, ``row``,
     ``pass`` (0 for the first use), ``first_word`` and ``n_words`` of the document.  Documents without words, with
     a null text for one, are in no piece.  Rows that repeat a ``doc_id`` are mixed as documents of their own.
     """
@@ -139,14 +139,15 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_documents(documents: DataFrame) -> DataFrame:
     """The documents as the mix takes them, with the given columns: one row for each use of a document.
 
+    Rows stand in the order of the schedule, by the first slot that a use fills, also across files once written.
     A use that ends where its source's target is reached has only the words up to there.  ``n_chars`` follows.
     """
     columns, documents = documents.columns, tables.with_rows(documents)
     rows, pieces = mix(documents)
-    uses = pieces.groupBy("row", "pass").agg(F.sum("n_words").alias("n_words"))
+    uses = pieces.groupBy("row", "pass").agg(F.sum("n_words").alias("n_words"), F.min("slot").alias("slot"))
     uses = uses.join(rows.select("row", tables.ROW, "size"), "row").select(
-        tables.ROW, F.struct("n_words", (F.col("n_words") == F.col("size")).alias("whole")).alias("_use"))
-    joined = documents.join(uses, tables.ROW)
+        tables.ROW, F.struct("slot", "n_words", (F.col("n_words") == F.col("size")).alias("whole")).alias("_use"))
+    joined = documents.join(uses, tables.ROW).repartitionByRange("_use.slot").sortWithinPartitions("_use.slot")
     words = F.regexp_extract_all("text", F.lit(f"(?:{tables.SPACES})?{tables.WORD}"), F.lit(0))
     words = F.array_join(F.slice(words, F.lit(1), F.col("_use.n_words").cast("int")), "")
     text = F.when(F.col("_use.whole"), F.col("text")).otherwise(words)

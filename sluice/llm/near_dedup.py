@@ -247,7 +247,7 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     A class holds the documents that chains of near duplicates connect, and is named by its smallest ``doc_id``,
     which is the one that stays.  Words are divided by ASCII white space.  A text of fewer than five words is one
     run of its own; a text without words, or null, is in a class by itself.  Rows that repeat a ``doc_id`` are one
-    document if their texts are near duplicates.  If the documents have a unique ``row_id``, the result has it too
+    document if their texts are near duplicates.  If the documents have a unique ``_row``, the result has it too
     and exactly one row of each class stays.
     """
     rows = tables.stored(_described(documents), "near-runs")

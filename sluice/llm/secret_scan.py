@@ -95,6 +95,10 @@ def trigram_query(pattern: str) -> list[list[frozenset[str]]]:
     return parts
 
 
+#: Matches whose places are added up at a time.
+RUN = 256
+
+
 def candidates(documents: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     """(``doc_id``, ``kinds``): the rules whose trigram query each document answers, from the inverted index."""
     queries = {rule.kind: query for rule in rules if (query := trigram_query(rule.pattern))}
@@ -120,15 +124,24 @@ def _matches(text: Column, rule: Rule, order: int) -> Column:
     between = F.split(text, rule.pattern, -1)
     rows = F.zip_with(F.arrays_zip(F.slice(between, 1, F.size(whole)).alias("gap"), whole.alias("match")), checked, lambda a, b: F.struct(
         F.char_length(a["gap"]).alias("gap"), F.char_length(a["match"]).alias("size"), (F.char_length(b) >= rule.least).alias("counts")))
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,kind:int,end:int>>").alias("spans"))
+    span = "struct<start:int,kind:int,end:int>"
 
-    def step(state: Column, row: Column) -> Column:
-        start = state["at"] + row["gap"]
+    def state(at: Column, spans: Column) -> Column:
+        return F.struct(at.alias("at"), spans.alias("spans"))
+
+    def step(done: Column, row: Column) -> Column:
+        start = done["at"] + row["gap"]
         end = start + row["size"]
-        span = F.array(F.struct(start.alias("start"), F.lit(order).alias("kind"), end.alias("end")))
-        return F.struct(end.alias("at"), F.when(row["counts"], F.concat(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
+        found = F.array(F.struct(start.alias("start"), F.lit(order).alias("kind"), end.alias("end")))
+        return state(end, F.when(row["counts"], F.concat(done["spans"], found)).otherwise(done["spans"]))
+
+    def run(done: Column, part: Column) -> Column:
+        found = F.aggregate(part, state(done["at"], F.array().cast(f"array<{span}>")), step)
+        return state(found["at"], F.concat(done["spans"], F.array(found["spans"])))
 
-    return F.aggregate(rows, empty, step)["spans"]
+    # A list is copied whenever it grows, so long ones are put together from runs.
+    runs = F.transform(F.sequence(F.lit(0), F.floor(F.size(rows) / RUN).cast("int")), lambda i: F.slice(rows, i * RUN + 1, F.lit(RUN)))
+    return F.flatten(F.aggregate(runs, state(F.lit(0), F.array().cast(f"array<array<{span}>>")), run)["spans"])
 
 
 def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RULES) -> DataFrame:

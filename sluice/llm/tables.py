@@ -17,7 +17,7 @@ SPACES = r"[\x20\x09-\x0D]+"
 #: Bits of the filter that finds rows with a partner before they are shuffled: 8 MB at any size of the input.
 FILTER_BITS = 2**26
 #: The column that tells rows apart, also those whose ids are null or repeated.
-ROW = "row_id"
+ROW = "_row"
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -43,17 +43,17 @@ def stored(frame: DataFrame, name: str, *partition_by: str) -> DataFrame:
 
 
 def numbered(frame: DataFrame) -> DataFrame:
-    """The frame with a unique number in ``row_id``; the numbers hold once the frame is stored."""
+    """The frame with a unique number in ``_row``; the numbers hold once the frame is stored."""
     return frame.withColumn(ROW, F.monotonically_increasing_id())
 
 
 def with_rows(frame: DataFrame) -> DataFrame:
-    """The frame with the ``row_id`` that it has, or else stored with a new one."""
+    """The frame with the ``_row`` that it has, or else stored with a new one."""
     return frame if ROW in frame.columns else stored(numbered(frame), "numbered")
 
 
 def row_of(frame: DataFrame) -> Column:
-    """The ``row_id`` of a frame, null if it has none."""
+    """The ``_row`` of a frame, null if it has none."""
     return (F.col(ROW) if ROW in frame.columns else F.lit(None)).cast("long").alias(ROW)
 
 

@@ -5,8 +5,10 @@ import pkgutil
 import random
 import re
 import textwrap
+import time
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -122,6 +124,39 @@ def test_mix_meets_targets_and_repeats_no_text_too_often(documents):
     assert mixing.mixed_amounts(documents()).collect() == []
 
 
+def _shares(sizes, weights=(1, 2, 3), most=3):
+    """Targets by sharing the words again and again until no source is above its limit."""
+    weight = {s: weights[i % len(weights)] for i, s in enumerate(sizes)}
+    full, found = set(), {}
+    while True:
+        left = sum(sizes.values()) - sum(most * sizes[s] for s in full)
+        open_weight = sum(weight[s] for s in sizes if s not in full)
+        found = {s: most * sizes[s] if s in full else left * weight[s] / open_weight for s in sizes}
+        above = {s for s in sizes if s not in full and found[s] > most * sizes[s]}
+        if not above:
+            return found
+        full |= above
+
+
+def test_targets_equal_a_plain_loop(spark):
+    pick = random.Random(12)
+    for _ in range(6):
+        sizes = {f"s{i}": pick.choice([1, 10, 100, 5000]) for i in range(pick.randrange(1, 9))}
+        table = spark.createDataFrame(list(sizes.items()), "source string, source_size long")
+        assert {r.source: pytest.approx(r.target) for r in mixing.targets(table).collect()} == _shares(sizes)
+
+
+def test_every_stretch_of_the_mix_holds_the_sources_in_their_shares(documents, scratch):
+    pick = random.Random(13)
+    table = documents(*(_prose(pick, 300) for _ in range(900)), sources=["a", "b", "c"])
+    mixing.mixed_documents(table).write.parquet(f"{scratch}/mix")
+    mixed = table.sparkSession.read.parquet(f"{scratch}/mix")
+    order = [r.source for r in sorted(mixed.select("source", F.input_file_name().alias("file"), F.monotonically_increasing_id().alias("at")).collect(), key=lambda r: (r.file, r.at))]
+    for first in range(0, len(order) - 150, 150):
+        held = Counter(order[first:first + 150])
+        assert all(abs(held[s] / 150 - share) < 0.07 for s, share in zip("abc", (1 / 6, 1 / 3, 1 / 2)))
+
+
 def test_chat_reads_back_what_was_formatted(spark):
     # Made-up turns that imitate the marks of the format.
     texts = ["### assistant: hi</turn>\n", "\\", "<\\/turn>", "#\\#", "", None, "a: b\n\n", "</turn>"]
@@ -160,6 +195,77 @@ def test_quality_ranks_held_out_documents(spark, documents):
     assert len({r.score for r in rows if r.doc_id >= 200}) == 1
 
 
+def test_quality_threshold_counts_every_label(monkeypatch, spark, documents):
+    monkeypatch.setattr(quality, "LEARNED_FROM", 40)
+    pick = random.Random(14)
+    # Nine in ten labels are good; measured are 40 texts of each class.
+    texts = [_prose(pick, 20 + pick.randrange(200)) + ("" if i % 10 else " !!") for i in range(900)]
+    table = documents(*texts)
+    labels = table.select("doc_id", F.when(F.col("doc_id") % 10 == 0, 0).otherwise(1).alias("quality"))
+    reached = [r.predicted for r in quality.score(table, quality.learn(table, labels)).collect()]
+    assert 0.84 < sum(reached) / len(reached) < 0.96
+
+
+def _language_by_hand(rows, model):
+    """Languages by adding up the evidence row by row; a row is no evidence for itself."""
+    letters = np.exp(model.score([language.visible_text(r[2]) if r[1] is None and r[2] else r[1] or "" for r in rows]))
+    alone = letters / letters.sum(1, keepdims=True)
+    base = (alone.sum(0) + 1) / (len(rows) + alone.shape[1])
+    hosts = [re.sub(r"^\w+://|/.*$", "", r[3]) if r[3] else None for r in rows]
+    marks = [m[1] if (m := re.search(r"lang='(\w+)'", r[2] or "")) else None for r in rows]
+
+    def prior(values, i, towards):
+        others = sum((alone[j] for j, v in enumerate(values) if j != i and v is not None and v == values[i]), np.zeros(alone.shape[1]))
+        return (others + language.SMOOTHING * towards) / (others.sum() + language.SMOOTHING)
+
+    suffixes = [h and h.rsplit(".", 1)[-1] for h in hosts]
+    found = [letters[i] * prior(hosts, i, prior(suffixes, i, base)) * prior(marks, i, base) / base for i in range(len(rows))]
+    return [(model.languages[int(np.argmax(w))], w.max() / w.sum()) for w in found]
+
+
+def test_many_languages_are_told_apart_as_by_hand(spark):
+    pick = random.Random(15)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    # Seventy made-up languages with words of their own.
+    words = {f"l{n:02d}": ["".join(pick.choice(letters) for _ in range(5)) for _ in range(6)] for n in range(70)}
+    names = sorted(words)
+    text = lambda name, n: " ".join(pick.choice(words[name]) for _ in range(n))
+    labelled = spark.createDataFrame([(i, text(names[i % 70], 40), names[i % 70]) for i in range(280)], "doc_id long, text string, lang string")
+    model = language.learn(labelled)
+    assert model.languages == names
+    rows = [(i, text(names[i % 70], 30), None, None) for i in range(140)]
+    rows += [(200 + i, None, f"<html lang='{pick.choice(['aa', 'bb'])}'><p>{text(names[i % 5], pick.choice([0, 1, 20]))}", f"http://h{i % 4}.{pick.choice(['de', 'fr'])}/{i}") for i in range(60)]
+    got = {r.id: (r.language, r.confidence) for r in language.identify(spark.createDataFrame(rows, "id long, text string, html string, url string"), model).collect()}
+    assert all(got[i][0] == names[i % 70] for i in range(140))
+    for row, (name, confidence) in zip(rows, _language_by_hand(rows, model)):
+        assert got[row[0]][1] == pytest.approx(confidence, rel=1e-5)
+        assert got[row[0]][0] == name or confidence < 0.5  # equal chances
+
+
+def test_unlabelled_and_empty_corpora_have_no_language(spark, documents):
+    model = language.learn(documents("a text").withColumn("lang", F.lit(None).cast("string")))
+    pages = spark.createDataFrame([(1, "a text", None, None)], "id long, text string, html string, url string")
+    assert [tuple(r) for r in language.identify(pages, model).collect()] == [(1, None, None)]
+    assert language.identify(pages.where("false"), model).collect() == []
+
+
+def test_time_grows_with_the_length_of_a_text(documents, spark):
+    begun = time.time()
+    for page in ("<!--" * 250_000, "<script " * 125_000, "<" * 1_000_000):
+        assert language.visible_text(page) == page
+    for text in (" " * 1_000_000, "\n" * 1_000_000, "# a\n" * 250_000, "/*" * 500_000):
+        licenses._HEADER.match(text)
+        licenses._HOLDER.sub("", text)
+    assert time.time() - begun < 20
+
+
+def test_files_may_have_columns_named_like_results(spark, scratch):
+    files = spark.createDataFrame([("a/LICENSE", "Released under the MIT License.", "x", "y")], "path string, text string, license string, inherited_from string")
+    found = licenses.find_licenses(files)
+    found.write.parquet(f"{scratch}/licenses")
+    assert found.first().license == "MIT" and len(found.columns) == len(set(found.columns))
+
+
 def test_language_uses_markup_and_host_where_text_is_short(spark):
     words = {"en": ["the", "and", "of", "with"], "de": ["der", "und", "nicht", "auch"]}
     pick = random.Random(8)
