@@ -1,7 +1,7 @@
 """The corpus pipeline: from raw documents to token ids, in five stages.
 
 Each stage takes the documents that the one before kept, and writes its own as Parquet.  From the first stage
-to the mix, rows carry a unique ``row_id``, since a ``doc_id`` can be missing or repeated.
+to the mix, rows carry a unique ``_row``, since a ``doc_id`` can be missing or repeated.
 """
 
 from __future__ import annotations
@@ -16,8 +16,11 @@ from sluice.llm import bpe, exact_dedup, line_rules, mixing, near_dedup, tables
 
 def clean(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove lines that are no running text, and documents that fail the quality rules."""
-    kept = line_rules.clean_lines(docs).where("kept").withColumnRenamed("cleaned", "text")
-    return tables.numbered(kept.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns))
+    others = [c for c in docs.columns if c != "text"]
+    kept = line_rules.clean_lines(docs.select("text", F.struct(*others).alias("_given"))).where("kept")
+    text = F.col("cleaned")
+    now = {"text": text, "n_chars": F.char_length(text).cast("long")}
+    return tables.numbered(kept.select(*(now.get(c, F.col("_given").getField(c)).alias(c) for c in docs.columns)))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -33,7 +36,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat, shorten or leave out documents so that the sources meet their target weights."""
+    """Repeat, shorten or leave out documents so that the sources meet their target weights, also within stretches of the mix."""
     return mixing.mixed_documents(docs).drop(tables.ROW)
 
 
