@@ -37,7 +37,7 @@ _SPACE = r"\t-\r \x85\xa0  -     　"
 #: No word of the split pattern reaches from another character into white space.
 _STRETCH = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 2_000_000
 #: Stretches of text whose ids a Python worker remembers; beyond it, it forgets the half met last, mostly rare ones.
 REMEMBERED = 500_000
 #: Longer words are contracted in parts of ``PART`` letters.
@@ -102,7 +102,7 @@ class Codec:
             if token[:cut] in self.ranks and token[cut:] in self.ranks
         ]
         pairs = np.array(sides, dtype=np.int64).reshape(-1, 2)
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB", "temp_directory": ""})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB", "temp_directory": ""})
         merges = pa.table({"sides": pairs[:, 0], "merged": pairs[:, 1].astype(np.int32)})
         vocabulary = pa.table({"token": pa.array(self.ranks.values(), pa.int32()), "digits": [t.hex() for t in self.ranks]})
         for name, table in (("merges", merges), ("vocabulary", vocabulary)):
@@ -190,20 +190,20 @@ class Codec:
             found = {word: own for word, own in found.items() if len(own) > 1}
 
     def _learn(self, stretches: set[str]) -> None:
-        """Add the ids of new stretches of text."""
-        parts = [(s, [w.encode() for w in self.split.findall(s)]) for s in stretches]
-        self._learn_words({w for _, found in parts for w in found if w not in self.words})
-        for stretch, found in parts:
-            self.stretches[stretch] = b"".join([self.words[w] for w in found])
+        """Add the ids of new stretches of text; letters after at most one space are one word."""
+        whole = {s: s.encode() for s in stretches if s.isalpha() or (s[0] == " " and s[1:].isalpha())}
+        parts = {s: [w.encode() for w in self.split.findall(s)] for s in stretches.difference(whole)}
+        self._learn_words(set(whole.values()).union(*parts.values()).difference(self.words))
+        self.stretches.update(zip(whole, map(self.words.__getitem__, whole.values())))
+        self.stretches.update((s, b"".join(map(self.words.__getitem__, found))) for s, found in parts.items())
 
     def encode(self, texts: list[str | None]) -> pa.ListArray:
         stretches = [_STRETCH.findall(text or "") for text in texts]
         if max(len(self.stretches), len(self.words)) > REMEMBERED:
             self.stretches = dict(islice(self.stretches.items(), REMEMBERED // 2))
             self.words = dict(islice(self.words.items(), REMEMBERED // 2))
-        seen = set().union(*stretches)
-        self._learn({s for s in seen if s not in self.stretches})
-        ids = [b"".join([self.stretches[s] for s in found]) for found in stretches]
+        self._learn(set().union(*stretches).difference(self.stretches))
+        ids = [b"".join(map(self.stretches.__getitem__, found)) for found in stretches]
         ends = np.cumsum([0, *map(len, ids)]) // 4
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), dtype=np.int32)))
 
