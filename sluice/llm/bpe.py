@@ -134,6 +134,7 @@ class Codec:
             "token": self.letters[letters],
         }))
         found = self.db.execute(CONTRACT_SQL).fetchnumpy()
+        self.db.unregister("letters")
         ends = np.cumsum(np.bincount(found["word"], minlength=len(words))) * 4
         ids = found["token"].astype(np.int32).tobytes()
         self.words.update(zip(words, (ids[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist()))))
@@ -214,6 +215,7 @@ class Codec:
             "text": np.repeat(np.arange(len(ids), dtype=np.int32), sizes), "pos": np.arange(len(tokens)), "token": tokens,
         }))
         found = self.db.execute(DECODE_SQL).fetchall()
+        self.db.unregister("encoded")
         texts = [b""] * len(ids)
         for text, digits in found:
             texts[text] = bytes.fromhex(digits)
