@@ -61,3 +61,11 @@ def format_local_time(ts: Column) -> Column:
     whole = F.regexp_extract(text, r"^([^.]*)", 1)
     fraction = F.rpad(F.regexp_extract(text, r"\.([0-9]+)$", 1), 6, "0")
     return F.when(ts.isNotNull(), F.concat(whole, F.lit("."), fraction))
+
+
+def microseconds_between(start: Column, end: Column) -> Column:
+    """Microseconds from one zone-less time to another, negative if ``end`` is earlier."""
+    gap = end - start
+    units = {"DAY": 86_400_000_000, "HOUR": 3_600_000_000, "MINUTE": 60_000_000, "SECOND": 1_000_000}
+    parts = [(F.extract(F.lit(unit), gap).cast("decimal(18,6)") * F.lit(size)).cast("bigint") for unit, size in units.items()]
+    return parts[0] + parts[1] + parts[2] + parts[3]

@@ -155,9 +155,9 @@ def table_changes(envelopes: DataFrame, database: str, table: str) -> DataFrame:
 
 
 def expand_changes(
-    changes: DataFrame, image: tuple[tuple[str, str], ...] = USER_IMAGE, with_time: bool = False
+    changes: DataFrame, image: tuple[tuple[str, str], ...] = USER_IMAGE, with_time: bool = False, with_op: bool = False
 ) -> DataFrame:
-    """Change rows ``(image columns..., _kind, _seq, _step)`` from table changes, and ``_ms`` ``with_time``."""
+    """Change rows ``(image columns..., _kind, _seq, _step)`` from table changes, with ``_ms`` and ``_op`` if asked for."""
     names = [n for n, _ in image]
 
     def row(side: str, kind: str, step: int) -> Column:
@@ -167,6 +167,7 @@ def expand_changes(
             F.col("seq").alias("_seq"),
             F.lit(step).cast("int").alias("_step"),
             *([F.col("ts_ms").alias("_ms")] if with_time else []),
+            *([F.col("op").alias("_op")] if with_op else []),
         )
 
     op = F.col("op")

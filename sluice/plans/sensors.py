@@ -11,12 +11,13 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 from dataclasses import replace
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.render import print_line
-from sluice.functions.times import parse_local_time
+from sluice.functions.times import microseconds_between, parse_local_time
 from sluice.operators.decode import (
     SENSOR_CSV_FIELDS,
     SENSOR_JSON_FIELDS,
@@ -27,6 +28,7 @@ from sluice.operators.decode import (
     rejects,
 )
 from sluice.operators.dedup import dedup_messages
+from sluice.operators.grid import on_grid
 from sluice.operators.project import project_columns, select_all
 from sluice.plans.printing import stream_lines
 from sluice.plans.common import (
@@ -258,9 +260,41 @@ def replay_quarantine(spark: SparkSession, quarantine: str, target: str, time_pa
     return label
 
 
+def delivery_report(messages: DataFrame, decoder: Callable[[DataFrame], DataFrame] = decode_sensor_csv) -> DataFrame:
+    """Per topic partition and hour of publication: messages, copies, accepted and rejected ones, and delays.
+
+    A delay is the time in microseconds from a reading to its publication.  Copies of a message are dropped once it
+    is decoded, when few columns are left to shuffle.
+    """
+    delay = microseconds_between(F.col("time_stamp"), F.col("publish_time"))
+    decoded = decoder(messages).select("msg_id", "topic", _hour(F.col("publish_time")).alias("hour"), F.col(REASON).isNull().alias("ok"),
+                                       F.when(F.col(REASON).isNull(), delay).alias("delay"))
+    each = decoded.groupBy("msg_id", "topic", "hour", "ok", "delay").agg(F.count("*").alias("rows"))
+
+    def reached_by(share: float) -> Column:
+        return F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY delay)").cast("bigint")
+
+    return each.groupBy("topic", "hour").agg(
+        F.count("*").alias("messages"), F.sum(F.col("rows") - 1).alias("copies"), F.count_if("ok").alias("accepted"), F.count_if(~F.col("ok")).alias("rejected"),
+        reached_by(0.5).alias("median_delay"), reached_by(0.99).alias("p99_delay"), F.max("delay").alias("max_delay"))
+
+
 # ---------------------------------------------------------------- queries over a folder of tables
 
 
+def sensor_delivery_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How many messages of both sensor topics arrived in each hour, and how late they came."""
+    csv, json = (read_topic(spark, table_path(folder, f"sensor_{kind}_topic")) for kind in ("csv", "json"))
+    return delivery_report(csv).union(delivery_report(json, decode_sensor_json_readings))
+
+
+def sensor_resample(spark: SparkSession, folder: str) -> DataFrame:
+    """The readings of a week on a grid of 15 minutes, so that sensors can be compared and charted together."""
+    rows = spark.read.parquet(table_path(folder, "sensor_readings"))
+    usable = rows.where("value IS NOT NULL AND NOT isnan(value) AND time_stamp != TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+    return on_grid(usable, datetime(2026, 3, 2), datetime(2026, 3, 9), timedelta(minutes=15))
+
+
 def project_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted CSV sensor rows projected to the readings columns (``table_name`` dropped)."""
     return readings_of(accepted(decode_sensor_csv(read_topic(spark, table_path(folder, "sensor_csv_topic")))))
@@ -465,3 +499,17 @@ def sensor_json_to_print(spark: SparkSession, folder: str) -> DataFrame:
         spark, table_path(folder, "sensor_json_topic"), decode_sensor_json, sensor_lines, "sensor-json-to-print",
         "msg_id BIGINT, line STRING",
     )
+
+
+# sensor_resample: the latest usable reading of each tag at every quarter of an hour of the week (DuckDB).
+READINGS_ON_GRID_SQL = """
+WITH usable AS (
+    SELECT tag_id, time_stamp, max(value) AS value FROM sensor_readings
+    WHERE value IS NOT NULL AND NOT isnan(value) AND time_stamp <> TIMESTAMP '1970-01-01 00:00:00' GROUP BY ALL
+), grid AS (
+    SELECT tag_id, unnest(generate_series(TIMESTAMP '2026-03-02 00:00:00', TIMESTAMP '2026-03-09 00:00:00', INTERVAL 15 MINUTE)) AS grid_time
+    FROM (SELECT DISTINCT tag_id FROM usable)
+)
+SELECT g.tag_id, g.grid_time, u.value, u.time_stamp AS read_at
+FROM grid g ASOF JOIN usable u ON g.tag_id = u.tag_id AND u.time_stamp <= g.grid_time
+"""

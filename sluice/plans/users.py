@@ -18,6 +18,7 @@ from sluice.functions.times import format_local_time
 from sluice.operators import changelog as cl
 from sluice.operators.compare import table_differences
 from sluice.operators.decode import REASON
+from sluice.operators.gaps import broken_changes
 from sluice.operators.history import row_versions
 from sluice.plans.common import REJECTS_SCHEMA, new_tables, table_path
 from sluice.plans.printing import export_text
@@ -205,6 +206,13 @@ def users_by_sign(signed: DataFrame) -> DataFrame:
     return sums.where("net > 0").select("id", "_newest.name", "_newest.age", "net")
 
 
+def lost_changes(snapshot: DataFrame, messages: DataFrame) -> DataFrame:
+    """Users whose changes in a log do not follow from each other, and after which position changes were lost."""
+    changes = cl.dedup_changes(cl.table_changes(cl.parse_envelopes(messages), DATABASE, TABLE))
+    slices = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return broken_changes(snapshot, cl.expand_changes(changes, with_op=True), "id", ["name", "age"], slices)
+
+
 # ---------------------------------------------------------------- queries over a folder of tables
 
 

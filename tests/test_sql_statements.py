@@ -6,7 +6,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from sluice.plans import warehouse
+from sluice.plans import sensors, warehouse
 from sluice.plans.common import table_path
 
 CASES = [
@@ -17,6 +17,7 @@ CASES = [
     (warehouse.warehouse_to_print, warehouse.USER_PRINT_LINES_SQL, False),
     (warehouse.csv_export, warehouse.USER_CSV_RECORDS_SQL, False),
     (warehouse.json_export, warehouse.USER_JSON_RECORDS_SQL, False),
+    (sensors.sensor_resample, sensors.READINGS_ON_GRID_SQL, False),
 ]
 
 
