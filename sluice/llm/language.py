@@ -90,11 +90,10 @@ class LetterModel:
 
 def learn(labelled: DataFrame) -> LetterModel:
     """Fit the letter model to about ``LEARNED_FROM`` texts at most, by a hash, of each ``lang``."""
-    usable = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang")
+    usable = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang", "text")
     sizes = usable.groupBy("lang").agg(F.count("*").alias("n"))
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
-    ids = usable.join(sizes, "lang").where(chance * F.col("n") < LEARNED_FROM).select("doc_id", "lang")
-    texts = labelled.select("doc_id", "text").join(ids, "doc_id")
+    texts = usable.join(F.broadcast(sizes), "lang").where(chance * F.col("n") < LEARNED_FROM)  # a row for each language
     return LetterModel([(r.lang, r.text) for r in texts.select("lang", "text").toLocalIterator()])
 
 
