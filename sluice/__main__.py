@@ -29,10 +29,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sluice.plans import printing, replication, sensors, students, users
+from sluice.plans import printing, replication, sensors, students, upkeep, users
 from sluice.sinks import tables
 from sluice.sources import jdbc
-from sluice.sources.topics import stream_broker
+from sluice.sources.topics import read_topic, stream_broker
 
 
 def _pair(text: str) -> tuple[str, str]:
@@ -143,6 +143,12 @@ def _parser() -> argparse.ArgumentParser:
     q.add_argument("--target", required=True, help="readings table keyed by msg_id")
     q.add_argument("--time-pattern", required=True, help='for example "MM/dd/yyyy HH:mm:ss"')
 
+    e = jobs.add_parser("reconcile")
+    e.add_argument("--format", choices=["csv", "json"], default="csv")
+    e.add_argument("--topic", required=True)
+    e.add_argument("--target", required=True)
+    e.add_argument("--report", required=True, help="existing table that gets the readings whose number of copies was wrong")
+
     m = jobs.add_parser("compact")
     m.add_argument("path")
     m.add_argument("--superseded", action="store_true", help="keep only the newest change of each user")
@@ -202,6 +208,8 @@ def main(argv: list[str] | None = None) -> None:
                                predicates=_predicates(spark, args))
     elif args.job == "replay":
         sensors.replay_quarantine(spark, args.quarantine, args.target, args.time_pattern)
+    elif args.job == "reconcile":
+        upkeep.reconcile_readings(spark, read_topic(spark, args.topic), args.target, args.report, _decoder(args.format))
     elif args.job == "compact" and args.superseded:
         users.drop_superseded(spark, args.path)
     elif args.job == "compact":

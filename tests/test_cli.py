@@ -1,7 +1,7 @@
 import uuid
 
 from sluice.__main__ import main
-from sluice.plans import sensors, users
+from sluice.plans import sensors, upkeep, users
 from sluice.plans.common import table_path
 from sluice.plans.printing import read_text
 from sluice.sinks import jdbc, tables
@@ -20,6 +20,9 @@ def test_cli_creates_tables_and_ingests(spark, sf, scratch):
     main(["compact", readings])
     assert len(tables.current_loads(spark, readings)) <= loads
     assert tables.read_table(spark, readings).count() == sensors.sensor_csv_decode(spark, sf).count()
+    main(["create-table", f"{scratch}/differences", upkeep.DIFFERENCES_SCHEMA])
+    main(["reconcile", "--topic", table_path(sf, "sensor_csv_topic"), "--target", readings, "--report", f"{scratch}/differences"])
+    assert tables.read_table(spark, readings).count() == sensors.sensor_csv_decode(spark, sf).dropDuplicates(["msg_id"]).count()
 
 
 def test_cli_prints_a_topic(spark, sf, scratch):
