@@ -4,7 +4,10 @@ Each rule's regular expression gives a Boolean query over trigrams: every match
 contains all trigrams of one of its alternatives.  The index lists, for each
 trigram that a query asks for, the documents that hold it.  Documents whose
 trigrams answer a query are candidates, and only they are searched with the
-rule's expression.  A rule without a mandatory trigram searches every document.
+rules' expressions.  A rule without a mandatory trigram searches every document.
+
+The texts are never shuffled: candidates are marked where texts are read, by a filter of
+fixed size made from their ids.  It may mark a few other documents, which are then searched in vain.
 """
 
 from __future__ import annotations
@@ -151,17 +154,17 @@ def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MO
     overlap, those of different rules may.  A null text counts as empty.  Rows that repeat a ``doc_id`` share
     their candidates and are searched each by itself.
     """
-    texts = tables.with_text(documents)
+    texts = tables.with_text(documents).withColumn("_id", F.xxhash64("doc_id"))
     indexed = {rule.kind for rule in rules if trigram_query(rule.pattern)}
-    found = candidates(texts, rules).select(F.col("doc_id").alias("_id"), F.col("kinds").alias("_kinds"))
-    joined = texts.join(found, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+    found = candidates(texts, rules).select(F.xxhash64("doc_id").alias("_id"))
+    marked = tables.marked_likely(texts, "_id", found, "_candidate")
     none = F.array().cast("array<struct<start:int,kind:int,end:int>>")
     spans = [
-        F.when((F.array_contains("_kinds", rule.kind) if rule.kind in indexed else F.lit(True)) & F.col("text").rlike(rule.pattern),
+        F.when((F.col("_candidate") if rule.kind in indexed else F.lit(True)) & F.col("text").rlike(rule.pattern),
                _matches(F.col("text"), rule, order)).otherwise(none)
         for order, rule in enumerate(rules)
     ]
-    return joined.withColumn("secrets", F.array_sort(F.concat(*spans))).drop("_id", "_kinds")
+    return marked.withColumn("secrets", F.array_sort(F.concat(*spans))).drop("_id", "_candidate")
 
 
 def secret_digests(documents: DataFrame) -> DataFrame:

@@ -57,12 +57,11 @@ def row_of(frame: DataFrame) -> Column:
     return (F.col(ROW) if ROW in frame.columns else F.lit(None)).cast("long").alias(ROW)
 
 
-def likely_in(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
-    """The rows whose 64-bit hash in ``column`` may be among those in ``wanted``, found without a shuffle of the rows.
+def _with_bit(rows: DataFrame, column: str, wanted: DataFrame, how: str) -> DataFrame:
+    """The rows with ``_bit``: 1 if their 64-bit hash in ``column`` may be among those in ``wanted``.
 
-    A bit stands for many hashes, so some other rows pass too, more of them the more hashes are wanted; an exact
-    inner join must follow (Spark would move a semi-join below this filter).  The bits are broadcast in bitmaps of
-    4 KB each.
+    A bit stands for many hashes, so some other rows have it too, more of them the more hashes are wanted.  The bits
+    are broadcast in bitmaps of 4 KB each.
     """
     def place(name: str) -> Column:
         return F.pmod(F.col(name), F.lit(FILTER_BITS)) + 1
@@ -71,8 +70,21 @@ def likely_in(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
     bitmaps = wanted.groupBy(F.bitmap_bucket_number(place(wanted.columns[0])).alias("_part")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
     position = F.bitmap_bit_position(place(column)).cast("int")
     byte = F.conv(F.hex(F.substring("_bits", F.floor(position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    found = rows.withColumn("_part", F.bitmap_bucket_number(place(column))).join(F.broadcast(bitmaps), "_part")
-    return found.where(F.getbit(byte, position % 8) == 1).select(*rows.columns)
+    found = rows.withColumn("_part", F.bitmap_bucket_number(place(column))).join(F.broadcast(bitmaps), "_part", how)
+    return found.select(*rows.columns, F.getbit(byte, position % 8).alias("_bit"))
+
+
+def likely_in(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """The rows whose 64-bit hash in ``column`` may be among those in ``wanted``, found without a shuffle of the rows.
+
+    Some other rows pass too; an exact inner join must follow (Spark would move a semi-join below this filter).
+    """
+    return _with_bit(rows, column, wanted, "inner").where("_bit = 1").select(*rows.columns)
+
+
+def marked_likely(rows: DataFrame, column: str, wanted: DataFrame, mark: str) -> DataFrame:
+    """The rows with ``mark``: false if their 64-bit hash in ``column`` is certainly not in ``wanted``; nothing is shuffled."""
+    return _with_bit(rows, column, wanted, "left").select(*rows.columns, F.coalesce(F.col("_bit") == 1, F.lit(False)).alias(mark))
 
 
 def tokenizer_file(name: str) -> str:
