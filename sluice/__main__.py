@@ -29,7 +29,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sluice.plans import printing, replication, sensors, students, upkeep, users
+from sluice.plans import printing, replication, sensors, students, sync, upkeep, users
 from sluice.sinks import tables
 from sluice.sources import jdbc
 from sluice.sources.topics import read_topic, stream_broker
@@ -101,6 +101,12 @@ def _parser() -> argparse.ArgumentParser:
     u.add_argument("--applied", required=True, help="table for the last applied change of each user, created if missing")
     u.add_argument("--checkpoint", required=True)
 
+    a = jobs.add_parser("replicate-all")
+    _add_topic(a)
+    a.add_argument("--root", required=True, help="folder that gets one table for each table in the change log")
+    a.add_argument("--quarantine", required=True)
+    a.add_argument("--checkpoint", required=True)
+
     b = jobs.add_parser("backfill")
     b.add_argument("--format", choices=["csv", "json"], default="csv")
     b.add_argument("--topic", required=True)
@@ -185,6 +191,8 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "replicate":
         replication.stream_user_state_to_table(spark, _topic(spark, args), args.url, args.table, args.applied, args.checkpoint,
                                                _properties(args))
+    elif args.job == "replicate-all":
+        sync.stream_all_tables(spark, _topic(spark, args), args.root, args.quarantine, args.checkpoint)
     elif args.job == "backfill":
         sensors.backfill_readings(spark, args.topic, args.target, args.quarantine, decoder=_decoder(args.format))
     elif args.job == "current-state":

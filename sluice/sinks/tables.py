@@ -102,6 +102,12 @@ def _entries(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies directly in a folder; none if there is no such folder."""
+    fs, hpath = _fs(spark, path)
+    return _entries(spark, path) if fs.exists(hpath) else []
+
+
 def _numbers(entries: list[str], prefix: str) -> list[int]:
     return sorted(int(name[len(prefix):]) for name in entries if name.startswith(prefix))
 
