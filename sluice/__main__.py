@@ -6,6 +6,7 @@ create-table      create an empty warehouse table with a declared schema
 ingest            stream a sensor topic (csv or json) into a readings table, quarantining rejects
 ingest-once       the same into a table keyed by message id, each message landing once
 ingest-database   stream a sensor topic into a database table keyed by message id, each message landing once
+replicate-all     replicate every table of a change log into a table of its own
 backfill          reload a whole sensor topic into a readings table in one batch run
 current-state     maintain a user table from a change topic (streaming upserts and deletes)
 replicate         apply a change topic to a user table in a database
@@ -14,6 +15,7 @@ print             print a topic of JSON sensor messages or of students as lines
 print-table       scan a database table and print its rows to text files
 copy-table        copy a table between databases in parallel key ranges
 replay            retry quarantined CSV sensor messages with a further time form
+reconcile         compare a readings table with its topic, add lost readings and remove surplus copies
 compact           merge the small files of a warehouse table, or drop superseded changes of a user table
 
 A topic is a path of message files, or a source of a broker's connector, such as

@@ -1,7 +1,7 @@
 import uuid
 
 from sluice.__main__ import main
-from sluice.plans import sensors, upkeep, users
+from sluice.plans import sensors, sync, upkeep, users
 from sluice.plans.common import table_path
 from sluice.plans.printing import read_text
 from sluice.sinks import jdbc, tables
@@ -56,3 +56,12 @@ def test_cli_streams_a_topic_into_a_database(spark, sf, scratch):
     main(["replicate", "--topic", table_path(sf, "user_change_topic"), "--url", url, "--table", "users", "--applied", "applied",
           "--checkpoint", f"{scratch}/ck-users"])
     assert spark.read.jdbc(url, "users").count() == users.current_state(spark, sf).count()
+
+
+def test_cli_replicates_all_tables(spark, sf, scratch):
+    main(["create-table", f"{scratch}/rejects", "msg_id BIGINT, reason STRING, payload BINARY"])
+    for _ in range(2):
+        main(["replicate-all", "--topic", table_path(sf, "user_change_topic"), "--root", f"{scratch}/tables",
+              "--quarantine", f"{scratch}/rejects", "--checkpoint", f"{scratch}/ck"])
+    assert ("crm", "user") in sync.synced_tables(spark, f"{scratch}/tables")
+    assert sync.synced_rows(spark, f"{scratch}/tables", "crm", "user").count() == users.current_state(spark, sf).count()
