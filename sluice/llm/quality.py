@@ -2,8 +2,9 @@
 
 In a pair of a good and a bad document the good one should win.  The model gives
 each document a strength, a weighted sum of measures of its text, and learns the
-weights by logistic loss on the differences within pairs.  The strength that cuts
-off the share of bad documents among the labelled ones becomes the threshold.
+weights by logistic loss on the differences within all pairs of labelled documents.
+The strength that cuts off the share of bad documents among the labelled ones
+becomes the threshold.
 """
 
 from __future__ import annotations
@@ -20,14 +21,18 @@ from pyspark.sql import types as T
 
 from sluice.llm import tables
 
-#: Labelled documents of each class that the model learns from at most, chosen by a hash of their id.
-LEARNED_FROM = 10_000
-PAIRS = 100_000
+#: Ranges of strength.  All documents of a class in one range meet the other class at their mean strength.
+BINS = 512
+#: Newton steps at most; some ten are usual.
+STEPS = 30
 #: The score at which a document counts as good.
 THRESHOLD = 0.7
 
 _UPPER = bytes(range(65, 91))
 _SYMBOLS = b"#$%&*+<=>@\\^_`{|}~"
+_MEASURES = 13
+#: The products of a document's measures with each other and with 1, each once.
+_LEFT, _RIGHT = np.triu_indices(_MEASURES + 1)
 
 
 def measures(text: str) -> list[float]:
@@ -55,8 +60,11 @@ def measures(text: str) -> list[float]:
     ]
 
 
-def _measured(rows: DataFrame) -> DataFrame:
-    """The rows (text, doc_id, ...) with ``measures`` in place of the text."""
+def measured(documents: DataFrame) -> DataFrame:
+    """Per row ``doc_id`` and the ``measures`` of its text; a frame without ``text`` has been measured before."""
+    if "text" not in documents.columns:
+        return documents
+    rows = documents.select("text", "doc_id")
     schema = rows.drop("text").schema.add("measures", T.ArrayType(T.DoubleType()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,24 +75,88 @@ def _measured(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(run, schema)
 
 
-def fit(good: np.ndarray, bad: np.ndarray, share_bad: float, pairs: int = PAIRS) -> tuple[np.ndarray, float]:
-    """The weights, and the strength that cuts off the share of bad documents among all labelled ones."""
-    if not len(good) or not len(bad):
-        return np.zeros(13), 0.0 if len(good) else 1.0
-    pick = np.random.default_rng(0)
-    differences = good[pick.integers(len(good), size=pairs)] - bad[pick.integers(len(bad), size=pairs)]
-    weights = np.zeros(good.shape[1])
-    for _ in range(30):  # Newton's method; a small penalty keeps separable classes finite
-        wins = 1 / (1 + np.exp(-differences @ weights))
-        slope = differences.T @ (1 - wins) / pairs - 1e-3 * weights
-        curve = (differences * (wins * (1 - wins))[:, None]).T @ differences / pairs + 1e-3 * np.eye(len(weights))
-        weights += np.linalg.solve(curve, slope)
-    # Each class counts by its share, whatever part of it was measured.
-    strengths = np.concatenate([good, bad]) @ weights
-    parts = np.repeat([(1 - share_bad) / len(good), share_bad / len(bad)], [len(good), len(bad)])
-    order = np.argsort(strengths, kind="stable")
-    below = np.cumsum(parts[order]) - parts[order] / 2
-    return weights, float(np.interp(share_bad, below, strengths[order]))
+def _strength(weights: np.ndarray) -> Column:
+    return F.aggregate(F.zip_with("measures", F.array(*map(F.lit, weights.tolist())), lambda m, w: m * w), F.lit(0.0), lambda a, b: a + b)
+
+
+def _range(weights: np.ndarray) -> tuple[float, float]:
+    """Bounds of all strengths, since measures lie between 0 and 1."""
+    return float(np.minimum(weights, 0).sum()) - 1e-3, float(np.maximum(weights, 0).sum()) + 1e-3
+
+
+def _binned(weights: np.ndarray):
+    """Adds up the products of measures by class and range of strength."""
+    low, high = _range(weights)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((2 * BINS, len(_LEFT)))
+        for batch in batches:
+            found = batch.column(1).flatten().to_numpy().reshape(-1, _MEASURES)
+            place = ((found @ weights - low) / (high - low) * BINS).astype("int64") + BINS * batch.column(0).to_numpy()
+            order = np.argsort(place, kind="stable")
+            used, first = np.unique(place[order], return_index=True)
+            found = np.column_stack([np.ones(len(found)), found])[order]
+            # Whole multiples of a power of two add up to the same sum in any order.
+            products = np.rint(found[:, _LEFT] * found[:, _RIGHT] * 2**20) / 2**20
+            sums[used] += np.add.reduceat(products, first) if len(first) else 0
+        used = np.flatnonzero(sums[:, 0])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(used, "int64"), *(pa.array(column) for column in sums[used].T)], ["place", *(f"s{i}" for i in range(len(_LEFT)))])
+
+    return add
+
+
+def _classes(labelled: DataFrame, weights: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For bad and for good documents, by range of strength: their number, the sums of their measures and of the products."""
+    names = [f"s{i}" for i in range(len(_LEFT))]
+    parts = labelled.mapInArrow(_binned(weights), "place long, " + ", ".join(f"{name} double" for name in names))
+    rows = np.array(parts.groupBy("place").agg(*map(F.sum, names)).orderBy("place").collect(), float).reshape(-1, len(_LEFT) + 1)
+    products = np.empty((len(rows), _MEASURES + 1, _MEASURES + 1))
+    products[:, _LEFT, _RIGHT] = products[:, _RIGHT, _LEFT] = rows[:, 1:]
+    return [(p[:, 0, 0], p[:, 0, 1:], p[:, 1:, 1:]) for p in (products[rows[:, 0] < BINS], products[rows[:, 0] >= BINS])]
+
+
+def fit(labelled: DataFrame) -> tuple[np.ndarray, float]:
+    """The weights and the threshold from rows of ``quality`` (0 or 1) and ``measures``.
+
+    Each Newton step reads all rows.  Only sums by range of strength reach the driver, equally many for every corpus.
+    """
+    weights = np.zeros(_MEASURES)
+    for _ in range(STEPS):
+        (n_bad, bad, bad_products), (n_good, good, good_products) = _classes(labelled, weights)
+        if not len(n_good) or not len(n_bad):
+            return weights, 0.0 if len(n_good) else 1.0
+        pairs = n_good.sum() * n_bad.sum()
+        # The chance that the bad document wins, for each range of good and each of bad ones.
+        upset = 1 / (1 + np.exp((good @ weights / n_good)[:, None] - bad @ weights / n_bad))
+        doubt = upset * (1 - upset)
+        # A small penalty keeps separable classes finite.
+        slope = ((upset @ n_bad) @ good - (n_good @ upset) @ bad) / pairs - 1e-3 * weights
+        across = good.T @ doubt @ bad
+        within = np.tensordot(doubt @ n_bad, good_products, 1) + np.tensordot(n_good @ doubt, bad_products, 1)
+        step = np.linalg.solve((within - across - across.T) / pairs + 1e-3 * np.eye(_MEASURES), slope)
+        weights = weights + step
+        if slope @ step < 1e-9:
+            break
+    return weights, _threshold(labelled, weights, int(n_bad.sum()))
+
+
+def _threshold(labelled: DataFrame, weights: np.ndarray, n_below: int) -> float:
+    """The strength that ``n_below`` rows stay under, or nearly so many where rows are equal, halfway between its neighbours."""
+    strengths = labelled.select(_strength(weights).alias("strength"))
+    low, high = _range(weights)
+    for _ in range(4):  # each pass looks closer at the range where the number is reached
+        width = (high - low) / BINS
+        place = F.greatest(F.lit(0), F.least(F.lit(BINS + 1), F.floor((F.col("strength") - low) / width) + 1))
+        counts = np.zeros(BINS + 2, "int64")
+        for found, n in strengths.groupBy(place).count().collect():
+            counts[found] = n
+        under = np.cumsum(counts)
+        found = int(np.searchsorted(under, n_below))
+        low, high = low + (found - 1) * width, low + found * width
+    cut = low if n_below - (under[found] - counts[found]) < under[found] - n_below else high
+    beside = strengths.agg(F.max(F.when(F.col("strength") < cut, F.col("strength"))), F.min(F.when(F.col("strength") >= cut, F.col("strength")))).first()
+    return float(np.mean([cut if value is None else value for value in beside]))
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -93,15 +165,10 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 
 def learn(documents: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
-    """Fit the model to at most ``LEARNED_FROM`` labelled documents of each class; all count for the threshold."""
+    """Fit the model to all labelled documents that are not held out."""
     usable = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").where(~held_out())
-    share_bad = usable.agg(F.avg(1 - F.col("quality"))).first()[0] or 0.0
-    chosen = [usable.where(F.col("quality") == q).orderBy(F.xxhash64("doc_id"), "doc_id").limit(LEARNED_FROM) for q in (0, 1)]
-    sample = chosen[0].union(chosen[1]).select("doc_id", "quality")
-    texts = documents.join(F.broadcast(sample), "doc_id").select("text", "quality")  # 20,000 rows at most
-    rows = _measured(texts).collect()
-    good, bad = (np.array([r.measures for r in rows if r.quality == q]).reshape(-1, 13) for q in (1, 0))
-    return fit(good, bad, share_bad)
+    usable = usable.select("doc_id", F.col("quality").cast("long").alias("quality"))
+    return fit(tables.stored(measured(documents).join(usable, "doc_id").select("quality", "measures"), "labelled"))
 
 
 def score(documents: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
@@ -111,14 +178,12 @@ def score(documents: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
     0.7.  It depends on the whole text alone: a null text scores as an empty one, equal texts score the same.
     """
     weights, cut = model
-    rows = _measured(documents.select("text", "doc_id"))
-    strength = F.aggregate(F.zip_with("measures", F.array(*map(F.lit, weights.tolist())), lambda m, w: m * w), F.lit(0.0), lambda a, b: a + b)
     odds = THRESHOLD / (1 - THRESHOLD)
-    rows = rows.withColumn("score", F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(cut) - strength) / F.lit(odds)))
+    rows = measured(documents).withColumn("score", F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(cut) - _strength(weights)) / F.lit(odds)))
     return rows.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
 
 
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Learn from the labelled documents that are not held out, and score all documents."""
-    documents = tables.read(spark, folder, "documents")
+    documents = tables.stored(measured(tables.read(spark, folder, "documents")), "measures")
     return score(documents, learn(documents, tables.read(spark, folder, "labels")))

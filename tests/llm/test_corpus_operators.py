@@ -195,10 +195,9 @@ def test_quality_ranks_held_out_documents(spark, documents):
     assert len({r.score for r in rows if r.doc_id >= 200}) == 1
 
 
-def test_quality_threshold_counts_every_label(monkeypatch, spark, documents):
-    monkeypatch.setattr(quality, "LEARNED_FROM", 40)
+def test_quality_threshold_counts_every_label(spark, documents):
     pick = random.Random(14)
-    # Nine in ten labels are good; measured are 40 texts of each class.
+    # Nine in ten labels are good.
     texts = [_prose(pick, 20 + pick.randrange(200)) + ("" if i % 10 else " !!") for i in range(900)]
     table = documents(*texts)
     labels = table.select("doc_id", F.when(F.col("doc_id") % 10 == 0, 0).otherwise(1).alias("quality"))
@@ -206,6 +205,26 @@ def test_quality_threshold_counts_every_label(monkeypatch, spark, documents):
     assert 0.84 < sum(reached) / len(reached) < 0.96
 
 
+def test_quality_learns_from_all_pairs(spark, documents):
+    pick = random.Random(15)
+    texts = [_prose(pick, 5 + pick.randrange(150)) + " !" * pick.randrange(2 + 3 * (i % 3 == 0)) for i in range(400)]
+    table = documents(*texts)
+    labels = table.select("doc_id", F.when(F.col("doc_id") % 3 == 0, 0).otherwise(1).alias("quality"))
+    weights, cut = quality.learn(table, labels)
+
+    learned = [r.doc_id for r in table.where(~quality.held_out()).select("doc_id").collect()]
+    good, bad = (np.array([quality.measures(texts[i]) for i in learned if (i % 3 > 0) == side]) for side in (True, False))
+    differences = (good[:, None] - bad).reshape(-1, good.shape[1])
+    expected = np.zeros(good.shape[1])
+    for _ in range(30):
+        upset = 1 / (1 + np.exp(differences @ expected))
+        slope = differences.T @ upset / len(differences) - 1e-3 * expected
+        curve = (differences * (upset * (1 - upset))[:, None]).T @ differences / len(differences) + 1e-3 * np.eye(len(expected))
+        expected += np.linalg.solve(curve, slope)
+    assert np.abs(weights - expected).max() < 2e-3 * np.abs(expected).max()
+    assert (np.concatenate([good, bad]) @ weights < cut).sum() == len(bad)
+
+
 def _language_by_hand(rows, model):
     """Languages by adding up the evidence row by row; a row is no evidence for itself."""
     letters = np.exp(model.score([language.visible_text(r[2]) if r[1] is None and r[2] else r[1] or "" for r in rows]))
