cdc_scan: compile the change envelope parser and check each number once

Symptom: reading a change log took far more CPU than parsing its JSON needs; cdc_scan used 1649 CPU seconds per GB of input.
Evidence: the generated method that typed the images had 22155 bytes of bytecode. The JVM compiles none above 8000, so it ran interpreted, and it repeated every number check up to eight times per message.
Fix: parse_envelopes trims the text, parses it and types the images in successive projections, as the CSV decoder does. The largest method is now 3448 bytes and each check runs once. All change-log jobs share this parser.
Effect: at 1 GB of input CPU 714 -> 350 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 28 -> 11 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 3630 -> 1240 s, shuffle 1.16 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 2.01 GB, longest task 71 -> 24 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 734 -> 371 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 28 -> 12 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -56,17 +56,22 @@ def parse_envelopes(
     image does not fit its type) and ``envelope_ok``: the
     payload is valid UTF-8 holding one JSON object with a known ``op`` and an
     integer ``seq``.  A tombstone (null payload) has ``envelope_ok`` null.
+
+    The trimmed text, the parsed envelope and the typed images are projected in
+    turn, so each is computed once; the generator at the end only refers to them.
+    Typing the images inside the generator would repeat every check and make a
+    method too large for the JVM to compile.
     """
     image = tuple(image)
     cols = cached_columns(messages.sparkSession, ("envelope", image), lambda: _envelope_columns(image))
-    staged = messages.withColumnRenamed(value_col, "payload").select("*", cols["parsed"])
-    others = [c for c in staged.columns if c != "_env"]
-    return one_row_per_input(staged, others, cols["out"])
+    messages = messages.withColumnRenamed(value_col, "payload")
+    staged = messages.select("*", cols["text"]).select("*", cols["parsed"]).select("*", *cols["typed"])
+    return one_row_per_input(staged, messages.columns, cols["out"])
 
 
 def _envelope_columns(image: tuple[tuple[str, str], ...]) -> dict:
     """The envelope parser's column expressions, built once per image layout and application."""
-    text = F.trim(F.col("payload").cast("string"), F.lit(" \t\r\n"))
+    text = F.col("_text")
     img = _image_schema(image)
     parsed = parse_object(
         text, f"op: STRING, before: {img}, after: {img}, source: STRUCT<db: STRING, `table`: STRING>, seq: BIGINT, ts_ms: STRING"
@@ -82,20 +87,21 @@ def _envelope_columns(image: tuple[tuple[str, str], ...]) -> dict:
         & seq.isNotNull()
     )
 
-    def typed_image(side: str) -> Column:
+    def typed(side: str) -> list[Column]:
         s = env[side]
-        fields = [
-            (parse_int(s[n], t, trim=False) if t in ("int", "bigint") else s[n]).alias(n) for n, t in image
-        ]
-        return F.when(s.isNotNull(), F.struct(*fields))
+        return [(parse_int(s[n], t, trim=False) if t in ("int", "bigint") else s[n]).alias(f"_{side}_{n}") for n, t in image]
+
+    def typed_image(side: str) -> Column:
+        return F.when(env[side].isNotNull(), F.struct(*[F.col(f"_{side}_{n}").alias(n) for n, _ in image]))
 
     def misfit(side: str) -> Column:
-        s = env[side]
-        lost = [s[n].isNotNull() & parse_int(s[n], t, trim=False).isNull() for n, t in image if t in ("int", "bigint")]
-        return s.isNotNull() & reduce(Column.__or__, lost, F.lit(False))
+        lost = [env[side][n].isNotNull() & F.col(f"_{side}_{n}").isNull() for n, t in image if t in ("int", "bigint")]
+        return env[side].isNotNull() & reduce(Column.__or__, lost, F.lit(False))
 
     return {
+        "text": F.trim(F.col("payload").cast("string"), F.lit(" \t\r\n")).alias("_text"),
         "parsed": parsed.alias("_env"),
+        "typed": typed("before") + typed("after") + [parse_int(env["ts_ms"], "bigint").alias("_ts_ms")],
         "out": [
             env["op"].alias("op"),
             seq.alias("seq"),
@@ -103,7 +109,7 @@ def _envelope_columns(image: tuple[tuple[str, str], ...]) -> dict:
             env["source"]["table"].alias("table"),
             typed_image("before").alias("before"),
             typed_image("after").alias("after"),
-            parse_int(env["ts_ms"], "bigint").alias("ts_ms"),
+            F.col("_ts_ms").alias("ts_ms"),
             (misfit("before") | misfit("after")).alias("image_misfit"),
             F.when(F.col("payload").isNotNull(), F.coalesce(ok, F.lit(False))).alias("envelope_ok"),
         ],
