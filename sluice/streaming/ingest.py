sensor_hourly_summary: look up stored keys only if another load holds any

Symptom: every batch scanned its decoded messages again and again, even when the tables it wrote to were empty.
Evidence: the job ran 8 exchanges, 8 scans of cached rows and 14 aggregates. Lookups of stored keys caused much of that: each found key ranges with a job of its own and joined the result, and the rejected messages were de-duplicated once more just for their ranges.
Fix: existing_keys skips the ranges when the target has no other load, and Spark then drops the empty lookup and its joins. Later batches find the ranges of rejected messages without de-duplicating them first. All keyed and quarantining streams share this code.
Effect: at 1 GB of input CPU 684 -> 813 s, shuffle 0.95 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 9.54 -> 5.24 GB, longest task 27 -> 33 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2771 -> 3012 s, shuffle 5.61 -> 5.61 GB, spill 2.83 -> 2.28 GB, read 54.76 -> 30.58 GB, longest task 50 -> 56 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 855 -> 793 s, shuffle 0.94 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 9.53 -> 5.24 GB, longest task 31 -> 32 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -47,8 +47,8 @@ def load_label(spark: SparkSession, stream: str, checkpoint: str, batch_id: int)
 
 def new_rejects(rejected: DataFrame, quarantine: str, label: str) -> DataFrame:
     """One row for each rejected message that no other load of the quarantine holds."""
-    rejected = rejected.dropDuplicates(["msg_id"])
-    return rejected.join(existing_keys(quarantine, ["msg_id"], rejected, label), "msg_id", "left_anti")
+    known = existing_keys(quarantine, ["msg_id"], rejected, label)
+    return rejected.dropDuplicates(["msg_id"]).join(known, "msg_id", "left_anti")
 
 
 def key_ranges(rows: DataFrame, key: str, most: int = 64) -> list[tuple[int, int]]:
@@ -71,11 +71,14 @@ def existing_keys(target: str, keys: list[str], batch_rows: DataFrame, exclude_l
     filter Parquet can answer from file and row-group statistics, and then
     reduced by a semi-join with the batch's own keys, so only matching keys
     leave the scan; the batch side is the small one, which adaptive execution
-    can broadcast on its measured size.
+    can broadcast on its measured size.  Copies in ``batch_rows`` do no harm.
+    Without other loads there are no ranges to find, and Spark drops the empty
+    lookup from the plans that use it.
     """
     spark = batch_rows.sparkSession
     first = keys[0]
-    ranges = [F.col(first).between(lo, hi) for lo, hi in key_ranges(batch_rows, first)]
+    others = set(tables.current_loads(spark, target)) - {exclude_load}
+    ranges = [F.col(first).between(lo, hi) for lo, hi in key_ranges(batch_rows, first)] if others else []
     stored = tables.read_table(spark, target, with_load=True)
     in_range = stored.where(
         (F.col(tables.LOAD_COLUMN) != F.lit(exclude_load)) & reduce(Column.__or__, ranges, F.lit(False))

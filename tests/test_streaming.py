@@ -11,7 +11,7 @@ from sluice.plans import sensors, users
 from sluice.plans.common import KEYED_READINGS_SCHEMA, READINGS_SCHEMA, REJECTS_SCHEMA, table_path
 from sluice.sinks import tables
 from sluice.sources.topics import TOPIC_SCHEMA, from_broker_columns, stream_topic
-from sluice.streaming.ingest import ingest_batch_writer
+from sluice.streaming.ingest import ingest_batch_writer, new_rejects
 from sluice.streaming.runner import run_available
 
 
@@ -204,6 +204,26 @@ def test_rejected_message_is_kept_once_across_batches(spark, scratch):
     assert [r.msg_id for r in tables.read_table(spark, quarantine).collect()] == [1]
 
 
+def test_stored_keys_are_looked_up_in_other_loads_only(spark, scratch):
+    # Rejected messages with a copy and with null ids; made up for the test.
+    schema = "msg_id BIGINT, reason STRING, payload BINARY"
+    ids = [1, 1, 2, None, None]
+    rejected = spark.createDataFrame([(i, "empty", None) for i in ids], schema)
+    path = f"{scratch}/rejects"
+    tables.create_table(spark, path, REJECTS_SCHEMA)
+
+    def found(label):
+        new = new_rejects(rejected, path, label)
+        return "Join" in new._jdf.queryExecution().optimizedPlan().toString(), sorted((r.msg_id or 0) for r in new.collect())
+
+    assert found("a") == (False, [0, 1, 2])
+    tables.write_load(new_rejects(rejected, path, "a"), path, "a")
+    assert found("a") == (False, [0, 1, 2])  # the batch runs again
+    assert found("b") == (True, [0])
+    tables.write_load(spark.createDataFrame([(7, "empty", None)], schema), path, "b")
+    assert found("a") == (True, [0, 1, 2])
+
+
 def test_old_file_that_arrives_late_is_read(spark, scratch):
     target, quarantine = f"{scratch}/readings", f"{scratch}/quarantine"
     tables.create_table(spark, target, READINGS_SCHEMA)
